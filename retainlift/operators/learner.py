@@ -261,3 +261,61 @@ class UpliftLearner:
 
 def fit_uplift_model(mart: DataFrame, **kwargs) -> UpliftModel:
     return UpliftLearner(**kwargs).fit(mart)
+
+
+# --- building blocks usable with propensities, margins or coefficients from elsewhere ---
+
+def clipped_weights(df: DataFrame, e_col: str = "e", treat_col: str = "is_treated",
+                    clip_bounds=(0.05, 0.95)) -> DataFrame:
+    """Clip propensities to the overlap bounds and add inverse weights.
+
+    Rows whose treatment flag is not 0 or 1 are left out; a null propensity
+    gives null ``clipped`` and ``ipw`` (never a bound).  ``ipw`` lies in
+    ``[1/hi, 1/lo]``.
+    """
+    lo, hi = clip_bounds
+    rows = df.where(F.col(treat_col).isin(0, 1))
+    return (rows.withColumn("clipped", clip(F.col(e_col).cast("double"), lo, hi))
+            .withColumn("ipw", inverse_weight(F.col(treat_col), F.col("clipped"))))
+
+
+def calibrate_arms(pilot: DataFrame, margin_col: str, treat_col: str = "is_treated",
+                   outcome_col: str = "is_churned") -> DataFrame:
+    """One Platt calibrator per arm on pilot rows: ``(is_treated, n_rows, n_churned, slope, offset)``."""
+    spark = pilot.sparkSession
+    rows = []
+    for arm in (0, 1):
+        part = pilot.where(F.col(treat_col) == arm)
+        if part.limit(1).count() == 0:
+            continue
+        a, c, n, n1 = platt_calibrate(part, F.col(margin_col), F.col(outcome_col))
+        rows.append((arm, n, n1, a, c))
+    return spark.createDataFrame(rows, "is_treated int, n_rows bigint, n_churned bigint, "
+                                       "slope double, offset double")
+
+
+def calibrated_scores(df: DataFrame, m0_col: str, m1_col: str, control: Calibrator,
+                      treated: Calibrator) -> DataFrame:
+    """``p0``, ``p1`` and ``cate = p0 - p1`` from margins and fitted calibrators."""
+    return (df.withColumn("p0", calibrated(F.col(m0_col).cast("double"), control.slope, control.offset))
+            .withColumn("p1", calibrated(F.col(m1_col).cast("double"), treated.slope, treated.offset))
+            .withColumn("cate", F.col("p0") - F.col("p1")))
+
+
+def model_from_coefficients(stats: FeatureStats, control: dict[str, float], treated: dict[str, float],
+                            calibrators: dict[int, Calibrator], propensity: dict[str, float] | None = None,
+                            **kwargs) -> UpliftModel:
+    """An :class:`UpliftModel` from given coefficients.
+
+    Each dict maps ``"(intercept)"``, numeric feature names and
+    ``"feature=level"`` indicator names to coefficients; both arm models score
+    with ``stats``.  Used to score with a learner fitted elsewhere.
+    """
+    def fit(d):
+        names = [n for n in d if n != "(intercept)"]
+        numeric = [n for n in stats.numeric]
+        ordered = numeric + [n for n in names if n not in numeric]
+        return LogisticFit(ordered, [float(d.get(n, 0.0)) for n in ordered], float(d.get("(intercept)", 0.0)))
+    all_stats = {"bulk": stats, "bulk_control": stats, "bulk_treated": stats}
+    prop = fit(propensity or {"(intercept)": 0.0})
+    return UpliftModel(all_stats, prop, fit(control), fit(treated), calibrators, **kwargs)

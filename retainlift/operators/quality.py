@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..columns import ACCEPTED_VALUES, KEY, STAGED_COLUMNS
+from .mart import MART_CTE, STAGED_CTE
 
 MODELS = ["subscriptions", "usage", "touches", "tickets"]
 CHILD_MODELS = ["usage", "touches", "tickets"]
@@ -202,3 +203,133 @@ def missing_feature_accounts(mart: DataFrame) -> DataFrame:
         reason = reason.when(~F.coalesce(F.col(flag).isin(0, 1), F.lit(False)), F.lit(flag))
     return (mart.select(KEY, reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+# Reference SQL (DuckDB dialect) for the reports above.
+NOT_NULL_SELECT = """
+select 'subscriptions' as model, c.column_name as "column", c.failures from (
+  select unnest(['account_id', 'arr', 'plan_tier', 'seats', 'billing_interval', 'is_churned']) as column_name,
+         unnest([count(*) filter (where account_id is null), count(*) filter (where arr is null),
+                 count(*) filter (where plan_tier is null), count(*) filter (where seats is null),
+                 count(*) filter (where billing_interval is null),
+                 count(*) filter (where is_churned is null)]) as failures from subs) c
+union all
+select 'usage', c.column_name, c.failures from (
+  select unnest(['account_id', 'login_frequency', 'feature_adoption', 'session_depth']) as column_name,
+         unnest([count(*) filter (where account_id is null), count(*) filter (where login_frequency is null),
+                 count(*) filter (where feature_adoption is null),
+                 count(*) filter (where session_depth is null)]) as failures from usage) c
+union all
+select 'touches', c.column_name, c.failures from (
+  select unnest(['account_id', 'is_treated', 'is_pilot']) as column_name,
+         unnest([count(*) filter (where account_id is null), count(*) filter (where is_treated is null),
+                 count(*) filter (where is_pilot is null)]) as failures from touches) c
+union all
+select 'tickets', c.column_name, c.failures from (
+  select unnest(['account_id', 'ticket_volume', 'severe_tickets']) as column_name,
+         unnest([count(*) filter (where account_id is null), count(*) filter (where ticket_volume is null),
+                 count(*) filter (where severe_tickets is null)]) as failures from tickets) c
+"""
+
+NOT_NULL_FAILURES_SQL = "with " + STAGED_CTE + NOT_NULL_SELECT
+
+KEY_COUNTS_CTE = STAGED_CTE + """, keys as (
+    select account_id, 'subscriptions' as model from subs
+    union all select account_id, 'usage' from usage
+    union all select account_id, 'touches' from touches
+    union all select account_id, 'tickets' from tickets
+), key_counts as (
+    select account_id,
+           count(*) filter (where model = 'subscriptions') as n_subscriptions,
+           count(*) filter (where model = 'usage') as n_usage,
+           count(*) filter (where model = 'touches') as n_touches,
+           count(*) filter (where model = 'tickets') as n_tickets
+    from keys where account_id is not null group by account_id
+)"""
+
+DUPLICATE_ACCOUNT_IDS_SQL = "with " + MART_CTE + """
+select 'subscriptions' as model, account_id, count(*) as n_rows from subs where account_id is not null group by 2 having count(*) >= 2
+union all select 'usage', account_id, count(*) from usage where account_id is not null group by 2 having count(*) >= 2
+union all select 'touches', account_id, count(*) from touches where account_id is not null group by 2 having count(*) >= 2
+union all select 'tickets', account_id, count(*) from tickets where account_id is not null group by 2 having count(*) >= 2
+union all select 'mart', account_id, count(*) from mart where account_id is not null group by 2 having count(*) >= 2
+"""
+
+UNEXPECTED_VALUES_SQL = "with " + STAGED_CTE + """
+select 'subscriptions' as model, 'plan_tier' as "column", plan_tier as value, count(*) as n_rows
+from subs where plan_tier not in ('Starter', 'Professional', 'Enterprise') group by plan_tier
+union all select 'subscriptions', 'billing_interval', billing_interval, count(*)
+from subs where billing_interval not in ('monthly', 'annual') group by billing_interval
+union all select 'subscriptions', 'is_churned', cast(is_churned as varchar), count(*)
+from subs where is_churned not in (0, 1) group by is_churned
+union all select 'touches', 'is_treated', cast(is_treated as varchar), count(*)
+from touches where is_treated not in (0, 1) group by is_treated
+union all select 'touches', 'is_pilot', cast(is_pilot as varchar), count(*)
+from touches where is_pilot not in (0, 1) group by is_pilot
+"""
+
+ORPHAN_CHILD_ROWS_SQL = "with " + STAGED_CTE + """, parents as (
+    select distinct account_id from subs where account_id is not null
+)
+select 'usage' as model, account_id, count(*) as n_rows from usage
+where account_id is not null and account_id not in (select account_id from parents) group by account_id
+union all select 'touches', account_id, count(*) from touches
+where account_id is not null and account_id not in (select account_id from parents) group by account_id
+union all select 'tickets', account_id, count(*) from tickets
+where account_id is not null and account_id not in (select account_id from parents) group by account_id
+"""
+
+MART_FANOUT_ACCOUNTS_SQL = "with " + KEY_COUNTS_CTE + """
+select account_id, n_subscriptions, n_usage, n_touches, n_tickets,
+       n_subscriptions * greatest(n_usage, 1) * greatest(n_touches, 1) * greatest(n_tickets, 1) as mart_rows
+from key_counts
+where n_subscriptions >= 1
+  and n_subscriptions * greatest(n_usage, 1) * greatest(n_touches, 1) * greatest(n_tickets, 1) >= 2
+"""
+
+QUALITY_CHECKS_CTE = MART_CTE + """, parents as (
+    select distinct account_id from subs where account_id is not null
+), nn as (""" + NOT_NULL_SELECT + """), checks as (
+    select model, "column", 'not_null' as "check", failures from nn
+    union all select 'subscriptions', 'account_id', 'unique', (select count(*) from (select account_id from subs where account_id is not null group by 1 having count(*) > 1))
+    union all select 'usage', 'account_id', 'unique', (select count(*) from (select account_id from usage where account_id is not null group by 1 having count(*) > 1))
+    union all select 'touches', 'account_id', 'unique', (select count(*) from (select account_id from touches where account_id is not null group by 1 having count(*) > 1))
+    union all select 'tickets', 'account_id', 'unique', (select count(*) from (select account_id from tickets where account_id is not null group by 1 having count(*) > 1))
+    union all select 'subscriptions', 'plan_tier', 'accepted_values', (select count(distinct plan_tier) from subs where plan_tier not in ('Starter', 'Professional', 'Enterprise'))
+    union all select 'subscriptions', 'billing_interval', 'accepted_values', (select count(distinct billing_interval) from subs where billing_interval not in ('monthly', 'annual'))
+    union all select 'subscriptions', 'is_churned', 'accepted_values', (select count(distinct is_churned) from subs where is_churned not in (0, 1))
+    union all select 'touches', 'is_treated', 'accepted_values', (select count(distinct is_treated) from touches where is_treated not in (0, 1))
+    union all select 'touches', 'is_pilot', 'accepted_values', (select count(distinct is_pilot) from touches where is_pilot not in (0, 1))
+    union all select 'usage', 'account_id', 'relationships', (select count(*) from usage where account_id is not null and account_id not in (select account_id from parents))
+    union all select 'touches', 'account_id', 'relationships', (select count(*) from touches where account_id is not null and account_id not in (select account_id from parents))
+    union all select 'tickets', 'account_id', 'relationships', (select count(*) from tickets where account_id is not null and account_id not in (select account_id from parents))
+), mart_checks as (
+    select 'mart' as model, 'account_id' as "column", 'unique' as "check", (select count(*) from (select account_id from mart where account_id is not null group by 1 having count(*) > 1)) as failures
+    union all select 'mart', 'account_id', 'not_null', (select count(*) from mart where account_id is null)
+    union all select 'mart', 'arr', 'not_null', (select count(*) from mart where arr is null)
+    union all select 'mart', 'is_treated', 'not_null', (select count(*) from mart where is_treated is null)
+    union all select 'mart', 'is_pilot', 'not_null', (select count(*) from mart where is_pilot is null)
+    union all select 'mart', 'is_churned', 'not_null', (select count(*) from mart where is_churned is null)
+)"""
+
+QUALITY_REPORT_SQL = "with " + QUALITY_CHECKS_CTE + """
+select model, "column", "check", cast(failures as bigint) as failures, failures = 0 as passed
+from (select * from checks union all select * from mart_checks)
+"""
+
+MISSING_FEATURE_ACCOUNTS_SQL = "with " + MART_CTE + """
+select account_id, case
+    when arr is null then 'arr' when seats is null then 'seats'
+    when login_frequency is null then 'login_frequency'
+    when feature_adoption is null then 'feature_adoption'
+    when session_depth is null then 'session_depth'
+    when ticket_volume is null then 'ticket_volume'
+    when severe_tickets is null then 'severe_tickets'
+    when plan_tier is null then 'plan_tier'
+    when billing_interval is null then 'billing_interval'
+    when not coalesce(is_treated in (0, 1), false) then 'is_treated'
+    when not coalesce(is_pilot in (0, 1), false) then 'is_pilot'
+    when not coalesce(is_churned in (0, 1), false) then 'is_churned'
+  end as reason
+from mart where reason is not null
+"""

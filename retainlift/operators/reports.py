@@ -219,3 +219,77 @@ def assert_trainable(validation: DataFrame) -> None:
         names = ", ".join(f"{r['cohort']} {r['arm']} ({r['n_rows']} rows, {r['n_churned']} churned)"
                           for r in bad)
         raise ValueError(f"training data is not usable: {names}")
+
+
+def ipw_effect(bulk: DataFrame) -> DataFrame:
+    """Average effect of outreach on churn from inverse propensity weights.
+
+    Needs ``is_treated``, ``is_churned`` and ``ipw`` (from clipped
+    propensities).  Rows: ``naive`` (unweighted arm difference, confounded),
+    ``ipw_horvitz_thompson`` (weighted sums over n) and ``ipw_hajek``
+    (weights normalized per arm).  ``effect = churn_control - churn_treated``,
+    positive when the touch lowers churn.
+    """
+    t = F.col("is_treated") == 1
+    c = F.col("is_treated") == 0
+    y = F.col("is_churned").cast("double")
+    w = F.col("ipw")
+    a = bulk.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(c, 1)).alias("n_control"), F.count(F.when(t, 1)).alias("n_treated"),
+        F.avg(F.when(c, y)).alias("naive_c"), F.avg(F.when(t, y)).alias("naive_t"),
+        F.sum(F.when(c, w * y)).alias("swy_c"), F.sum(F.when(t, w * y)).alias("swy_t"),
+        F.sum(F.when(c, w)).alias("sw_c"), F.sum(F.when(t, w)).alias("sw_t"))
+    est = a.selectExpr(
+        "n", "n_control", "n_treated",
+        "stack(3, 'naive', naive_c, naive_t, true, "
+        "'ipw_horvitz_thompson', swy_c / n, swy_t / n, false, "
+        "'ipw_hajek', swy_c / sw_c, swy_t / sw_t, false) "
+        "as (estimator, churn_control, churn_treated, confounded)")
+    return est.select("estimator", F.col("n").cast("bigint").alias("n_rows"),
+                      F.col("n_control").cast("bigint"), F.col("n_treated").cast("bigint"),
+                      "churn_control", "churn_treated",
+                      (F.col("churn_control") - F.col("churn_treated")).alias("effect"), "confounded")
+
+
+def propensity_overlap(bulk: DataFrame, lo: float = 0.05, hi: float = 0.95,
+                       weak_share: float = 0.1) -> DataFrame:
+    """Per plan tier: how many bulk propensities fall outside the clip bounds.
+
+    ``weak_overlap`` flags tiers where at least ``weak_share`` of the rows
+    hit a bound, i.e. where the weights rest on extrapolation.
+    """
+    e = F.col("propensity")
+    g = bulk.groupBy("plan_tier").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(e < lo, 1)).alias("n_below"),
+        F.count(F.when(e > hi, 1)).alias("n_above"),
+        F.min(e).alias("min_propensity"), F.max(e).alias("max_propensity"),
+        F.max("ipw").alias("max_ipw"))
+    share = (F.col("n_below") + F.col("n_above")) / F.col("n_rows")
+    return g.withColumn("clipped_share", share).withColumn("weak_overlap", share >= F.lit(weak_share))
+
+
+def arm_auc(pilot_scored: DataFrame, num_bins: int = 0) -> DataFrame:
+    """Area under the ROC curve of each calibrated arm model on its pilot rows.
+
+    The control model's ``p0`` is judged on control pilot rows and the
+    treated model's ``p1`` on treated pilot rows.  MLlib computes the curve
+    distributedly; ``num_bins=0`` keeps every distinct score (exact).
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    spark = pilot_scored.sparkSession
+    rows = []
+    for arm, score in [(0, "p0"), (1, "p1")]:
+        part = pilot_scored.where(F.col("is_treated") == arm).select(
+            F.col(score).alias("score"), F.col("is_churned").cast("double").alias("label"))
+        counts = part.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("n1")).first()
+        n, n1 = int(counts["n"]), int(counts["n1"] or 0)
+        auc = None
+        if 0 < n1 < n:
+            ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
+                                               metricName="areaUnderROC", numBins=num_bins)
+            auc = float(ev.evaluate(part))
+        rows.append(("control" if arm == 0 else "treated", score, n, n1, auc))
+    return spark.createDataFrame(rows, "arm string, score string, n_rows bigint, n_churned bigint, "
+                                       "auc double")

@@ -67,7 +67,8 @@ def stage_all(raw_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {MODEL_OF_TABLE[t]: STAGERS[t](df) for t, df in raw_tables.items()}
 
 
-# Reference SQL for each staging query over the raw tables (DuckDB dialect).
+# Reference SQL for each staging query over the raw tables (DuckDB dialect):
+# decimals to the cent, doubles to int rounding half to even, text as is.
 STAGE_SUBSCRIPTIONS_SQL = """
 select account_id,
        cast(arr as decimal(10,2)) as arr,
