@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..columns import CATEGORICAL_FEATURES, KEY, NUMERIC_FEATURES
+from .mart import MART_CTE, USABLE_SQL_CONDITION
 from .quality import usable_row
 
 FIT_SETS = [("bulk", None), ("bulk_control", 0), ("bulk_treated", 1)]
@@ -191,3 +192,93 @@ def class_weights(frame: DataFrame, label: str = "w") -> DataFrame:
 
 def all_feature_columns(stats_list) -> list[str]:
     return sorted(reduce(lambda a, b: a | b, [set(s.numeric + s.categorical) for s in stats_list]))
+
+
+# Reference SQL (DuckDB dialect).  BULK_CTE holds the usable bulk rows with
+# numeric features as doubles; BULK_STATS_CTE their mean and population sd.
+BULK_CTE = MART_CTE + """, usable as (
+    select * from mart where """ + USABLE_SQL_CONDITION + """
+), bulk as (
+    select account_id, cast(arr as double) as arr, cast(seats as double) as seats,
+           cast(login_frequency as double) as login_frequency,
+           cast(feature_adoption as double) as feature_adoption,
+           cast(session_depth as double) as session_depth,
+           cast(ticket_volume as double) as ticket_volume,
+           cast(severe_tickets as double) as severe_tickets,
+           plan_tier, billing_interval, is_churned as y, is_treated as w
+    from usable where is_pilot = 0
+)"""
+
+MODEL_FRAME_SQL = "with " + BULK_CTE + " select * from bulk"
+
+_FEATURE_LONG = """
+    select fit_set, f.feature, f.value from (
+        select 'bulk' as fit_set, * from bulk
+        union all select 'bulk_control', * from bulk where w = 0
+        union all select 'bulk_treated', * from bulk where w = 1
+    ) b, lateral (select unnest(['arr', 'seats', 'login_frequency', 'feature_adoption',
+                                 'session_depth', 'ticket_volume', 'severe_tickets']) as feature,
+                         unnest([arr, seats, login_frequency, feature_adoption, session_depth,
+                                 ticket_volume, severe_tickets]) as value) f
+"""
+
+FEATURE_STATISTICS_SQL = "with " + BULK_CTE + ", long as (" + _FEATURE_LONG + """)
+select fit_set, feature, count(*) as n, avg(value) as mean, stddev_pop(value) as sd,
+       case when stddev_pop(value) = 0 then 1.0e0 else stddev_pop(value) end as scale
+from long group by fit_set, feature
+"""
+
+BULK_STATS_CTE = BULK_CTE + """, stats as (
+    select avg(arr) m_arr, stddev_pop(arr) s_arr, avg(seats) m_seats, stddev_pop(seats) s_seats,
+           avg(login_frequency) m_lf, stddev_pop(login_frequency) s_lf,
+           avg(feature_adoption) m_fa, stddev_pop(feature_adoption) s_fa,
+           avg(session_depth) m_sd, stddev_pop(session_depth) s_sd,
+           avg(ticket_volume) m_tv, stddev_pop(ticket_volume) s_tv,
+           avg(severe_tickets) m_st, stddev_pop(severe_tickets) s_st
+    from bulk
+), z as (
+    select account_id, plan_tier, billing_interval,
+           (arr - m_arr) / (case when s_arr > 0 then s_arr else 1 end) as z_arr,
+           (seats - m_seats) / (case when s_seats > 0 then s_seats else 1 end) as z_seats,
+           (login_frequency - m_lf) / (case when s_lf > 0 then s_lf else 1 end) as z_login_frequency,
+           (feature_adoption - m_fa) / (case when s_fa > 0 then s_fa else 1 end) as z_feature_adoption,
+           (session_depth - m_sd) / (case when s_sd > 0 then s_sd else 1 end) as z_session_depth,
+           (ticket_volume - m_tv) / (case when s_tv > 0 then s_tv else 1 end) as z_ticket_volume,
+           (severe_tickets - m_st) / (case when s_st > 0 then s_st else 1 end) as z_severe_tickets
+    from bulk, stats
+), levels as (
+    select feature, level, cast(row_number() over (partition by feature order by level) - 1 as integer) as position
+    from (select distinct 'plan_tier' as feature, plan_tier as level from bulk
+          union select distinct 'billing_interval', billing_interval from bulk)
+)"""
+
+STANDARDIZE_FEATURES_SQL = "with " + BULK_STATS_CTE + """
+select account_id, z_arr, z_seats, z_login_frequency, z_feature_adoption, z_session_depth,
+       z_ticket_volume, z_severe_tickets from z
+"""
+
+FEATURE_LEVELS_SQL = "with " + BULK_STATS_CTE + """
+select feature, level, position, position = 0 as is_baseline from levels
+"""
+
+ONE_HOT_FEATURES_SQL = "with " + BULK_STATS_CTE + """
+select u.account_id, l.feature, l.level,
+       case when (l.feature = 'plan_tier' and u.plan_tier = l.level)
+              or (l.feature = 'billing_interval' and u.billing_interval = l.level) then 1.0e0 else 0.0e0 end as indicator
+from usable u join levels l on l.position > 0
+"""
+
+DESIGN_MATRIX_SQL = "with " + BULK_STATS_CTE + """
+select z.account_id,
+       [z_arr, z_seats, z_login_frequency, z_feature_adoption, z_session_depth, z_ticket_volume, z_severe_tickets]
+       || coalesce((select list(case when z.plan_tier = l.level then 1.0e0 else 0.0e0 end order by l.level)
+                    from levels l where l.feature = 'plan_tier' and l.position > 0), [])
+       || coalesce((select list(case when z.billing_interval = l.level then 1.0e0 else 0.0e0 end order by l.level)
+                    from levels l where l.feature = 'billing_interval' and l.position > 0), []) as features
+from z
+"""
+
+CLASS_WEIGHTS_SQL = "with " + BULK_CTE + """
+select w as is_treated, count(*) as n_arm, (select count(*) from bulk) / (2.0e0 * count(*)) as weight
+from bulk group by w
+"""

@@ -15,9 +15,10 @@ touch lowers churn.
 
 By default each model keeps the scaling and encoding fitted on its own
 training rows.  ``shared_preprocessor=True`` instead scores and calibrates
-every model with the statistics fitted last (the treated arm's), the
-behaviour of a single preprocessor object refitted in place; it requires
-both arms to have seen the same levels.
+every model with the numeric statistics fitted last (the treated arm's), the
+behaviour of a single preprocessor object refitted in place.  Indicator
+coefficients always follow their level by name, so a level one arm never saw
+simply contributes nothing to that arm's model.
 
 The training frame is persisted while fitting and released afterwards.  All
 fits are distributed; the driver only holds statistics and coefficients.
@@ -210,10 +211,6 @@ class UpliftLearner:
                 raise ValueError(f"training data is not usable: {arm} has no rows")
         n = stats["bulk"].n
         n_arm = {0: stats["bulk_control"].n, 1: stats["bulk_treated"].n}
-        if self.shared_preprocessor:
-            c_lv, t_lv = stats["bulk_control"].levels, stats["bulk_treated"].levels
-            if c_lv != t_lv:
-                raise ValueError("shared preprocessing needs both arms to see the same levels")
 
         # 1. propensity, class-balanced: weights n / (2 n_arm) sum to n.
         sb = stats["bulk"]

@@ -63,3 +63,34 @@ def hot_accounts(raw_tables: dict[str, DataFrame], top: int = 10) -> DataFrame:
     return ranked.select(
         F.row_number().over(order).cast("int").alias("rank"), KEY, F.col("rows").cast("bigint"),
         (F.col("rows") / total.scalar()).alias("share"), "in_subscriptions")
+
+
+# Reference SQL (DuckDB dialect).
+_PROFILE_ONE = """
+select '{t}' as table_name, count(*) as rows,
+       count(*) filter (where account_id is null) as null_keys,
+       count(distinct account_id) as distinct_keys,
+       (select count(*) from (select account_id from {t} where account_id is not null
+                              group by 1 having count(*) > 1)) as repeated_keys,
+       coalesce((select max(n) from (select count(*) as n from {t} where account_id is not null
+                                     group by account_id)), 0) as max_rows_per_key,
+       count(*) - (select count(*) from (select distinct * from {t})) as exact_repeats,
+       min(synced_at) as first_synced, max(synced_at) as last_synced
+from {t}"""
+
+RAW_TABLE_PROFILE_SQL = " union all ".join(
+    _PROFILE_ONE.format(t=t) for t in ["subscriptions", "usage_stats", "cs_touches", "support_tickets"])
+
+HOT_ACCOUNTS_SQL = """
+with keys as (
+    select account_id, true as s from subscriptions where account_id is not null
+    union all select account_id, false from usage_stats where account_id is not null
+    union all select account_id, false from cs_touches where account_id is not null
+    union all select account_id, false from support_tickets where account_id is not null
+), c as (
+    select account_id, count(*) as rows, bool_or(s) as in_subscriptions from keys group by account_id
+)
+select cast(row_number() over (order by rows desc, account_id) as integer) as rank, account_id, rows,
+       rows / (select count(*) from keys) as share, in_subscriptions
+from c order by rows desc, account_id limit 10
+"""

@@ -67,3 +67,50 @@ def quarantine_raw_rows(raw_tables: dict[str, DataFrame], quarantine_path: str,
         write_table(clean, path)
         written[model] = path
     return written
+
+
+# Reference SQL (DuckDB dialect): the failed check names of every raw row.
+INVALID_RAW_ROWS_SQL = """
+with parents as (select distinct account_id from subscriptions where account_id is not null),
+checked as (
+    select 'subscriptions' as model, account_id, synced_at, list_sort(list_filter([
+        case when account_id is null then 'account_id:not_null' end,
+        case when arr is null then 'arr:not_null' end,
+        case when plan_tier is null then 'plan_tier:not_null' end,
+        case when plan_tier not in ('Starter', 'Professional', 'Enterprise') then 'plan_tier:accepted_values' end,
+        case when seats is null then 'seats:not_null' end,
+        case when billing_interval is null then 'billing_interval:not_null' end,
+        case when billing_interval not in ('monthly', 'annual') then 'billing_interval:accepted_values' end,
+        case when churned is null then 'is_churned:not_null' end,
+        case when churned not in (0, 1) then 'is_churned:accepted_values' end], lambda x: x is not null)) as failed
+    from subscriptions
+    union all
+    select 'usage', account_id, synced_at, list_sort(list_filter([
+        case when account_id is null then 'account_id:not_null' end,
+        case when login_frequency is null then 'login_frequency:not_null' end,
+        case when feature_adoption is null then 'feature_adoption:not_null' end,
+        case when session_depth is null then 'session_depth:not_null' end,
+        case when account_id is not null and account_id not in (select account_id from parents)
+             then 'account_id:relationships' end], lambda x: x is not null))
+    from usage_stats
+    union all
+    select 'touches', account_id, synced_at, list_sort(list_filter([
+        case when account_id is null then 'account_id:not_null' end,
+        case when received_cs_touch is null then 'is_treated:not_null' end,
+        case when received_cs_touch not in (0, 1) then 'is_treated:accepted_values' end,
+        case when is_pilot is null then 'is_pilot:not_null' end,
+        case when is_pilot not in (0, 1) then 'is_pilot:accepted_values' end,
+        case when account_id is not null and account_id not in (select account_id from parents)
+             then 'account_id:relationships' end], lambda x: x is not null))
+    from cs_touches
+    union all
+    select 'tickets', account_id, synced_at, list_sort(list_filter([
+        case when account_id is null then 'account_id:not_null' end,
+        case when ticket_volume is null then 'ticket_volume:not_null' end,
+        case when severe_tickets is null then 'severe_tickets:not_null' end,
+        case when account_id is not null and account_id not in (select account_id from parents)
+             then 'account_id:relationships' end], lambda x: x is not null))
+    from support_tickets
+)
+select model, account_id, synced_at, failed from checked where len(failed) > 0
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..columns import NUMERIC_FEATURES
 from ..functions.casts import is_flag
+from .mart import MART_CTE, USABLE_SQL_CONDITION
 from .quality import usable_row
 
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
@@ -148,22 +149,30 @@ def covariate_balance(mart: DataFrame, weight_col: str | None = None) -> DataFra
     deviation is 0.
     """
     rows = mart.where(usable_row()).withColumn("cohort", cohort_label())
-    w = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
-    aggs = [F.sum(w).alias("sw")]
-    for c in NUMERIC_FEATURES:
-        x = F.col(c).cast("double")
-        aggs += [F.sum(w * x).alias(f"s1_{c}"), F.sum(w * x * x).alias(f"s2_{c}")]
+    aggs = []
+    if weight_col is None:
+        for c in NUMERIC_FEATURES:
+            x = F.col(c).cast("double")
+            aggs += [F.avg(x).alias(f"m_{c}"), F.var_pop(x).alias(f"v_{c}")]
+    else:
+        w = F.col(weight_col).cast("double")
+        aggs.append(F.sum(w).alias("sw"))
+        for c in NUMERIC_FEATURES:
+            x = F.col(c).cast("double")
+            aggs += [F.sum(w * x).alias(f"s1_{c}"), F.sum(w * x * x).alias(f"s2_{c}")]
     g = rows.groupBy("cohort", "is_treated").agg(*aggs)
+    if weight_col is not None:
+        for c in NUMERIC_FEATURES:
+            mean = F.col(f"s1_{c}") / F.col("sw")
+            g = g.withColumn(f"m_{c}", mean).withColumn(
+                f"v_{c}", F.greatest(F.col(f"s2_{c}") / F.col("sw") - mean * mean, F.lit(0.0)))
     ctl = g.where(F.col("is_treated") == 0).drop("is_treated")
     trt = g.where(F.col("is_treated") == 1).drop("is_treated")
     both = ctl.alias("c").join(trt.alias("t"), "cohort", "inner")
     parts = []
     for c in NUMERIC_FEATURES:
-        mc = F.col(f"c.s1_{c}") / F.col("c.sw")
-        mt = F.col(f"t.s1_{c}") / F.col("t.sw")
-        vc = F.greatest(F.col(f"c.s2_{c}") / F.col("c.sw") - mc * mc, F.lit(0.0))
-        vt = F.greatest(F.col(f"t.s2_{c}") / F.col("t.sw") - mt * mt, F.lit(0.0))
-        root = F.sqrt((vt + vc) / 2)
+        mc, mt = F.col(f"c.m_{c}"), F.col(f"t.m_{c}")
+        root = F.sqrt((F.col(f"t.v_{c}") + F.col(f"c.v_{c}")) / 2)
         parts.append(both.select("cohort", F.lit(c).alias("feature"), mc.alias("mean_control"),
                                  mt.alias("mean_treated"),
                                  F.when(root > 0, (mt - mc) / root).alias("smd")))
@@ -293,3 +302,91 @@ def arm_auc(pilot_scored: DataFrame, num_bins: int = 0) -> DataFrame:
         rows.append(("control" if arm == 0 else "treated", score, n, n1, auc))
     return spark.createDataFrame(rows, "arm string, score string, n_rows bigint, n_churned bigint, "
                                        "auc double")
+
+
+# Reference SQL (DuckDB dialect) for the reports with a fixed answer.
+USABLE_CTE = MART_CTE + """, usable as (select * from mart where """ + USABLE_SQL_CONDITION + """)"""
+
+COHORT_SPLIT_SQL = "with " + MART_CTE + """
+select account_id,
+       case when is_pilot = 0 then 'bulk' when is_pilot = 1 then 'pilot' end as cohort,
+       case when is_treated = 0 then 'control' when is_treated = 1 then 'treated' end as arm
+from mart
+"""
+
+COHORT_SUMMARY_SQL = "with " + MART_CTE + """
+select count(*) as n_rows, count(*) filter (where is_pilot = 1) as n_pilot,
+       avg(cast(is_treated as double)) filter (where is_pilot = 0) as bulk_treated_rate,
+       avg(cast(is_treated as double)) filter (where is_pilot = 1) as pilot_treated_rate,
+       avg(cast(is_churned as double)) as churn_rate
+from mart where is_treated in (0, 1) and is_pilot in (0, 1) and is_churned in (0, 1)
+"""
+
+EFFECT_ESTIMATES_SQL = "with " + USABLE_CTE + """, g as (
+    select case when is_pilot = 0 then 'naive_bulk' else 'pilot' end as estimate,
+           count(*) filter (where is_treated = 0) as n_control,
+           count(*) filter (where is_treated = 1) as n_treated,
+           avg(cast(is_churned as double)) filter (where is_treated = 0) as churn_control,
+           avg(cast(is_churned as double)) filter (where is_treated = 1) as churn_treated
+    from usable group by 1
+), e as (select * from (values ('naive_bulk', true), ('pilot', false)) v(estimate, confounded))
+select e.estimate, coalesce(n_control, 0) as n_control, coalesce(n_treated, 0) as n_treated,
+       churn_control, churn_treated, churn_control - churn_treated as effect, confounded
+from e left join g using (estimate)
+"""
+
+PILOT_UPLIFT_BY_SEGMENT_SQL = "with " + MART_CTE + """
+select plan_tier, billing_interval,
+       count(*) filter (where is_treated = 0) as n_control,
+       count(*) filter (where is_treated = 1) as n_treated,
+       avg(cast(is_churned as double)) filter (where is_treated = 0) as churn_control,
+       avg(cast(is_churned as double)) filter (where is_treated = 1) as churn_treated,
+       avg(cast(is_churned as double)) filter (where is_treated = 0)
+         - avg(cast(is_churned as double)) filter (where is_treated = 1) as uplift
+from mart where is_pilot = 1 and is_treated in (0, 1) and is_churned in (0, 1)
+group by plan_tier, billing_interval
+"""
+
+COVARIATE_BALANCE_SQL = "with " + USABLE_CTE + """, long as (
+    select case when is_pilot = 0 then 'bulk' else 'pilot' end as cohort, is_treated, f.feature, f.value
+    from usable, lateral (select unnest(['arr', 'seats', 'login_frequency', 'feature_adoption',
+                                         'session_depth', 'ticket_volume', 'severe_tickets']) as feature,
+                                 unnest([cast(arr as double), cast(seats as double),
+                                         cast(login_frequency as double), cast(feature_adoption as double),
+                                         cast(session_depth as double), cast(ticket_volume as double),
+                                         cast(severe_tickets as double)]) as value) f
+), m as (
+    select cohort, feature,
+           avg(value) filter (where is_treated = 0) as mean_control,
+           avg(value) filter (where is_treated = 1) as mean_treated,
+           var_pop(value) filter (where is_treated = 0) as v0,
+           var_pop(value) filter (where is_treated = 1) as v1,
+           count(*) filter (where is_treated = 0) as n0, count(*) filter (where is_treated = 1) as n1
+    from long group by cohort, feature
+)
+select cohort, feature, mean_control, mean_treated,
+       case when sqrt((v1 + v0) / 2) > 0 then (mean_treated - mean_control) / sqrt((v1 + v0) / 2) end as smd
+from m where n0 > 0 and n1 > 0
+"""
+
+COHORT_ARM_OUTCOMES_SQL = "with " + MART_CTE + """
+select is_pilot, is_treated, count(*) as n_rows, count(*) filter (where is_churned = 1) as n_churned,
+       count(*) filter (where not coalesce(is_churned in (0, 1), false)) as n_unknown_outcome,
+       cast(sum(arr) as decimal(20, 2)) as sum_arr
+from mart where is_pilot in (0, 1) and is_treated in (0, 1) group by is_pilot, is_treated
+"""
+
+TRAINING_DATA_VALIDATION_SQL = "with " + USABLE_CTE + """, groups as (
+    select * from (values ('bulk', 'control', 0, 0), ('bulk', 'treated', 0, 1),
+                          ('pilot', 'control', 1, 0), ('pilot', 'treated', 1, 1)) v(cohort, arm, p, t)
+), c as (
+    select g.cohort, g.arm, count(u.is_pilot) as n_rows,
+           count(*) filter (where u.is_churned = 1) as n_churned
+    from groups g left join usable u on u.is_pilot = g.p and u.is_treated = g.t
+    group by g.cohort, g.arm
+)
+select cohort, arm, n_rows, n_churned,
+       case when cohort = 'bulk' then n_rows > 0 and n_churned > 0 and n_churned < n_rows
+            else n_rows > 0 end as usable
+from c
+"""

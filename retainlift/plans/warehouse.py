@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.mart import build_account_mart
-from ..operators.quality import key_counts, mart_checks, staging_checks
+from ..operators.quality import QUALITY_CHECKS_CTE, key_counts, mart_checks, staging_checks
 from ..operators.staging import stage_all
 from ..sources.tables import read_raw_tables, read_table, write_table
 
@@ -31,3 +31,12 @@ def warehouse_build(spark: SparkSession, raw_dir: str, mart_path: str) -> DataFr
         return report
     write_table(build_account_mart(staged), mart_path)
     return report.unionByName(mart_checks(read_table(spark, mart_path)))
+
+
+# Reference SQL (DuckDB dialect): staging checks, plus the mart checks only
+# when every staging check passes.
+WAREHOUSE_BUILD_SQL = "with " + QUALITY_CHECKS_CTE + """
+select model, "column", "check", cast(failures as bigint) as failures, failures = 0 as passed
+from (select * from checks
+      union all select * from mart_checks where not exists (select 1 from checks where failures > 0))
+"""

@@ -91,3 +91,16 @@ def type_raw_text(df: DataFrame, table: str) -> DataFrame:
 def read_raw_text(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a raw extract landed as text and type it by header name."""
     return type_raw_text(read_text_table(spark, path, [c for c, _ in RAW_SCHEMAS[table]]), table)
+
+
+def _csv_export_sql() -> str:
+    from ..operators.mart import MART_CTE
+    cols = ", ".join(f"cast({c} as varchar) as {c}" for c in [
+        "account_id", "arr", "plan_tier", "seats", "billing_interval", "login_frequency",
+        "feature_adoption", "session_depth", "ticket_volume", "severe_tickets", "is_treated",
+        "is_pilot", "is_churned"])
+    return "with " + MART_CTE + f" select {cols} from mart"
+
+
+# Reference SQL (DuckDB dialect): the mart as the text it is exported as.
+CSV_EXPORT_SQL = _csv_export_sql()

@@ -65,3 +65,13 @@ def upsert_subscription_loads(spark: SparkSession, source: str, target: str, che
     if available_now:
         query.awaitTermination()
     return query
+
+
+# Reference SQL (DuckDB dialect): the final current-state table.
+MERGE_SUBSCRIPTION_LOADS_SQL = """
+select distinct s.account_id, s.arr, s.plan_tier, s.seats, s.billing_interval, s.churned, s.synced_at
+from subscriptions s
+join (select account_id, max(synced_at) as latest from subscriptions
+      where account_id is not null group by account_id) l
+  on s.account_id = l.account_id and s.synced_at = l.latest
+"""
