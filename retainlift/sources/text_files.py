@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from ..columns import RAW_SCHEMAS
 
 # Options that make the text round trip lossless: quoted fields may hold
-# commas, quotes and line breaks; an empty string stays distinct from null;
-# leading and trailing spaces are kept.
+# commas, quotes and line breaks; null is an empty unquoted field and empty
+# text a quoted one (""), so the two stay distinct; leading and trailing
+# spaces are kept.
 _WRITE_OPTIONS = {
     "header": "true",
-    "quoteAll": "true",
     "escape": '"',
+    "nullValue": "",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -28,6 +29,9 @@ _READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "escape": '"',
+    # An unquoted empty field is null and a quoted one ("") is empty text:
+    # the parser reports the former as this marker, which then reads as null.
+    "nullValue": "\u0000null\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
