@@ -42,12 +42,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system that every executor can
-    reach; it is read from the session.  Only when it is unset (local runs and
-    tests) a fresh folder under the system temp directory is created and
-    registered on the session.
+    reach; it is read from the session.  Only when it is unset on a local
+    master (local runs and tests) a fresh folder under the system temp
+    directory is created and registered on the session; on a cluster an unset
+    folder is an error, since a folder on one machine would lose data when
+    that machine goes away.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a shared folder "
+                             "that every executor can reach")
         root = tempfile.mkdtemp(prefix="retainlift-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     sc = spark.sparkContext
