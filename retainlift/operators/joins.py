@@ -63,26 +63,32 @@ def salted_left_join(left: DataFrame, right: DataFrame, key: str, *,
     """``left LEFT JOIN right USING (key)`` with hot keys spread over salts.
 
     ``split_right`` are keys with many right rows, ``split_left`` keys with
-    many left rows.  A key in both is split on the right.  Row order within a
-    task decides the salt, so a retried task may salt differently; Spark
-    re-runs the dependent stage in that case, and the result is unchanged
-    because each split row still lands in exactly one bucket.
+    many left rows.  A key in both is split on the right.  The salt of a split
+    row is a hash of the row's own values, so a task retried after a lost
+    executor salts every row exactly as the first attempt did, whatever order
+    its shuffled input arrives in; a random salt could send a row to one
+    bucket in a map output already fetched and to another in its re-run.
+    Identical copies of one row share a salt; adaptive execution splits such
+    a group further when it sits on the left (the side it may split).
     """
     r_hot = sorted(set(split_right))
     l_hot = sorted(set(split_left) - set(r_hot))
     if not r_hot and not l_hot:
         return left.join(right, key, "left")
     all_salts = F.sequence(F.lit(0), F.lit(buckets - 1))
-    one_salt = (F.rand(seed) * buckets).cast("int")
+
+    def one_salt(df: DataFrame):
+        return F.pmod(F.xxhash64(F.lit(seed), *[df[c] for c in df.columns]), F.lit(buckets)).cast("int")
+
     k = F.col(key)
     # Null keys never match and are never hot: keep them on the plain path.
     r_cond = F.coalesce(k.isin(r_hot), F.lit(False)) if r_hot else F.lit(False)
     l_cond = F.coalesce(k.isin(l_hot), F.lit(False)) if l_hot else F.lit(False)
 
     left_salts = (F.when(r_cond, all_salts)
-                  .when(l_cond, F.array(one_salt))
+                  .when(l_cond, F.array(one_salt(left)))
                   .otherwise(F.array(F.lit(0))))
-    right_salts = (F.when(r_cond, F.array(one_salt))
+    right_salts = (F.when(r_cond, F.array(one_salt(right)))
                    .when(l_cond, all_salts)
                    .otherwise(F.array(F.lit(0))))
     ls = left.withColumn(SALT, F.explode(left_salts))

@@ -75,3 +75,14 @@ def test_salted_join_handles_hot_keys_on_both_sides(spark):
     expected = left.join(right, "k", "left").collect()
     got = salted_left_join(left, right, "k", split_right={"m"}, split_left={"h"}, buckets=5)
     assert_same_rows(got, expected)
+
+
+def test_salted_join_salts_from_row_values(spark, capsys):
+    # Salts must not depend on the order rows reach a task, so that a retried
+    # task puts every row in the same bucket as before.
+    left = spark.createDataFrame([("h", i) for i in range(40)] + [("h", 1), ("x", 0)], "k string, lv int")
+    right = spark.createDataFrame([("h", 7), ("x", 8)], "k string, rv int")
+    got = salted_left_join(left.repartition(3), right, "k", split_left={"h"}, buckets=4)
+    got.explain(extended=True)
+    assert "rand(" not in capsys.readouterr().out
+    assert_same_rows(got, left.join(right, "k", "left").collect())
