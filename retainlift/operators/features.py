@@ -102,31 +102,51 @@ def fit_feature_stats(frame: DataFrame, numeric=NUMERIC_FEATURES, categorical=CA
                       by_arm: bool = True, max_levels: int = 10_000) -> dict[str, FeatureStats]:
     """Statistics for the fit sets ``bulk``, ``bulk_control`` and ``bulk_treated``.
 
-    One ``rollup`` over the treatment flag yields the moments of both arms
-    and of all rows in a single pass (Spark's stable streaming moments).
-    Levels come from one distinct query; more than ``max_levels`` levels of a
-    feature is an error rather than a silent cap, since each level is a model
-    column.
+    One aggregation over grouping sets reads the rows once and yields both
+    the moments of each arm and of all rows (Spark's stable streaming
+    moments) and the levels of each categorical feature per arm and overall,
+    with partial aggregation before the shuffle.  Categorical values are
+    stacked to ``(feature, level)`` rows; moments are taken on the first
+    stacked copy of a row only, so each row counts once.  More than
+    ``max_levels`` levels of a feature is an error rather than a silent cap,
+    since each level is a model column.
     """
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for c in numeric:
-        aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
-    grouped = frame.rollup("w").agg(*aggs) if by_arm else frame.agg(*aggs).withColumn("w", F.lit(None))
-    moments = {r["w"]: r for r in grouped.collect()}
-    stack = ", ".join(f"'{c}', `{c}`" for c in categorical)
-    level_rows = (frame.selectExpr("w", f"stack({len(categorical)}, {stack}) as (feature, level)")
-                  .where(F.col("level").isNotNull()))
-    if by_arm:
-        # Levels of each arm and of all rows: grouping sets (w, feature, level)
-        # and (feature, level), with partial aggregation before the shuffle.
-        level_rows = (level_rows.cube("w", "feature", "level").agg(F.count(F.lit(1)).alias("_n"))
-                      .where(F.col("feature").isNotNull() & F.col("level").isNotNull()))
+    numeric, categorical = list(numeric), list(categorical)
+    w = F.col("w") if by_arm else F.lit(None).cast("int")
+    if categorical:
+        stack = ", ".join(f"'{c}', `{c}`" for c in categorical)
+        rows = frame.select(w.alias("w"), *numeric, *categorical).selectExpr(
+            "w", *[f"`{c}`" for c in numeric], f"stack({len(categorical)}, {stack}) as (feature, level)")
+        once = F.col("feature") == F.lit(categorical[0])
     else:
-        level_rows = level_rows.select(F.lit(None).cast("int").alias("w"), "feature", "level").distinct()
-    limit = (3 if by_arm else 1) * len(categorical) * max_levels + 1
+        rows = frame.select(w.alias("w"), *numeric, F.lit(None).cast("string").alias("feature"),
+                            F.lit(None).cast("string").alias("level"))
+        once = F.lit(True)
+    aggs = [F.count(F.when(once, F.lit(1))).alias("n")]
+    for c in numeric:
+        v = F.when(once, F.col(c))
+        aggs += [F.avg(v).alias(f"m_{c}"), F.stddev_pop(v).alias(f"s_{c}")]
+    # grouping_id over (w, feature, level): 3 = moments per arm, 7 = moments
+    # of all rows, 0 = levels per arm, 4 = levels of all rows.
+    sets = [["w"], ["w", "feature", "level"]] + ([[], ["feature", "level"]] if by_arm else [])
+    grouped = (rows.groupingSets(sets, "w", "feature", "level").agg(F.grouping_id().alias("_g"), *aggs)
+               .where(F.col("_g").isin(3, 7) | (F.col("feature").isNotNull() & F.col("level").isNotNull())))
+    # Moment rows sort first, so the bound on collected level rows never
+    # drops them; hitting the bound means some feature exceeds max_levels.
+    limit = 2 + (3 if by_arm else 1) * len(categorical) * max_levels + 1
+    collected = (grouped.orderBy(F.col("_g").isin(3, 7).desc()).limit(limit)
+                 .select("_g", "w", "feature", "level", "n",
+                         *[f"{p}_{c}" for c in numeric for p in ("m", "s")]).collect())
+    moments: dict = {}
     levels: dict = {}
-    for r in level_rows.select("w", "feature", "level").limit(limit).collect():
-        levels.setdefault(r["w"], {}).setdefault(r["feature"], []).append(r["level"])
+    for r in collected:
+        arm = r["w"] if r["_g"] in (0, 3) else None
+        if r["_g"] in (3, 7):
+            if r["_g"] == 3 and by_arm and arm is None:
+                continue
+            moments[arm] = r
+        else:
+            levels.setdefault(arm, {}).setdefault(r["feature"], []).append(r["level"])
     out = {}
     for name, arm in FIT_SETS if by_arm else [("bulk", None)]:
         m = moments.get(arm)
@@ -136,7 +156,7 @@ def fit_feature_stats(frame: DataFrame, numeric=NUMERIC_FEATURES, categorical=CA
         for c, values in lv.items():
             if len(values) > max_levels:
                 raise ValueError(f"feature {c} has more than {max_levels} levels in {name}")
-        out[name] = FeatureStats(list(numeric), list(categorical), int(m["n"]),
+        out[name] = FeatureStats(numeric, categorical, int(m["n"]),
                                  {c: float(m[f"m_{c}"]) for c in numeric},
                                  {c: float(m[f"s_{c}"]) for c in numeric}, lv)
     return out
