@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -32,6 +31,8 @@ def build_session(master: str = "local[*]", app_name: str = "retainlift",
     conf["spark.ui.enabled"] = "false"
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local") and "spark.checkpoint.dir" not in (extra_conf or {}):
+        conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="retainlift-checkpoints-")
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -43,34 +44,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be a shared file system that every executor can
     reach; it is read from the session.  Only when it is unset on a local
-    master (local runs and tests) a fresh folder under the system temp
-    directory is created and registered on the session; on a cluster an unset
-    folder is an error, since a folder on one machine would lose data when
-    that machine goes away.
+    master (a session built elsewhere, for a local run) the context gets a
+    fresh folder under the system temp directory; on a cluster an unset folder
+    is an error, since a folder on one machine would lose data when that
+    machine goes away.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("spark.checkpoint.dir must name a shared folder "
-                             "that every executor can reach")
-        root = tempfile.mkdtemp(prefix="retainlift-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root
+    if not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a shared folder "
+                         "that every executor can reach")
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="retainlift-checkpoints-"))
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the checkpoint root for one run's output."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be inspected by Python."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
