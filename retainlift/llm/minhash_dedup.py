@@ -239,3 +239,18 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     return (sketches.select("doc_id", F.col("n").alias("n_shingles")).join(first_ids, "doc_id", "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+
+
+def without_near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
+    """One row, all columns, of each group that ``near_duplicates`` finds.
+
+    The document with the smallest ``doc_id`` stays; of rows that repeat its id
+    one stays, always the same.  Rows with a null ``doc_id`` all stay.
+    """
+    kept = stored(near_duplicates(docs, words_per_shingle, percent).where("kept and doc_id is not null")
+                  .groupBy("doc_id").agg(F.count("*").alias("_rows")), "kept-ids")
+    rows = docs.join(small_side(kept), "doc_id")
+    repeated = rows.where("_rows > 1").groupBy("doc_id").agg(
+        F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("_row"))
+    return (rows.where("_rows = 1").select(docs.columns).union(repeated.select("_row.*"))
+            .union(docs.where("doc_id is null")))
