@@ -29,6 +29,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
         F.struct(F.col("u"), F.col("low").alias("v")))).alias("e")).select("e.*"))
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether each node hangs on one smaller node at most, and on none that hangs itself."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("hangs")).union(edges.select("v", F.lit(0)))
+    return ends.groupBy("node").agg(F.sum("hangs").alias("times"), F.min("hangs").alias("low")) \
+        .where("times > 1 or times = 1 and low = 0").isEmpty()
+
+
 def spanning_links(u: np.ndarray, v: np.ndarray) -> pd.DataFrame:
     """The links ``(u, v)`` that one task found, reduced to one star per component."""
     nodes, ends = np.unique(np.concatenate([u, v]), return_inverse=True)
@@ -58,12 +65,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     per component.  Passes are written to the shared checkpoint folder.
     """
     edges = stored(canonical_edges(links), "links")
-    seen = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == seen or not state[0]:
-            break
-        seen = state
+    while not _only_stars(edges):
         edges = stored(_small_star(_large_star(edges)), "links")
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component_id")).union(
         edges.select("v", "v").distinct())

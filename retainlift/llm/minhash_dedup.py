@@ -178,21 +178,22 @@ def _links_of_the_rest(pairs: DataFrame, links: DataFrame, sets: DataFrame, perc
     spanning set of the links that it finds, never all pairs.
     """
     clusters = connected_components(pairs.toDF("u", "v")).toDF("set_id", "cluster")
-    members = clusters.join(connected_components(links).toDF("set_id", "part"), "set_id", "left") \
-        .withColumn("part", F.coalesce("part", "set_id"))
-    members = with_group_value(members, "part", F.lit(1), "part_size", F.sum, spread="set_id")
-    members = with_group_value(members, "cluster", F.struct("part_size", "part"), "largest", F.max, spread="set_id")
-    members = members.withColumn("rest", (F.col("part") != F.col("largest.part")).cast("int"))
-    members = with_group_value(members, "cluster", F.lit(1), "n_all", F.sum, spread="set_id")
-    members = with_group_value(members, "cluster", F.col("rest"), "n_rest", F.sum, spread="set_id")
-    blocks = [F.ceil(F.col(n) / BLOCK_ROWS).cast("int") for n in ("n_rest", "n_all")]
-    own = [F.pmod(F.xxhash64("set_id"), n).cast("int") for n in blocks]
+    members = stored(clusters.join(connected_components(links).toDF("set_id", "part"), "set_id", "left")
+                     .select("set_id", "cluster", F.coalesce("part", "set_id").alias("part")), "clusters")
+    sizes = members.groupBy("cluster", "part").agg(F.count("*").alias("n")).groupBy("cluster").agg(
+        F.sum("n").alias("n_all"), F.max(F.struct("n", "part")).alias("largest"))
     # a cluster of two has been compared already
-    open_ones = members.where("n_rest > 0 and n_all > 2").select(
-        "set_id", "cluster", "rest",
-        F.transform(F.sequence(F.lit(0), blocks[0] - 1), lambda i: F.struct(i.alias("i"), own[1].alias("j"))).alias("as_any"),
-        F.when(F.col("rest") == 1, F.transform(
-            F.sequence(F.lit(0), blocks[1] - 1), lambda j: F.struct(own[0].alias("i"), j.alias("j")))).alias("as_rest"))
+    still_open = stored(sizes.where("n_all > 2 and n_all > largest.n").select(
+        "cluster", F.ceil(F.col("n_all") / BLOCK_ROWS).cast("int").alias("all_blocks"),
+        F.ceil((F.col("n_all") - F.col("largest.n")) / BLOCK_ROWS).cast("int").alias("rest_blocks"),
+        F.col("largest.part").alias("largest")), "open-clusters")
+    own = [F.pmod(F.xxhash64("set_id"), F.col(n)).cast("int") for n in ("rest_blocks", "all_blocks")]
+    others = [F.sequence(F.lit(0), F.col(n) - 1) for n in ("rest_blocks", "all_blocks")]
+    open_ones = members.join(small_side(still_open), "cluster").select(
+        "set_id", "cluster",
+        F.transform(others[0], lambda i: F.struct(i.alias("i"), own[1].alias("j"))).alias("as_any"),
+        F.when(F.col("part") != F.col("largest"), F.transform(
+            others[1], lambda j: F.struct(own[0].alias("i"), j.alias("j")))).alias("as_rest"))
     dealt = open_ones.select("set_id", "cluster", F.lit(False).alias("is_rest"), F.inline("as_any")).union(
         open_ones.select("set_id", "cluster", F.lit(True), F.inline("as_rest")))
 
@@ -229,7 +230,7 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     with_words = sketches.where("set_id is not null and doc_id is not null").select("doc_id", "set_id")
     reps = stored(sketches.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")), "distinct-sets")
-    pairs = stored(_hub_pairs(_inverted_lists(reps, percent / 100)), "hub-pairs")
+    pairs = stored(_hub_pairs(stored(_inverted_lists(reps, percent / 100), "lists")), "hub-pairs")
     met = pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id")
     wanted = stored(reps.select("doc_id", "set_id").join(met, "set_id", "left_semi"), "met")
     sets = stored(_full_sets(docs, wanted, words_per_shingle), "sets")

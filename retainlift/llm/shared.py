@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..session import scratch_path
 
@@ -43,9 +44,10 @@ def with_group_value(df: DataFrame, key: str, value: Column, name: str,
     ``spread`` is a column that varies within a group; rows with a null key go.
     """
     split = df.withColumn("_part", F.pmod(F.xxhash64(spread), F.lit(GROUP_SPLITS)))
-    by_part = split.groupBy(key, "_part").agg(merge(value).alias(name))
-    whole = by_part.groupBy(key).agg(merge(name).alias(name))
-    return split.join(by_part.select(key, "_part").join(whole, key), [key, "_part"]).drop("_part")
+    # at most GROUP_SPLITS rows of a key are left for the window
+    by_part = split.groupBy(key, "_part").agg(merge(value).alias(name)).withColumn(
+        name, merge(name).over(Window.partitionBy(key)))
+    return split.join(by_part, [key, "_part"]).drop("_part")
 
 
 def small_side(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
