@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .shared import read_file, stored
+from .token_records import separator_of, word_ids
 
 # Words, repeats counted, after which a chunk is closed.
 CHUNK_WORDS = 2_000_000
@@ -97,14 +98,14 @@ def _encoded_words(lists: DataFrame, model: bytes) -> DataFrame:
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer, bucket, known = _tokenizer(model), None, {}
+        separator = separator_of(tokenizer)
         for batch in batches:
             for row in batch.itertuples():
                 if row.bucket != bucket:
                     bucket, known = row.bucket, {}
                 words = row.data.split(b" ")
                 new = [w for w in words if w not in known]
-                encoded = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-                known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
+                known.update(zip(new, word_ids(tokenizer, [w.decode("utf-8", "replace") for w in new], separator, "<u4")))
                 ids = [known[w] for w in words]
                 yield pd.DataFrame({"chunk": [row.chunk], "bucket": [row.bucket],
                                     "sizes": [_pack(np.array([len(i) // 4 for i in ids]))],

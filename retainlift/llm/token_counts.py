@@ -120,7 +120,8 @@ def frequent_words(docs: DataFrame, path: str, model: bytes) -> list[str]:
                 if len(counts) > 20 * TASK_PROPOSES:
                     counts = Counter(dict(counts.most_common(10 * TASK_PROPOSES)))
         top = counts.most_common(TASK_PROPOSES)
-        yield pd.DataFrame({"word": [w for w, _ in top], "n": [n for _, n in top]})
+        if top:
+            yield pd.DataFrame({"word": [w for w, _ in top], "n": [n for _, n in top]})
 
     found = docs.select("text").mapInPandas(rows, "word string, n long").where("n > 1")
     return [r.word for r in found.groupBy("word").agg(F.sum("n").alias("n"))

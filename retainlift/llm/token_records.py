@@ -19,9 +19,11 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tokenizers
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +35,7 @@ from .token_counts import ByteLevelTokens
 
 MAGIC = b"TOKREC1"
 # Words whose ids a worker remembers, and texts that it looks words up for at once.
-CACHE_SIZE = 500_000
+CACHE_SIZE = 1_000_000
 TEXTS_AT_ONCE = 64
 
 
@@ -58,27 +60,35 @@ def unframed(record: bytes) -> bytes:
     return ids
 
 
+def word_ids(tokenizer: tokenizers.Tokenizer, words: list[str], separator: str | None, id_type: str) -> list[bytes]:
+    """The ids of each word, as bytes.
+
+    ``separator`` is a special token: all words go through the tokenizer in one
+    text, in which it keeps them apart.  That takes half the time of single calls.
+    """
+    def encode(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, id_type)
+
+    if not separator or not words or any(separator in w for w in words):
+        return [encode(w).tobytes() for w in words]
+    ids = encode(separator.join(words))
+    ends = np.append(np.flatnonzero(ids == tokenizer.token_to_id(separator)), len(ids)) * ids.itemsize
+    data, starts = ids.tobytes(), np.append(0, ends[:-1] + ids.itemsize)
+    return [data[i:j] for i, j in zip(starts.tolist(), ends.tolist())]
+
+
+def separator_of(tokenizer: tokenizers.Tokenizer) -> str | None:
+    """A special token that separates what stands around it and takes nothing from it."""
+    return next((t.content for t in tokenizer.get_added_tokens_decoder().values()
+                 if t.special and not t.lstrip and not t.rstrip and not t.single_word), None)
+
+
 class WordIds:
     """Encodes texts through the ids of their words, as bytes, and remembers the words."""
 
-    def __init__(self, model: bytes, id_type: str, separator: str | None):
+    def __init__(self, model: bytes, id_type: str):
         self.tokens, self.id_type, self.known = ByteLevelTokens(model), id_type, {}
-        self.separator, self.separator_id = separator, separator and self.tokens.model.token_to_id(separator)
-
-    def _learn(self, words: list[str]) -> None:
-        encode, rest = self.tokens.ids, []
-        for word in words:
-            if not self.separator or self.separator in word:
-                self.known[word] = np.array(encode(word), self.id_type).tobytes()
-            else:
-                rest.append(word)
-        if rest:
-            # one call for all: a special token between two words keeps them apart
-            ids = np.array(encode(self.separator.join(rest)), self.id_type)
-            ends = np.append(np.flatnonzero(ids == self.separator_id), len(ids))
-            data, size = ids.tobytes(), ids.itemsize
-            for word, first, end in zip(rest, np.append(0, ends[:-1] + 1).tolist(), ends.tolist()):
-                self.known[word] = data[first * size:end * size]
+        self.separator = separator_of(self.tokens.model)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.tokens.split(t) for t in texts]
@@ -86,10 +96,17 @@ class WordIds:
         if len(self.known) + len(new) > CACHE_SIZE:
             self.known = {}
             new = set().union(*split)
-        self._learn(list(new))
+        new = list(new)
+        self.known.update(zip(new, word_ids(self.tokens.model, new, self.separator, self.id_type)))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def _worker_words(model: bytes, id_type: str) -> WordIds:
+    """One memory of words per worker process, which serves task after task."""
+    return WordIds(model, id_type)
+
+
 def _new_file(folder: str, name: str) -> tuple[fs.FileSystem, str]:
     filesystem, path = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder.removeprefix("file:"))
     return filesystem, f"{path}/{name}"
@@ -107,8 +124,6 @@ def write_token_records(docs: DataFrame, tokenizer_path: str, folder: str, end_i
     model = read_file(tokenizer_path)
     tokenizer = ByteLevelTokens(model).model
     id_type = "<u2" if max(end_id, tokenizer.get_vocab_size()) <= 0xFFFF else "<u4"
-    special = next((t.content for t in tokenizer.get_added_tokens_decoder().values()
-                    if t.special and not t.lstrip and not t.rstrip and not t.single_word), None)
     end = np.array([end_id], id_type).tobytes()
     filesystem, path = _new_file(folder, "records")
     filesystem.create_dir(path, recursive=True)
@@ -117,7 +132,7 @@ def write_token_records(docs: DataFrame, tokenizer_path: str, folder: str, end_i
         filesystem, path = _new_file(folder, "records")
         part = TaskContext.get().partitionId()
         unfinished = f"{path}/.{part}-{uuid.uuid4().hex}"
-        words, at, first = WordIds(model, id_type, special), len(MAGIC) + 1, 0
+        words, at, first = _worker_words(model, id_type), len(MAGIC) + 1, 0
         with filesystem.open_output_stream(unfinished) as out:
             out.write(MAGIC + bytes([len(end)]))
             for batch in batches:

@@ -109,7 +109,8 @@ def label_counts(labelled: DataFrame) -> dict[str, tuple[int, int]]:
             if sum(map(len, words)) > 500_000:
                 yield counted(words)
                 words = Counter(), Counter()
-        yield counted(words)
+        if any(words):
+            yield counted(words)
 
     def counted(words: tuple[Counter, Counter]) -> pd.DataFrame:
         found = Counter(), Counter()

@@ -23,7 +23,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     compared in lower case without a dot at either end; entries that lack a
     value, or have another action, are ignored.
     """
-    clean = entries.select("list_name", F.lower(F.trim(F.lit("."), F.trim("domain"))).alias("domain"),
+    clean = entries.select("list_name", F.lower(F.trim(F.trim("domain"), F.lit("."))).alias("domain"),
                            "changed_at", "action") \
         .where("list_name is not null and domain <> '' and changed_at is not null and action in ('add', 'remove')")
     in_time = Window.partitionBy("list_name", "domain").orderBy("changed_at", "action")
