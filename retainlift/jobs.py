@@ -160,22 +160,22 @@ def model_frame(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _bulk_stats(spark, base_dir):
     frame = features.model_frame(_mart(spark, base_dir), 0)
-    return frame, features.fit_feature_stats(frame)
+    return frame, features.fit_feature_stats(frame, by_arm=False)
 
 
 def feature_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, stats = _bulk_stats(spark, base_dir)
-    return features.feature_statistics(stats, spark)
+    frame = features.model_frame(_mart(spark, base_dir), 0)
+    return features.feature_statistics(features.fit_feature_stats(frame, categorical=()), spark)
 
 
 def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    frame, stats = _bulk_stats(spark, base_dir)
+    frame = features.model_frame(_mart(spark, base_dir), 0)
+    stats = features.fit_feature_stats(frame, categorical=(), by_arm=False)
     return features.standardize(frame, stats["bulk"])
 
 
 def feature_levels(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, stats = _bulk_stats(spark, base_dir)
-    return features.feature_levels(stats["bulk"], spark)
+    return features.feature_levels(features.model_frame(_mart(spark, base_dir), 0))
 
 
 def one_hot_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -272,7 +272,7 @@ def cate_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def uncalibrated_cate(spark: SparkSession, base_dir: str) -> DataFrame:
-    model = training.fitted_model(spark, base_dir)
+    model = training.fitted_model(spark, base_dir, calibrate=False)
     return model.transform(_mart(spark, base_dir), calibrate=False).select(KEY, "p0", "p1", "cate", "quadrant")
 
 

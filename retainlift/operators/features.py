@@ -15,10 +15,10 @@ encoding are then plain column expressions, so scoring needs no shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..columns import CATEGORICAL_FEATURES, KEY, NUMERIC_FEATURES
 from .mart import MART_CTE, USABLE_SQL_CONDITION
@@ -99,7 +99,7 @@ class FeatureStats:
 
 
 def fit_feature_stats(frame: DataFrame, numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES,
-                      by_arm: bool = True, max_levels: int = 10_000) -> dict[str, FeatureStats]:
+                      by_arm: bool = True) -> dict[str, FeatureStats]:
     """Statistics for the fit sets ``bulk``, ``bulk_control`` and ``bulk_treated``.
 
     One aggregation over grouping sets reads the rows once and yields both
@@ -107,9 +107,9 @@ def fit_feature_stats(frame: DataFrame, numeric=NUMERIC_FEATURES, categorical=CA
     moments) and the levels of each categorical feature per arm and overall,
     with partial aggregation before the shuffle.  Categorical values are
     stacked to ``(feature, level)`` rows; moments are taken on the first
-    stacked copy of a row only, so each row counts once.  More than
-    ``max_levels`` levels of a feature is an error rather than a silent cap,
-    since each level is a model column.
+    stacked copy of a row only, so each row counts once.  Levels are read for
+    ``categorical`` only, since each one is a model column: scaling alone needs
+    none.  Without any row, ``bulk`` has no levels and ``n`` 0.
     """
     numeric, categorical = list(numeric), list(categorical)
     w = F.col("w") if by_arm else F.lit(None).cast("int")
@@ -131,12 +131,8 @@ def fit_feature_stats(frame: DataFrame, numeric=NUMERIC_FEATURES, categorical=CA
     sets = [["w"], ["w", "feature", "level"]] + ([[], ["feature", "level"]] if by_arm else [])
     grouped = (rows.groupingSets(sets, "w", "feature", "level").agg(F.grouping_id().alias("_g"), *aggs)
                .where(F.col("_g").isin(3, 7) | (F.col("feature").isNotNull() & F.col("level").isNotNull())))
-    # Moment rows sort first, so the bound on collected level rows never
-    # drops them; hitting the bound means some feature exceeds max_levels.
-    limit = 2 + (3 if by_arm else 1) * len(categorical) * max_levels + 1
-    collected = (grouped.orderBy(F.col("_g").isin(3, 7).desc()).limit(limit)
-                 .select("_g", "w", "feature", "level", "n",
-                         *[f"{p}_{c}" for c in numeric for p in ("m", "s")]).collect())
+    collected = grouped.select("_g", "w", "feature", "level", "n",
+                               *[f"{p}_{c}" for c in numeric for p in ("m", "s")]).toLocalIterator()
     moments: dict = {}
     levels: dict = {}
     for r in collected:
@@ -151,11 +147,11 @@ def fit_feature_stats(frame: DataFrame, numeric=NUMERIC_FEATURES, categorical=CA
     for name, arm in FIT_SETS if by_arm else [("bulk", None)]:
         m = moments.get(arm)
         if m is None or m["n"] == 0:
+            if name == "bulk":
+                out[name] = FeatureStats(numeric, categorical, 0, dict.fromkeys(numeric, 0.0),
+                                         dict.fromkeys(numeric, 0.0), {c: [] for c in categorical})
             continue
         lv = {c: sorted(set(levels.get(arm, {}).get(c, []))) for c in categorical}
-        for c, values in lv.items():
-            if len(values) > max_levels:
-                raise ValueError(f"feature {c} has more than {max_levels} levels in {name}")
         out[name] = FeatureStats(numeric, categorical, int(m["n"]),
                                  {c: float(m[f"m_{c}"]) for c in numeric},
                                  {c: float(m[f"s_{c}"]) for c in numeric}, lv)
@@ -165,7 +161,7 @@ def fit_feature_stats(frame: DataFrame, numeric=NUMERIC_FEATURES, categorical=CA
 def feature_statistics(stats: dict[str, FeatureStats], spark) -> DataFrame:
     """Table of ``(fit_set, feature, n, mean, sd, scale)``."""
     rows = [(name, c, s.n, s.means[c], s.sds[c], s.scale(c))
-            for name, s in stats.items() for c in s.numeric]
+            for name, s in stats.items() if s.n for c in s.numeric]
     return spark.createDataFrame(rows, "fit_set string, feature string, n bigint, mean double, "
                                        "sd double, scale double")
 
@@ -175,10 +171,13 @@ def standardize(frame: DataFrame, stats: FeatureStats) -> DataFrame:
     return frame.select(KEY, *[stats.z(c).alias(f"z_{c}") for c in stats.numeric])
 
 
-def feature_levels(stats: FeatureStats, spark) -> DataFrame:
-    """Levels per categorical feature with position and baseline flag."""
-    rows = [(c, lv, i, i == 0) for c in stats.categorical for i, lv in enumerate(stats.levels[c])]
-    return spark.createDataFrame(rows, "feature string, level string, position int, is_baseline boolean")
+def feature_levels(frame: DataFrame, categorical=CATEGORICAL_FEATURES) -> DataFrame:
+    """Levels per categorical feature with position and baseline flag, in code-point order."""
+    seen = frame.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("level")) for c in categorical])).alias("s")) \
+        .select("s.*").where("level is not null").distinct()
+    position = F.row_number().over(Window.partitionBy("feature").orderBy("level")) - 1
+    return seen.withColumn("position", position).withColumn("is_baseline", F.col("position") == 0)
 
 
 def one_hot(frame: DataFrame, stats: FeatureStats) -> DataFrame:
@@ -210,10 +209,6 @@ def class_weights(frame: DataFrame, label: str = "w") -> DataFrame:
                          (total.scalar() / (F.lit(2.0) * F.col("n_arm"))).alias("weight"))
 
 
-def all_feature_columns(stats_list) -> list[str]:
-    return sorted(reduce(lambda a, b: a | b, [set(s.numeric + s.categorical) for s in stats_list]))
-
-
 # Reference SQL (DuckDB dialect).  BULK_CTE holds the usable bulk rows with
 # numeric features as doubles; BULK_STATS_CTE their mean and population sd.
 BULK_CTE = MART_CTE + """, usable as (

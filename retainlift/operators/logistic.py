@@ -206,6 +206,8 @@ def _newton(df, numeric, names, label, weight, C, categorical, max_iter, tol) ->
         theta, loss, g, H = cand, c_loss, c_g, c_H
         if np.max(np.abs(scale * step)) < tol:
             break
+    else:
+        raise ValueError(f"the logistic fit has not converged after {max_iter} passes")
     if not all(math.isfinite(v) for v in theta):
         raise ValueError("logistic fit diverged (separable or degenerate data)")
     reg = 0.0 if C is None else 1.0 / (C * sw)

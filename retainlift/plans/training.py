@@ -10,20 +10,10 @@ from ..operators.learner import UpliftLearner, UpliftModel
 from ..operators.mart import account_mart_from_dir
 from ..operators.reports import mean_pilot_uplift, quadrant_shares
 
-_FITTED: dict = {}
-
 
 def fitted_model(spark: SparkSession, base_dir: str, **params) -> UpliftModel:
-    """Fit the learner on the mart built from ``base_dir``, once per session.
-
-    Several reports and lists need the same model; fitting is the costly
-    step, so the fitted coefficients (a few hundred numbers) are kept for the
-    session and reused.
-    """
-    key = (spark.sparkContext.applicationId, base_dir, tuple(sorted(params.items())))
-    if key not in _FITTED:
-        _FITTED[key] = UpliftLearner(**params).fit(account_mart_from_dir(spark, base_dir))
-    return _FITTED[key]
+    """Fit the learner on the mart built from ``base_dir`` as it is now."""
+    return UpliftLearner(**params).fit(account_mart_from_dir(spark, base_dir))
 
 
 def train_uplift_model(spark: SparkSession, base_dir: str, **params) -> tuple[UpliftModel, DataFrame, DataFrame]:

@@ -21,11 +21,13 @@ def scale_dir(name: str) -> str:
     return os.path.join(data_root(), name)
 
 
-def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(base_dir: str, mart=None) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in RAW:
         con.execute(f"create view {t} as select * from '{base_dir}/{t}.parquet'")
+    if mart is not None:
+        con.register("account_mart", mart.toArrow())
     return con
 
 

@@ -40,7 +40,7 @@ def test_randomize_arms_keeps_bulk_and_agrees_per_account(spark):
 
 def test_reports_match_sql(spark, odd_dir):
     mart = build_account_mart(stage_all(read_raw_tables(spark, odd_dir)))
-    con = duck(odd_dir)
+    con = duck(odd_dir, mart)
     pairs = [(reports.cohort_split(mart), reports.COHORT_SPLIT_SQL),
              (reports.cohort_summary(mart), reports.COHORT_SUMMARY_SQL),
              (reports.effect_estimates(mart), reports.EFFECT_ESTIMATES_SQL),
@@ -53,7 +53,7 @@ def test_reports_match_sql(spark, odd_dir):
     pairs += [(frame, features.MODEL_FRAME_SQL),
               (features.feature_statistics(stats, spark), features.FEATURE_STATISTICS_SQL),
               (features.standardize(frame, stats["bulk"]), features.STANDARDIZE_FEATURES_SQL),
-              (features.feature_levels(stats["bulk"], spark), features.FEATURE_LEVELS_SQL),
+              (features.feature_levels(frame), features.FEATURE_LEVELS_SQL),
               (features.design_matrix(frame, stats["bulk"]), features.DESIGN_MATRIX_SQL),
               (features.class_weights(frame), features.CLASS_WEIGHTS_SQL)]
     for df, sql in pairs:

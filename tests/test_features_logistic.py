@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from retainlift.operators.features import fit_feature_stats, model_frame, one_hot
+from retainlift.operators.features import design_matrix, feature_levels, fit_feature_stats, model_frame, one_hot, standardize
 from retainlift.operators.logistic import fit_logistic, platt_calibrate
 from retainlift.operators.mart import build_account_mart
 from retainlift.operators.staging import stage_all
@@ -91,3 +91,21 @@ def test_lbfgs_agrees_with_newton(spark, bulk):
     newton = fit_logistic(*args, categorical=stats.encoded_levels())
     lbfgs = fit_logistic(*args, categorical=stats.encoded_levels(), solver="lbfgs")
     assert np.abs(np.array(newton.coefficients) - np.array(lbfgs.coefficients)).max() < 5e-2
+
+
+def test_unfinished_fit_is_an_error(spark, bulk):
+    frame, stats = bulk
+    with pytest.raises(ValueError, match="not converged"):
+        fit_logistic(frame, stats.numeric_columns(), stats.numeric, F.col("y"), None, 1.0, max_iter=1)
+
+
+def test_many_levels_and_no_rows(spark, bulk):
+    frame, _ = bulk
+    many = frame.limit(1).drop("plan_tier").crossJoin(
+        spark.range(12_000).select(F.format_string("tier %05d", "id").alias("plan_tier")))
+    levels = feature_levels(many, ["plan_tier"])
+    assert levels.count() == 12_000 and levels.where("is_baseline").first().level == "tier 00000"
+    assert len(fit_feature_stats(many, by_arm=False)["bulk"].levels["plan_tier"]) == 12_000
+    empty = fit_feature_stats(frame.limit(0))
+    assert standardize(frame.limit(0), empty["bulk"]).count() == 0
+    assert design_matrix(frame.limit(0), empty["bulk"]).count() == 0

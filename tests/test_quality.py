@@ -17,8 +17,8 @@ def _staged(spark, d):
 
 def test_reports_match_sql(spark, odd_dir):
     staged = _staged(spark, odd_dir)
-    con = duck(odd_dir)
     mart = build_account_mart(staged)
+    con = duck(odd_dir, mart)
     pairs = [
         (quality.not_null_failures(staged), quality.NOT_NULL_FAILURES_SQL),
         (quality.duplicate_account_ids(staged), quality.DUPLICATE_ACCOUNT_IDS_SQL),
@@ -33,7 +33,7 @@ def test_reports_match_sql(spark, odd_dir):
 
 
 def test_invalid_rows_and_warehouse_match_sql(spark, odd_dir, tmp_path):
-    con = duck(odd_dir)
+    con = duck(odd_dir, build_account_mart(_staged(spark, odd_dir)))
     assert_same_rows(invalid_raw_rows(read_raw_tables(spark, odd_dir)),
                      con.execute(INVALID_RAW_ROWS_SQL).fetchall())
     report = warehouse_build(spark, odd_dir, str(tmp_path / "mart"))

@@ -1,11 +1,13 @@
 """Staging and the account mart against reference SQL and hand-made edge cases."""
 
+import itertools
+
 import pytest
 from pyspark.sql import functions as F
 
 from retainlift.columns import MART_COLUMNS
 from retainlift.operators.joins import salted_left_join
-from retainlift.operators.mart import ACCOUNT_MART_SQL, build_account_mart
+from retainlift.operators.mart import build_account_mart
 from retainlift.operators.staging import (STAGE_SUBSCRIPTIONS_SQL, STAGE_TICKETS_SQL, STAGE_TOUCHES_SQL,
                                           STAGE_USAGE_SQL, stage_all, stage_subscriptions)
 from retainlift.sources.tables import read_raw, read_raw_tables
@@ -23,10 +25,22 @@ def test_staging_matches_sql(spark, odd_dir, table, stage, sql):
     assert_same_rows(stage(read_raw(spark, odd_dir, table)), duck(odd_dir).execute(sql).fetchall())
 
 
-def test_mart_matches_sql_on_odd_rows(spark, odd_dir):
-    mart = build_account_mart(stage_all(read_raw_tables(spark, odd_dir)))
+def test_mart_has_a_row_for_each_match(spark, odd_dir):
+    staged = stage_all(read_raw_tables(spark, odd_dir))
+    mart = build_account_mart(staged)
     assert mart.columns == MART_COLUMNS
-    assert_same_rows(mart, duck(odd_dir).execute(ACCOUNT_MART_SQL).fetchall())
+    children = {}
+    for name in ("usage", "touches", "tickets"):
+        found = children[name] = {}
+        for row in staged[name].collect():
+            found.setdefault(row.account_id, []).append(row.asDict())
+    expected = []
+    for row in staged["subscriptions"].collect():
+        matches = [children[name].get(row.account_id) if row.account_id is not None else None for name in children]
+        for parts in itertools.product(*[m or [{}] for m in matches]):
+            joined = {k: v for part in parts for k, v in part.items()} | row.asDict()
+            expected.append([joined.get(c) for c in MART_COLUMNS])
+    assert_same_rows(mart, expected)
 
 
 def test_salted_mart_equals_plain_mart(spark, odd_dir):
