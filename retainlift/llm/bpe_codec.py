@@ -25,7 +25,7 @@ from .shared import read_file, stored
 from .token_records import separator_of, word_ids
 
 # Words, repeats counted, after which a chunk is closed.
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 500_000
 
 
 def _tokenizer(model: bytes) -> tokenizers.Tokenizer:

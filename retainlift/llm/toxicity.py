@@ -106,7 +106,7 @@ def label_counts(labelled: DataFrame) -> dict[str, tuple[int, int]]:
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 words[int(toxic)].update(words_of(text))
-            if sum(map(len, words)) > 500_000:
+            if sum(map(len, words)) > 100_000:
                 yield counted(words)
                 words = Counter(), Counter()
         if any(words):
