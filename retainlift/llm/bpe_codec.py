@@ -26,6 +26,8 @@ from .token_records import separator_of, word_ids
 
 # Words, repeats counted, after which a chunk is closed.
 CHUNK_WORDS = 500_000
+# In the table of pieces: what ends a piece, and what stands for an id without one.
+END_OF_PIECE, NO_PIECE = "\x1e", "\x1f"
 
 
 def _tokenizer(model: bytes) -> tokenizers.Tokenizer:
@@ -162,26 +164,19 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """``encoded`` with ``decoded``, the text that the tokenizers library makes of ``ids``.
 
     Each id is joined to its piece in the vocabulary, special tokens included;
-    ids that the vocabulary lacks are left out.  The table of pieces is as
-    large as the vocabulary and goes to every worker.
+    ids that the vocabulary lacks are left out, and null ``ids`` give null.  The
+    table of pieces is as large as the vocabulary and goes to every task as one
+    constant, in which an id is a position.
     """
     tokenizer = _tokenizer(read_file(tokenizer_path))
     if tokenizer.decoder is not None:
         raise ValueError("only tokenizers without a decoder of their own turn ids into text piece by piece")
     vocabulary = tokenizer.get_vocab(with_added_tokens=True)
-    pieces = np.full(max(vocabulary.values()) + 1, None, object)
-    pieces[list(vocabulary.values())] = list(vocabulary)
-    table = encoded.sparkSession.sparkContext.broadcast(pieces)
-
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = table.value
-        whole = all(p is not None for p in pieces)
-        for batch in batches:
-            texts = []
-            for ids in batch["ids"]:
-                ids = np.asarray(ids, np.int64)
-                found = pieces[ids[(ids >= 0) & (ids < len(pieces))]]
-                texts.append(" ".join(found if whole else [p for p in found if p is not None]))
-            yield batch.assign(decoded=texts)
-
-    return encoded.mapInPandas(rows, encoded.schema.simpleString()[7:-1] + ",decoded:string")
+    if any(END_OF_PIECE in p or p == NO_PIECE for p in vocabulary):
+        raise ValueError("the vocabulary has control characters that separate pieces here")
+    by_id = [NO_PIECE] * (max(vocabulary.values()) + 1)
+    for piece, i in vocabulary.items():
+        by_id[i] = piece
+    pieces = F.split(F.lit(END_OF_PIECE.join(by_id)), END_OF_PIECE)
+    found = F.transform("ids", lambda i: F.get(pieces, i))
+    return encoded.withColumn("decoded", F.array_join(F.array_remove(found, NO_PIECE), " "))
