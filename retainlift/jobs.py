@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .columns import KEY, MART_COLUMNS, RAW_TABLES
-from .operators import experiment, features, quality, quarantine, reports
+from .operators import experiment, features, quality, quarantine, reports, score_runs
 from .operators.decisions import label_quadrants, value_gate
 from .operators.mart import account_mart_from_dir, build_account_mart
 from .operators.profiling import approx_distinct_keys as _approx_distinct_keys
@@ -229,6 +229,25 @@ def randomize_arms(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFr
     return experiment.randomize_arms(stage_touches(spark, base_dir), seed=seed)
 
 
+# --- stored scoring runs -----------------------------------------------------------
+
+def _runs(spark, base_dir) -> list[DataFrame]:
+    return [spark.read.parquet(f"{base_dir.rstrip('/')}/{t}.parquet") for t in ("scores_previous", "scores_latest")]
+
+
+def target_list_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return score_runs.target_list_changes(*_runs(spark, base_dir))
+
+
+def score_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return score_runs.score_drift(*_runs(spark, base_dir))
+
+
+def pilot_uplift_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return score_runs.pilot_uplift_curve(stage_subscriptions(spark, base_dir), stage_touches(spark, base_dir),
+                                         _runs(spark, base_dir)[0])
+
+
 # --- the fitted learner ------------------------------------------------------------
 
 def train_uplift_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -353,14 +372,6 @@ def churn_model_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.arm_auc(scored)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "annotations", "KEY", "MART_COLUMNS", "RAW_TABLES",
-    "experiment", "features", "quality", "quarantine", "reports", "label_quadrants", "value_gate",
-    "account_mart_from_dir", "build_account_mart", "stage_all", "training", "scratch_path",
-    "read_raw", "read_raw_tables", "read_table", "write_table", "read_raw_text",
-    "read_text_table", "write_text_table"}]
-
-
 # --- streaming ---------------------------------------------------------------------
 
 def stream_row_checks(spark: SparkSession, base_dir: str) -> DataFrame:
