@@ -21,9 +21,11 @@ from .operators.profiling import raw_table_profile as _raw_table_profile
 from .operators.staging import stage_all, stage_subscriptions as _stage_subs
 from .operators.staging import stage_tickets as _stage_tickets, stage_touches as _stage_touches
 from .operators.staging import stage_usage as _stage_usage
-from .plans import training
+from .operators.learner import UpliftLearner, holdout_validation as _holdout_validation, propensity_against_reference
+from .plans import nightly, training
 from .plans.warehouse import warehouse_build as _warehouse_build
 from .session import scratch_path
+from .sources.catalog import publish_table, relation_sizes
 from .sources.tables import read_raw, read_raw_tables, read_table, write_table
 from .sources.text_files import read_raw_text, read_text_table, write_text_table
 
@@ -59,10 +61,22 @@ def stage_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def account_mart(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build the mart, store it (fully replaced) and return the stored table."""
-    path = scratch_path(spark, "account_mart")
-    write_table(_mart(spark, base_dir), path)
-    return read_table(spark, path)
+    """Build the mart and store it as the table ``account_mart``, in place of the last one."""
+    return publish_table(_mart(spark, base_dir), nightly.MART)
+
+
+def warehouse_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the staged relations as views and the mart as a table; count each by its name."""
+    views = {"stage_subscriptions": stage_subscriptions, "stage_usage": stage_usage,
+             "stage_touches": stage_touches, "stage_tickets": stage_tickets}
+    for name, job in views.items():
+        job(spark, base_dir).createOrReplaceTempView(name)
+    account_mart(spark, base_dir)
+    return relation_sizes(spark, dict.fromkeys(views, "view") | {nightly.MART: "table"})
+
+
+def nightly_retention_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    return nightly.nightly_run(_mart(spark, base_dir))
 
 
 def warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -178,6 +192,11 @@ def feature_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.feature_levels(features.model_frame(_mart(spark, base_dir), 0))
 
 
+def arm_level_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text levels of the features that only one bulk arm has seen."""
+    return features.arm_level_mismatches(features.model_frame(_mart(spark, base_dir), 0))
+
+
 def one_hot_features(spark: SparkSession, base_dir: str) -> DataFrame:
     mart = _mart(spark, base_dir)
     stats = features.fit_feature_stats(features.model_frame(mart, 0), by_arm=False)
@@ -265,11 +284,31 @@ def t_learner_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def propensity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    model = training.fitted_model(spark, base_dir)
+    model = training.fitted_model(spark, base_dir, calibrate=False)
     bulk = _mart(spark, base_dir).where(quality.usable_row() & (F.col("is_pilot") == 0))
     return model.propensity_scores(bulk).select(KEY, "is_treated", "propensity", "clipped", "ipw")
 
 
+def propensity_scores_reference(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fitted propensities beside those of a published model with fixed coefficients."""
+    mart = account_mart(spark, base_dir)
+    model = UpliftLearner(calibrate=False).fit(mart)
+    return propensity_against_reference(mart.where(quality.usable_row() & (F.col("is_pilot") == 0)), model)
+
+
+def holdout_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _holdout_validation(account_mart(spark, base_dir))
+
+
+def chosen_feature_learner(spark: SparkSession, base_dir: str, numeric=("login_frequency", "ticket_volume"),
+                           categorical=("plan_tier",)) -> DataFrame:
+    """Uplift of every usable row from a learner that knows the chosen features only."""
+    chosen = [*numeric, *categorical]
+    mart = account_mart(spark, base_dir).select(KEY, *chosen, "is_treated", "is_pilot", "is_churned")
+    model = UpliftLearner(numeric, categorical).fit(mart)
+    return model.transform(mart.where(quality.usable_row(chosen))).select(KEY, "p0", "p1", "cate")
+
+
 def _arm_model(spark, base_dir, arm: int) -> DataFrame:
     model = training.fitted_model(spark, base_dir)
     fit = model.control if arm == 0 else model.treated
@@ -308,9 +347,7 @@ def score_writeback(spark: SparkSession, base_dir: str, cost: float = 50.0,
     gated = value_gate(training.score_accounts(spark, base_dir), cost, roi_multiple)
     out = gated.select(KEY, "arr", "is_pilot", "p0", "p1", "cate", "quadrant",
                        "expected_retention_value", "roi_threshold", "should_intervene")
-    path = scratch_path(spark, "score_writeback")
-    write_table(out, path)
-    return read_table(spark, path)
+    return publish_table(out, "score_writeback")
 
 
 def daily_outreach(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -324,7 +361,8 @@ def daily_outreach(spark: SparkSession, base_dir: str) -> DataFrame:
 def shared_preprocessor_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quadrants under per-model statistics against shared last-fitted statistics."""
     own = training.fitted_model(spark, base_dir)
-    shared = training.fitted_model(spark, base_dir, shared_preprocessor=True)
+    shared = training.fitted_model(spark, base_dir, shared_preprocessor=True,
+                                   allow_level_mismatches=True)
     mart = _mart(spark, base_dir)
     a = own.transform(mart, with_quadrant=True).select(
         F.col("quadrant").alias("own_quadrant"), F.col("cate").alias("own_cate"),

@@ -20,16 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..columns import CATEGORICAL_FEATURES, KEY, NUMERIC_FEATURES
+from ..columns import CATEGORICAL_FEATURES, FEATURES, KEY, NUMERIC_FEATURES
 from .mart import MART_CTE, USABLE_SQL_CONDITION
 from .quality import usable_row
 
 FIT_SETS = [("bulk", None), ("bulk_control", 0), ("bulk_treated", 1)]
 
 
-def usable_rows(mart: DataFrame) -> DataFrame:
-    """Rows with all nine features present and every flag 0 or 1."""
-    return mart.where(usable_row())
+def usable_rows(mart: DataFrame, features=FEATURES) -> DataFrame:
+    """Rows with all ``features`` present and every flag 0 or 1."""
+    return mart.where(usable_row(features))
 
 
 def model_frame(mart: DataFrame, cohort: int | None = 0, numeric=NUMERIC_FEATURES,
@@ -39,7 +39,7 @@ def model_frame(mart: DataFrame, cohort: int | None = 0, numeric=NUMERIC_FEATURE
     ``cohort=0`` gives the bulk (observational) rows, ``1`` the pilot rows and
     ``None`` both.  Rows that are not usable are left out.
     """
-    rows = usable_rows(mart)
+    rows = usable_rows(mart, [*numeric, *categorical])
     extra = []
     if cohort is not None:
         rows = rows.where(F.col("is_pilot") == cohort)
@@ -51,6 +51,15 @@ def model_frame(mart: DataFrame, cohort: int | None = 0, numeric=NUMERIC_FEATURE
                        F.col("is_treated").cast("int").alias("w"), *extra)
 
 
+def arm_level_mismatches(frame: DataFrame, categorical=CATEGORICAL_FEATURES) -> DataFrame:
+    """Levels that only one arm of a model frame has: ``feature, level, arm, n_rows``."""
+    levels = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("level")) for c in categorical]))
+    return (frame.select(levels.alias("at"), "w").groupBy("at.feature", "at.level")
+            .agg(F.min("w").alias("first"), F.max("w").alias("last"), F.count("*").alias("n_rows"))
+            .where("first = last")
+            .select("feature", "level", F.when(F.col("first") == 1, "treated").otherwise("control").alias("arm"), "n_rows"))
+
+
 @dataclass
 class FeatureStats:
     """Fitted scaling and encoding for one model."""

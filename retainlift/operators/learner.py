@@ -16,7 +16,8 @@ touch lowers churn.
 By default each model keeps the scaling and encoding fitted on its own
 training rows.  ``shared_preprocessor=True`` instead scores and calibrates
 every model with the numeric statistics fitted last (the treated arm's), the
-behaviour of a single preprocessor object refitted in place.  Indicator
+behaviour of a single preprocessor object refitted in place; it refuses arms
+that saw different levels unless ``allow_level_mismatches`` is set.  Indicator
 coefficients always follow their level by name, so a level one arm never saw
 simply contributes nothing to that arm's model.
 
@@ -33,9 +34,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..columns import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from ..columns import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from ..functions.scoring import calibrated, clip, inverse_weight, quadrant, sigmoid
-from .features import FeatureStats, fit_feature_stats, model_frame
+from .features import FeatureStats, arm_level_mismatches, fit_feature_stats, model_frame
 from .logistic import LogisticFit, fit_logistic, platt_calibrate
 from .quality import usable_row
 from .reports import assert_trainable, training_data_validation
@@ -63,6 +64,7 @@ class UpliftModel:
     risk_threshold: float = 0.5
     uplift_threshold: float = 0.1
     info: dict = field(default_factory=dict)
+    features: list[str] = field(default_factory=lambda: list(FEATURES))
 
     # -- which statistics each model scores with --------------------------------
     def scoring_stats(self, arm: int) -> FeatureStats:
@@ -92,7 +94,7 @@ class UpliftModel:
         Rows that cannot be scored (a missing feature or an invalid flag) get
         nulls.  This is a projection: no shuffle and no Python on the rows.
         """
-        ok = usable_row()
+        ok = usable_row(self.features)
         m0, m1 = self.margin(0), self.margin(1)
         out = df
         if with_margins:
@@ -108,7 +110,7 @@ class UpliftModel:
     def propensity_scores(self, df: DataFrame) -> DataFrame:
         """Append ``propensity``, ``clipped`` and ``ipw`` (needs ``is_treated``)."""
         lo, hi = self.clip_bounds
-        ok = usable_row()
+        ok = usable_row(self.features)
         return (df.withColumn("propensity", F.when(ok, sigmoid(self.propensity_margin())))
                 .withColumn("clipped", clip(F.col("propensity"), lo, hi))
                 .withColumn("ipw", inverse_weight(F.col("is_treated"), F.col("clipped"))))
@@ -122,7 +124,7 @@ class UpliftModel:
             "calibrators": {str(k): vars(v) for k, v in self.calibrators.items()},
             "clip_bounds": list(self.clip_bounds), "shared_preprocessor": self.shared_preprocessor,
             "risk_threshold": self.risk_threshold, "uplift_threshold": self.uplift_threshold,
-            "info": self.info,
+            "info": self.info, "features": self.features,
         }
 
     @classmethod
@@ -132,7 +134,7 @@ class UpliftModel:
                    LogisticFit.from_dict(d["treated"]),
                    {int(k): Calibrator(**v) for k, v in d["calibrators"].items()},
                    tuple(d["clip_bounds"]), d["shared_preprocessor"], d["risk_threshold"],
-                   d["uplift_threshold"], d.get("info", {}))
+                   d["uplift_threshold"], d.get("info", {}), d.get("features", list(FEATURES)))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store as one JSON text file, replacing any earlier model at ``path``."""
@@ -164,7 +166,7 @@ class UpliftLearner:
                  shared_preprocessor: bool = False, calibrate: bool = True,
                  handle_invalid: str = "skip", max_iter: int = 100, tol: float = 1e-10,
                  risk_threshold: float = 0.5, uplift_threshold: float = 0.1,
-                 solver: str = "newton"):
+                 solver: str = "newton", allow_level_mismatches: bool = False):
         if handle_invalid not in ("skip", "error"):
             raise ValueError("handle_invalid must be 'skip' or 'error'")
         self.numeric, self.categorical = list(numeric), list(categorical)
@@ -173,10 +175,11 @@ class UpliftLearner:
         self.calibrate, self.handle_invalid = calibrate, handle_invalid
         self.max_iter, self.tol, self.solver = max_iter, tol, solver
         self.risk_threshold, self.uplift_threshold = risk_threshold, uplift_threshold
+        self.allow_level_mismatches = allow_level_mismatches
 
     def _validate(self, mart: DataFrame, frame: DataFrame) -> None:
         if self.handle_invalid == "error":
-            bad = mart.where(~usable_row()).limit(1).collect()
+            bad = mart.where(~usable_row([*self.numeric, *self.categorical])).limit(1).collect()
             if bad:
                 raise ValueError(f"a row cannot enter fitting (missing feature or invalid flag): "
                                  f"account {bad[0]['account_id']}")
@@ -185,6 +188,10 @@ class UpliftLearner:
             assert_trainable(validation)
         else:
             assert_trainable(validation.where(F.col("cohort") == "bulk"))
+        if self.shared_preprocessor and not self.allow_level_mismatches and self.categorical:
+            odd = arm_level_mismatches(frame.where("is_pilot = 0"), self.categorical).first()
+            if odd:
+                raise ValueError(f"models can't share statistics: only the {odd.arm} arm has {odd.feature} = {odd.level!r}")
 
     def fit(self, mart: DataFrame) -> UpliftModel:
         """Fit on the usable rows of ``mart`` (bulk to train, pilot to calibrate).
@@ -192,6 +199,9 @@ class UpliftLearner:
         The usable rows are projected to the model columns and persisted once;
         validation, the three fits and calibration all read that copy.
         """
+        missing = [c for c in [*self.numeric, *self.categorical] if c not in mart.columns]
+        if missing:
+            raise ValueError(f"the table lacks these features: {', '.join(missing)}")
         frame = (model_frame(mart, None, self.numeric, self.categorical)
                  .withColumn("is_pilot", F.col("_pilot")).drop("_pilot")
                  .withColumn("is_treated", F.col("w")).withColumn("is_churned", F.col("y"))
@@ -243,7 +253,8 @@ class UpliftLearner:
                                      weight_sum=sums.get(arm))
         model = UpliftModel(stats, prop, fits[0], fits[1], {}, self.clip_bounds,
                             self.shared_preprocessor, self.risk_threshold, self.uplift_threshold,
-                            info={"n_bulk": n, "n_control": n_arm[0], "n_treated": n_arm[1]})
+                            info={"n_bulk": n, "n_control": n_arm[0], "n_treated": n_arm[1]},
+                            features=[*self.numeric, *self.categorical])
 
         # 4. Platt calibration of each arm model on that arm's pilot rows.
         if self.calibrate:
@@ -316,3 +327,37 @@ def model_from_coefficients(stats: FeatureStats, control: dict[str, float], trea
     all_stats = {"bulk": stats, "bulk_control": stats, "bulk_treated": stats}
     prop = fit(propensity or {"(intercept)": 0.0})
     return UpliftModel(all_stats, prop, fit(control), fit(treated), calibrators, **kwargs)
+
+
+# A published treatment model whose coefficients stay fixed, to compare fits with.
+REFERENCE_PROPENSITY = {
+    "(intercept)": -0.10, "arr": 0.02, "seats": 0.01, "login_frequency": 0.25, "feature_adoption": 0.20,
+    "session_depth": 0.15, "ticket_volume": -0.12, "severe_tickets": -0.08,
+    "plan_tier=Professional": 0.05, "plan_tier=Starter": 0.03, "billing_interval=monthly": -0.04,
+}
+
+
+def propensity_against_reference(bulk: DataFrame, model: UpliftModel) -> DataFrame:
+    """Each bulk row's propensity under the published model and under ``model``."""
+    published = model_from_coefficients(model.stats["bulk"], {}, {}, {}, REFERENCE_PROPENSITY)
+    return bulk.select("account_id", "is_treated", sigmoid(published.propensity_margin()).alias("reference"),
+                       sigmoid(model.propensity_margin()).alias("fitted")).withColumn(
+        "difference", F.col("fitted") - F.col("reference"))
+
+
+def holdout_validation(mart: DataFrame, **params) -> DataFrame:
+    """Errors of the calibrated churn models on pilot rows that calibrated nothing.
+
+    Accounts whose id ends in an even digit calibrate; all other pilot rows are
+    predicted by their own arm's model.  ``base_brier`` is the error of
+    predicting the churn rate for everyone.
+    """
+    calibrates = F.coalesce(F.col("account_id").rlike("[02468]\\z"), F.lit(False))
+    model = UpliftLearner(**params).fit(mart.where((F.col("is_pilot") == 0) | calibrates))
+    held_out = model.transform(mart.where((F.col("is_pilot") == 1) & ~calibrates)).where("cate is not null")
+    predicted = F.when(F.col("is_treated") == 1, F.col("p1")).otherwise(F.col("p0"))
+    rate = F.avg("is_churned")
+    return held_out.withColumn("predicted", predicted).groupBy("is_treated").agg(
+        F.count("*").alias("n_rows"), rate.alias("churn_rate"), F.avg("predicted").alias("mean_predicted"),
+        F.avg(F.pow(F.col("predicted") - F.col("is_churned"), 2)).alias("brier"),
+        (rate * (1 - rate)).alias("base_brier"))

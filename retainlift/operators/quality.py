@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..columns import ACCEPTED_VALUES, KEY, STAGED_COLUMNS
+from ..columns import ACCEPTED_VALUES, FEATURES, KEY, STAGED_COLUMNS
 from .mart import MART_CTE, STAGED_CTE
 
 MODELS = ["subscriptions", "usage", "touches", "tickets"]
@@ -182,10 +182,9 @@ def row_check_names(model: str) -> list[tuple[str, F.Column]]:
     return out
 
 
-def usable_row() -> F.Column:
-    """Rows that can enter model fitting: nine features present, flags 0 or 1."""
-    from ..columns import FEATURES
-    cond = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in FEATURES])
+def usable_row(features=FEATURES) -> F.Column:
+    """Rows that can enter model fitting: all ``features`` present, flags 0 or 1."""
+    cond = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in features])
     for flag in ["is_treated", "is_pilot", "is_churned"]:
         cond = cond & F.coalesce(F.col(flag).isin(0, 1), F.lit(False))
     return cond
