@@ -5,26 +5,29 @@ label's own rows have seen too rarely is filled in from lower orders, whose
 counts both labels share; so rare expressions say nothing for either side,
 while new forms of known insults still count.  A text's score compares its two
 log-likelihoods, divided by its number of words.
+
+The models are a table with a ratio for each character sequence.  Workers get it
+whole if it is small, and else its most frequent part; the rest is joined.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from .shared import small_side, stored
 from .token_counts import WordTable
 
 ORDER = 4
 DISCOUNT = 0.75
-# Character sequences in the models; the rarest beyond that are left to the
-# shared lower orders.  The table is sent to every worker.
+# Character sequences whose ratios are sent to every worker, at most.  Texts get
+# the ratios of all others by a join, so this changes the speed, never a score.
 MOST_GRAMS = 400_000
 START, END = "\x02", "\x03"
 
@@ -39,67 +42,45 @@ def words_of(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
-class LabelModels:
-    """Log-likelihood ratios of words, from counts of character sequences by label."""
+class SentRatios:
+    """Log-likelihood ratios of words, from those of the character sequences that workers get.
 
-    def __init__(self, counts: dict[str, tuple[int, int]]):
-        self.own = ({}, {})
-        for label in (0, 1):
-            for gram, n in counts.items():
-                if n[label]:
-                    self.own[label][gram] = n[label]
-        self.totals = [self._contexts(own) for own in self.own]
-        # lower orders count in how many ways a sequence goes on to the left, whatever the label
-        self.shared, level = [], counts.keys()
-        for _ in range(ORDER - 1):
-            ways = Counter(gram[1:] for gram in level)
-            self.shared.append((ways, self._contexts(ways)))
-            level = ways.keys()
-        self.letters = len(level) + 1
-        self.of_grams = WordTable({}, self._gram_ratio)
-        self.of_words = WordTable({}, self._word_ratio)
+    If these are ``whole``, a sequence without a ratio has the one of its
+    context, and 0 if no label has seen that.
+    """
 
-    @staticmethod
-    def _contexts(counts: dict[str, int]) -> dict[str, tuple[int, int]]:
-        """For each context its count, and how many letters follow it."""
-        total, kinds = Counter(), Counter()
-        for gram, n in counts.items():
-            total[gram[:-1]] += n
-            kinds[gram[:-1]] += 1
-        return {c: (n, kinds[c]) for c, n in total.items()}
-
-    @staticmethod
-    def _smoothed(counts: dict, contexts: dict, gram: str, rest: float) -> float:
-        total, kinds = contexts.get(gram[:-1], (0, 0))
-        if not total:
-            return rest
-        return (max(counts.get(gram, 0) - DISCOUNT, 0) + DISCOUNT * kinds * rest) / total
-
-    def _gram_ratio(self, gram: str) -> float:
-        if gram[:-1] not in self.totals[0] and gram[:-1] not in self.totals[1]:
-            return 0.0
-        rest = 1 / self.letters
-        for depth in range(ORDER - 2, -1, -1):
-            rest = self._smoothed(*self.shared[depth], gram[depth + 1:], rest)
-        ordinary, toxic = (self._smoothed(self.own[i], self.totals[i], gram, rest) for i in (0, 1))
-        return math.log(toxic / ordinary)
+    def __init__(self, ratios: dict[str, float], whole: bool):
+        self.ratios, self.whole = ratios, whole
+        self.of_words = WordTable({}, self._word_ratio)
+        self.unsent = WordTable({}, self._unsent_grams)
 
     def _word_ratio(self, word: str) -> float:
-        return sum(map(self.of_grams.__getitem__, grams(word)))
+        if self.whole:
+            return sum(self.ratios.get(g, self.ratios.get(g[:-1], 0.0)) for g in grams(word))
+        return sum(self.ratios.get(g, 0.0) for g in grams(word))
+
+    def _unsent_grams(self, word: str) -> list[str]:
+        return [g for g in grams(word) if g not in self.ratios]
 
     def ratio(self, text: str | None) -> float:
         """How much likelier a text is as a toxic one, as a logarithm per word; 0 for an empty one."""
         words = words_of(text)
         return sum(map(self.of_words.__getitem__, words)) / max(1, len(words))
 
+    def rest(self, text: str) -> dict[str, float]:
+        """The character sequences that ``ratio`` leaves out, with their number per word."""
+        words = words_of(text)
+        found = Counter(g for w in words for g in self.unsent[w])
+        return {g: n / len(words) for g, n in found.items()}
+
 
 def fold_of(doc_id: Column | str) -> Column:
     """One of five folds, by the id alone."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5
 
 
-def label_counts(labelled: DataFrame) -> dict[str, tuple[int, int]]:
-    """Counts of character sequences in ``labelled(text, toxic)``: ordinary, toxic."""
+def label_counts(labelled: DataFrame) -> DataFrame:
+    """``(gram, ordinary, toxic)``: counts of all character sequences in ``labelled(text, toxic)``."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = Counter(), Counter()
@@ -122,10 +103,99 @@ def label_counts(labelled: DataFrame) -> dict[str, tuple[int, int]]:
         return pd.DataFrame({"gram": every, "ordinary": [found[0][g] for g in every],
                              "toxic": [found[1][g] for g in every]})
 
-    total = labelled.select("text", "toxic").mapInPandas(rows, "gram string, ordinary long, toxic long") \
+    return labelled.select("text", "toxic").mapInPandas(rows, "gram string, ordinary long, toxic long") \
         .groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-    frequent = total.orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "gram").limit(MOST_GRAMS)
-    return {r.gram: (r.ordinary, r.toxic) for r in frequent.toLocalIterator()}
+
+
+def _smoothed(n: Column, total: Column, kinds: Column, rest: Column) -> Column:
+    return (F.greatest(n - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * rest) / total
+
+
+def gram_ratios(counts: DataFrame) -> DataFrame:
+    """``(gram, ratio, n)``: log-likelihood ratios, toxic to ordinary, from all of ``label_counts``.
+
+    Besides the sequences seen, ``n`` times, there is a row for each of their
+    contexts, with ``n`` null: the ratio of any other letter after it.  For such
+    a letter the lower orders are the same factor on both sides.
+
+    A window or join key is a sequence without its first or last letter, so it
+    has as many rows as there are letters at most.
+    """
+    def without_first(gram: str) -> Column:
+        return F.expr(f"substring({gram}, 2)")
+
+    def context(length: int) -> Column:
+        return F.substring("gram", 1, length - 1)
+
+    # lower orders count in how many ways a sequence goes on to the left, whatever the label
+    levels = [counts.select("gram")]
+    for _ in range(ORDER - 1):
+        levels.append(stored(levels[-1].groupBy(without_first("gram").alias("gram")).agg(F.count("*").alias("n")),
+                             "lower-order"))
+    total, letters = levels[-1].agg(F.sum("n"), F.count("*")).first()
+    rest = levels[-1].select("gram", _smoothed(F.col("n"), F.lit(total), F.lit(letters), F.lit(1 / (letters + 1)))
+                             .alias("rest"))
+    for length in range(2, ORDER):
+        same = Window.partitionBy(context(length))
+        level = levels[ORDER - length].select(
+            "gram", "n", F.sum("n").over(same).alias("total"), F.count("*").over(same).alias("kinds"))
+        rest = level.join(rest.withColumnRenamed("gram", "end"), without_first("gram") == F.col("end")).select(
+            "gram", _smoothed(F.col("n"), F.col("total"), F.col("kinds"), F.col("rest")).alias("rest"))
+
+    contexts = counts.groupBy(context(ORDER).alias("context")).agg(*[c for label in ("ordinary", "toxic") for c in (
+        F.sum(label).alias(f"{label}_total"), F.count_if(F.col(label) > 0).alias(f"{label}_kinds"))])
+
+    def likelihood(label: str, n: Column, rest: Column) -> Column:
+        total = F.col(f"{label}_total")
+        return F.when(total > 0, _smoothed(n, total, F.col(f"{label}_kinds"), rest)).otherwise(rest)
+
+    seen = (counts.withColumn("context", context(ORDER)).join(contexts, "context")
+            .join(rest.withColumnRenamed("gram", "end"), without_first("gram") == F.col("end"))
+            .select("gram", F.log(likelihood("toxic", F.col("toxic"), F.col("rest"))
+                                  / likelihood("ordinary", F.col("ordinary"), F.col("rest"))).alias("ratio"),
+                    (F.col("ordinary") + F.col("toxic")).alias("n")))
+    unseen = contexts.select(F.col("context").alias("gram"), F.log(
+        likelihood("toxic", F.lit(0), F.lit(1.0)) / likelihood("ordinary", F.lit(0), F.lit(1.0))).alias("ratio"),
+        F.lit(None).cast("long").alias("n"))
+    return seen.union(unseen)
+
+
+def with_ratio(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """``docs`` with ``_ratio``: how much likelier its text is as a toxic one, as a logarithm per word.
+
+    ``ratios`` is the stored table of ``gram_ratios``.
+    """
+    whole = ratios.count() <= MOST_GRAMS
+    sent = ratios if whole else ratios.where("n is not null").orderBy(F.desc("n"), "gram").limit(MOST_GRAMS)
+    models = docs.sparkSession.sparkContext.broadcast(
+        SentRatios({r.gram: r.ratio for r in sent.select("gram", "ratio").toLocalIterator()}, whole))
+    if whole:
+        @F.pandas_udf("double")
+        def ratio(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for texts in batches:
+                yield texts.map(models.value.ratio).astype(float)
+
+        return docs.withColumn("_ratio", ratio("text"))
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, text in zip(batch["_text_key"], batch["text"]):
+                rest = models.value.rest(text)
+                # the first row has the part known here; its key meets no sequence, and no other text's row
+                yield pd.DataFrame({"_text_key": key, "gram": [key, *rest], "times": [0.0, *rest.values()],
+                                    "known": [models.value.ratio(text)] + [0.0] * len(rest)})
+
+    keyed = docs.withColumn("_text_key", F.sha2(F.col("text").cast("binary"), 256))
+    parts = keyed.where("text is not null").select("_text_key", "text").dropDuplicates(["_text_key"]).mapInPandas(
+        rows, "_text_key string, gram string, times double, known double")
+    seen = ratios.where("n is not null").select("gram", F.col("ratio").alias("of_gram"))
+    unseen = ratios.where("n is null").select(F.col("gram").alias("context"), F.col("ratio").alias("of_context"))
+    found = (parts.join(seen, "gram", "left")
+             .join(unseen, F.substring("gram", 1, ORDER - 1) == F.col("context"), "left")
+             .groupBy("_text_key").agg(F.sum(F.col("known") + F.col("times") * F.coalesce(
+                 "of_gram", "of_context", F.lit(0.0))).alias("_ratio")))
+    return (keyed.join(found, "_text_key", "left").drop("_text_key")
+            .withColumn("_ratio", F.coalesce("_ratio", F.lit(0.0))))
 
 
 def dividing_line(ratios: DataFrame) -> tuple[float, float]:
@@ -146,8 +216,8 @@ def dividing_line(ratios: DataFrame) -> tuple[float, float]:
     return float(line), float(max(apart, 0.01) / 6)
 
 
-def toxicity_score(docs: DataFrame, labels: DataFrame) -> Callable[[str], Column]:
-    """Learn from ``labels(doc_id, toxic)`` and return the score of a text column.
+def with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with ``_score``, the toxicity of its text as learned from ``labels(doc_id, toxic)``.
 
     One fold of five, by ``crc32`` of the id, is held out: its labels are never
     read.  One draws the line between the models' ratios; the other three, with
@@ -158,33 +228,29 @@ def toxicity_score(docs: DataFrame, labels: DataFrame) -> Callable[[str], Column
     known = stored(labels.where("toxic in (0, 1) and doc_id is not null").where(fold_of("doc_id") != 0)
                    .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")), "labels")
     labelled = docs.select("doc_id", "text").join(small_side(known), "doc_id").withColumn("fold", fold_of("doc_id"))
-    counts = label_counts(labelled.where("fold > 1"))
-    if not all(any(n[label] for n in counts.values()) for label in (0, 1)):
-        return lambda text: F.lit(0.0)
-    models = docs.sparkSession.sparkContext.broadcast(LabelModels(counts))
-
-    @F.pandas_udf("double")
-    def ratio(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield texts.map(models.value.ratio).astype(float)
-
-    line, scale = dividing_line(labelled.where("fold = 1").select(ratio("text").alias("ratio"), "toxic"))
-    return lambda text: 1 / (1 + F.exp((F.lit(line) - ratio(text)) / scale))
+    counts = stored(label_counts(labelled.where("fold > 1")), "gram-counts")
+    if not all(counts.agg(F.sum("ordinary"), F.sum("toxic")).first()):
+        return docs.withColumn("_score", F.lit(0.0))
+    ratios = stored(gram_ratios(counts), "gram-ratios")
+    line, scale = dividing_line(with_ratio(labelled.where("fold = 1"), ratios).select(
+        F.col("_ratio").alias("ratio"), "toxic"))
+    return with_ratio(docs, ratios).withColumn(
+        "_score", 1 / (1 + F.exp((F.lit(line) - F.col("_ratio")) / scale))).drop("_ratio")
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every whole text of ``docs`` for toxicity, as ``labels(doc_id, toxic)`` marks it.
 
-    Only the text enters a score; see ``toxicity_score`` for what is learned.
+    Only the text enters a score; see ``with_toxicity`` for what is learned.
     Returns one row per input row: ``doc_id``, ``held_out`` (its label was not
     read), ``score`` (0 to 1, higher for toxic; a null text scores like an
     empty one) and ``predicted`` (1 from a score of 0.5).
     """
-    score = toxicity_score(docs, labels)
-    return docs.select("doc_id", F.coalesce(fold_of("doc_id") == 0, F.lit(False)).alias("held_out"),
-                       score("text").alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return with_toxicity(docs.select("doc_id", "text"), labels).select(
+        "doc_id", F.coalesce(fold_of("doc_id") == 0, F.lit(False)).alias("held_out"),
+        F.col("_score").alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns, whose text does not count as toxic."""
-    return docs.where(toxicity_score(docs, labels)("text") < 0.5)
+    return with_toxicity(docs, labels).where("_score < 0.5").select(docs.columns)

@@ -168,3 +168,19 @@ def test_toxicity_is_learned_and_held_out(spark):
     right = [r.predicted == (r.doc_id % 4 == 0) for r in held if r.doc_id < 600]
     assert sum(right) / len(right) > 0.95
     assert toxicity.score_toxicity(docs, labelled.limit(0)).agg(F.max("predicted")).first()[0] == 0
+
+
+def test_toxicity_uses_all_sequences_when_workers_get_a_part(spark, monkeypatch):
+    # made-up texts: toxic ones hold invented insults, each of them rare
+    rng = random.Random(3)
+    word = lambda letters: "".join(rng.choice(letters) for _ in range(rng.randint(2, 6)))
+    rows = [(i, " ".join([word("aeinrst") for _ in range(20)] + [word("äßkzö") for _ in range(i % 3 == 0)]), int(i % 3 == 0))
+            for i in range(300)]
+    labelled = spark.createDataFrame(rows + [(300, None, 0), (301, " ", 0), (0, rows[0][1], 1)],
+                                     "doc_id long, text string, toxic int")
+    scores = lambda: sorted((r.doc_id, r.score) for r in toxicity.score_toxicity(labelled, labelled).collect())
+    whole = scores()
+    monkeypatch.setattr(toxicity, "MOST_GRAMS", 100)
+    part = scores()
+    assert [i for i, _ in part] == [i for i, _ in whole]
+    assert [s for _, s in part] == pytest.approx([s for _, s in whole], abs=1e-6)
