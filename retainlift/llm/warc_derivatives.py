@@ -22,7 +22,12 @@ RECORDS = ("record_id string, warc_type string, refers_to string, target_uri str
            "content_type string, content_length long, block_digest string, source_digest string, "
            "source_headers map<string,string>, block string")
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
+# What a reader doesn't see, by what ends it.  A head isn't listed: its end tag may
+# be missing, and of what can stand in one only these hold text.
+_HIDDEN = re.compile(r"<(?:(!--)|(script|style|noscript|template|title)\b)", re.I)
+_HIDDEN_ENDS = {"!--": re.compile("-->")} | {
+    name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "title")}
+_TO_PAGE_END = ("!--", "script", "style")
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|nav|article|section|header|footer|blockquote|pre|hr)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[!/?a-z][^>]*>", re.I)
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
@@ -47,9 +52,28 @@ def http_parts(response: bytes) -> tuple[str, dict[str, str], bytes]:
     return status, headers, body
 
 
+def without_hidden(page: str) -> str:
+    """A page without comments and the elements that a reader doesn't see.
+
+    Comments, scripts and styles without an end go on to the end of the page.
+    Of other elements without one only the tag counts, so no text after it is lost.
+    """
+    shown, start, at, endless = [], 0, 0, set()
+    while found := _HIDDEN.search(page, at):
+        name = (found[1] or found[2]).lower()
+        end = None if name in endless else _HIDDEN_ENDS[name].search(page, found.end())
+        at = end.end() if end else len(page) if name in _TO_PAGE_END else found.end()
+        if end or name in _TO_PAGE_END:
+            shown.append(page[start:found.start()])
+            start = at
+        else:
+            endless.add(name)
+    return " ".join([*shown, page[start:]])
+
+
 def plain_text(page: str) -> str:
     """What a reader sees of an HTML page: a line for each block, without empty ones."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
+    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", without_hidden(page))))
     lines = (" ".join(line.split()) for line in text.split("\n"))
     return "\n".join(line for line in lines if line)
 

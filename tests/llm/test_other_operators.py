@@ -10,7 +10,7 @@ from retainlift.llm.components import connected_components
 from retainlift.llm.embedding_dedup import near_duplicate_vectors
 from retainlift.llm.hash_forest import nearest_neighbours
 from retainlift.llm.url_filters import filter_captures
-from retainlift.llm.warc_derivatives import build_derivatives, digest
+from retainlift.llm.warc_derivatives import build_derivatives, digest, plain_text
 
 
 @pytest.fixture(scope="module")
@@ -98,3 +98,12 @@ def test_derived_records_name_their_source(spark):
     assert text.source_digest == digest(body) and text.block_digest == digest(text.block.encode())
     assert (metadata["title"], metadata["links"], metadata["headers"]["x"]) == ("A & B", ["/c?d&e"], "1, 2")
     assert found["<urn:uuid:3>", "conversion"].block == "" and found["<urn:uuid:2>", "conversion"].content_length == 0
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<html><head><title>T</title><meta charset=utf-8><body><p>one</p>two", "one\ntwo"),
+    ("<head><title>T</title><style>p {}</style><p>one</p>two", "one\ntwo"),
+    ("<head><title>T</title></head><noscript>no</noscript>one<noscript>two<template>three", "onetwothree"),
+    ("<p>one<script>var x = '<p>two'", "one"), ("one<!-- <p>two", "one")])
+def test_text_after_elements_left_open_is_kept(page, text):
+    assert plain_text(page).replace(" ", "") == text
