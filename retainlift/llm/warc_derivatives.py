@@ -13,6 +13,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -52,6 +53,64 @@ def http_parts(response: bytes) -> tuple[str, dict[str, str], bytes]:
     return status, headers, body
 
 
+def _unchunked(body: bytes) -> bytes:
+    """The data of a chunked body; a body that isn't in chunks is returned as it is."""
+    parts, at = [], 0
+    while at < len(body):
+        line_end = body.find(b"\r\n", at)
+        size = re.fullmatch(rb"\s*([0-9a-fA-F]+)\s*(?:;.*)?", body[at:line_end] if line_end >= 0 else b"", re.S)
+        if not size:
+            # a cut in the line of a later chunk's size ends the data
+            return b"".join(parts) if parts else body
+        length, at = int(size[1], 16), line_end + 2
+        if not length:
+            break
+        parts.append(body[at:at + length])
+        at += length + 2
+    return b"".join(parts)
+
+
+def _inflated(body: bytes, kinds: tuple[int, ...]) -> bytes:
+    """Decompressed data, all members of it, up to where it is cut off or damaged.
+
+    ``kinds`` are the window sizes of zlib to try; a body that none fits is
+    returned as it is.
+    """
+    for kind in kinds:
+        parts, rest = [], body
+        while rest:
+            stream = zlib.decompressobj(kind)
+            try:
+                parts.append(stream.decompress(rest))
+            except zlib.error:
+                break
+            rest = stream.unused_data
+        if any(parts):
+            return b"".join(parts)
+    return body
+
+
+def content(headers: dict[str, str], body: bytes) -> bytes | None:
+    """The body without chunks and compression, as the headers name them; None for an unknown coding.
+
+    Archives often store a body decoded but keep its headers, so a body that is
+    not in the named form counts as decoded.
+    """
+    codings = [c.strip().lower() for name in ("content-encoding", "transfer-encoding")
+               for c in headers.get(name, "").split(",")]
+    for coding in reversed(codings):
+        if coding == "chunked":
+            body = _unchunked(body)
+        elif coding in ("gzip", "x-gzip"):
+            body = _inflated(body, (31,))
+        elif coding == "deflate":
+            # meant to be in zlib's format, but some servers send the bare data
+            body = _inflated(body, (15, -15))
+        elif coding not in ("", "identity"):
+            return None
+    return body
+
+
 def without_hidden(page: str) -> str:
     """A page without comments and the elements that a reader doesn't see.
 
@@ -89,8 +148,9 @@ def decoded_body(headers: dict[str, str], body: bytes) -> str:
 def derived_records(record_id: str, target_uri: str, warc_date: str, response: bytes) -> Iterator[dict]:
     """The metadata and the conversion record of one response."""
     status, headers, body = http_parts(response)
-    page = decoded_body(headers, body)
-    is_text = headers.get("content-type", "text/html").split(";")[0].strip().lower() in (
+    plain = content(headers, body)
+    page = decoded_body(headers, plain or b"")
+    is_text = plain is not None and headers.get("content-type", "text/html").split(";")[0].strip().lower() in (
         "text/html", "application/xhtml+xml", "text/plain", "")
     title = _TITLE.search(page) if is_text else None
     metadata = {"status": status, "headers": headers, "payload_length": len(body),
@@ -111,8 +171,10 @@ def build_derivatives(responses: DataFrame) -> DataFrame:
 
     ``responses`` needs ``record_id``, ``target_uri``, ``warc_date`` (strings)
     and ``block`` (binary: the HTTP response as it was received, status line
-    first).  Other columns are ignored.  A null block counts as an empty one;
-    responses that are no text get an empty conversion record.  Record ids
+    first).  Other columns are ignored.  Text, title and links come from the body
+    without chunks, gzip and deflate; ``source_digest`` and ``payload_length``
+    are those of the body as it was received.  A null block counts as an empty one;
+    responses that are no text, or in another coding, get an empty conversion record.  Record ids
     follow from the source's id, so a repeated run makes the same ones, and a
     repeated response repeats its records.
     """

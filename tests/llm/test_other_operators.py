@@ -1,6 +1,8 @@
 """Embedding, URL list and web archive operators, on small made-up rows."""
 
+import gzip
 import json
+import zlib
 from datetime import datetime
 
 import numpy as np
@@ -10,7 +12,7 @@ from retainlift.llm.components import connected_components
 from retainlift.llm.embedding_dedup import near_duplicate_vectors
 from retainlift.llm.hash_forest import nearest_neighbours
 from retainlift.llm.url_filters import filter_captures
-from retainlift.llm.warc_derivatives import build_derivatives, digest, plain_text
+from retainlift.llm.warc_derivatives import build_derivatives, derived_records, digest, plain_text
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +109,20 @@ def test_derived_records_name_their_source(spark):
     ("<p>one<script>var x = '<p>two'", "one"), ("one<!-- <p>two", "one")])
 def test_text_after_elements_left_open_is_kept(page, text):
     assert plain_text(page).replace(" ", "") == text
+
+
+def test_chunks_and_compression_are_undone():
+    page = b"<title>T</title><a href=/x>go</a> " + b"on " * 50
+    raw = zlib.compressobj(wbits=-15)
+    packed = gzip.compress(page)
+    chunked = b"".join(b"%x;a=b\r\n%s\r\n" % (len(c), c) for c in (packed[:20], packed[20:])) + b"0\r\n\r\n"
+    for codings, body in [("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunked),
+                          ("Content-Encoding: deflate", zlib.compress(page)),
+                          ("Content-Encoding: deflate", raw.compress(page) + raw.flush()),
+                          ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", page)]:
+        response = f"HTTP/1.1 200 OK\r\n{codings}\r\n\r\n".encode() + body
+        metadata, text = derived_records("<urn:uuid:1>", "http://a/", "2025-01-01T00:00:00Z", response)
+        assert text["block"] == "go " + " ".join(["on"] * 50) and text["source_digest"] == digest(body)
+        assert (json.loads(metadata["block"])["title"], json.loads(metadata["block"])["links"]) == ("T", ["/x"])
+    unknown = b"HTTP/1.1 200 OK\r\nContent-Encoding: br\r\n\r\n\x0b\x02\x80"
+    assert list(derived_records("<urn:uuid:1>", "http://a/", None, unknown))[1]["block"] == ""
