@@ -79,7 +79,7 @@ def _permuted(i: Column, blocks: Column, epoch: Column, seed: int) -> Column:
 
 
 def drawn_blocks(targets: DataFrame, shards: int, seed: int) -> DataFrame:
-    """``(source_key, block, shard)``: a row for each slot of the mix.
+    """``(source_key, slot, block, shard)``: a row for each slot of the mix.
 
     A source fills as many slots as its target needs, each in a shard drawn at
     random: so the sources' counts in the shards are multinomial, given that
@@ -98,11 +98,53 @@ def drawn_blocks(targets: DataFrame, shards: int, seed: int) -> DataFrame:
         "source_key", "blocks", F.explode(F.sequence(
             first, F.least(first + slice_slots, F.col("slots")) - 1)).alias("slot"))
     epoch = F.floor(F.col("slot") / F.col("blocks"))
-    return slot.select("source_key", _permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), epoch, seed)
+    return slot.select("source_key", "slot", _permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), epoch, seed)
                        .alias("block"),
                        F.pmod(F.xxhash64("source_key", "slot", F.lit(seed)), F.lit(shards)).alias("shard"))
 
 
+def _sizes_and_targets(docs: DataFrame, weights: tuple[float, ...],
+                       most_repeats: int) -> tuple[DataFrame, DataFrame]:
+    """The size of each row of ``docs``, and the target of each source."""
+    # ``row_id`` tells rows apart that share a doc_id; exact repeats are one row here
+    rows = stored(docs.select(
+        "doc_id", "source", document_row_id().alias("row_id"),
+        F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
+        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key")), "sizes")
+    sizes = rows.groupBy("source", "source_key").agg(F.sum("size").alias("source_size"))
+    return rows, stored(source_targets(sizes, weights, most_repeats).withColumn(
+        "source_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))), "targets")
+
+
+def _dealt_parts(rows: DataFrame, targets: DataFrame, shards: int | None, seed: int) -> DataFrame:
+    """The parts of documents in each slot's block, as ``sharded_mix`` returns them, with ``copies`` of the row."""
+    drawn = stored(drawn_blocks(targets, shards or max(1, rows.count() // RUN_ROWS), seed), "mix-slots")
+    # exact repeats stand next to each other in the stream as one long document
+    distinct = rows.groupBy("source_key", "row_id").agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
+    placed = _placed(stored(distinct, "distinct-rows")).where("size > 0")
+    end = F.col("start") + F.col("size")
+    parts = placed.select("source_key", "row_id", "copies", "start", end.alias("end"), F.explode(F.sequence(
+        F.floor(F.col("start") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))).alias("block"))
+    first = F.greatest("start", F.col("block") * BLOCK_WORDS)
+    return parts.join(drawn, ["source_key", "block"]).select(
+        "shard", "source_key", "slot", "row_id", "copies", (first - F.col("start")).alias("first_word"),
+        (F.least("end", (F.col("block") + 1) * BLOCK_WORDS) - first).alias("words"))
+
+
+def sharded_mix(docs: DataFrame, shards: int | None = None, weights: tuple[float, ...] = (5, 2, 1),
+                most_repeats: int = 3, seed: int = 17) -> DataFrame:
+    """The mix of ``mix_sources`` by output shard: which words of which document each slot holds.
+
+    Returns ``shard``, ``source``, ``slot`` (its number within the source),
+    ``row_id``, ``first_word`` (from 0) and ``words``, one row for each slot
+    and document in its block.  Exact repeats of a row count as one document,
+    their words end to end.  Without ``shards``, their number follows the rows.
+    """
+    rows, targets = _sizes_and_targets(docs, weights, most_repeats)
+    return (_dealt_parts(rows, targets, shards, seed).join(small_side(targets.select("source_key", "source")), "source_key")
+            .select("shard", "source", "slot", "row_id", "first_word", "words"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_repeats: int = 3,
                 seed: int = 17) -> DataFrame:
     """How many words of each document a mix with the given source weights takes.
@@ -118,26 +160,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_re
     No document is taken more than ``most_repeats`` times.  The result depends
     on the rows and the seed only; exact repeats of a row share what they get.
     """
-    # ``row_id`` tells rows apart that share a doc_id; exact repeats are one row here
-    rows = stored(docs.select(
-        "doc_id", "source", document_row_id().alias("row_id"),
-        F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
-        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key")), "sizes")
-    sizes = rows.groupBy("source", "source_key").agg(F.sum("size").alias("source_size"))
-    targets = stored(source_targets(sizes, weights, most_repeats).withColumn(
-        "source_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))), "targets")
-    shards = max(1, rows.count() // RUN_ROWS)
-    drawn = stored(drawn_blocks(targets, shards, seed), "mix-slots")
-    times = drawn.groupBy("source_key", "block").agg(F.count("*").alias("times"))
-    # exact repeats stand next to each other in the stream as one long document
-    distinct = rows.groupBy("source_key", "row_id").agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
-    placed = _placed(stored(distinct, "distinct-rows")).where("size > 0")
-    end = F.col("start") + F.col("size")
-    parts = placed.select("source_key", "row_id", "copies", "start", end.alias("end"), F.explode(F.sequence(
-        F.floor(F.col("start") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))).alias("block"))
-    words = (F.least("end", (F.col("block") + 1) * BLOCK_WORDS) - F.greatest("start", F.col("block") * BLOCK_WORDS))
-    taken = (parts.join(times, ["source_key", "block"])
-             .groupBy("row_id").agg(F.sum(words * F.col("times")).alias("words"), F.first("copies").alias("copies"))
+    rows, targets = _sizes_and_targets(docs, weights, most_repeats)
+    taken = (_dealt_parts(rows, targets, None, seed)
+             .groupBy("row_id").agg(F.sum("words").alias("words"), F.first("copies").alias("copies"))
              .select("row_id", F.floor(F.col("words") / F.col("copies")).alias("taken")))
     return (rows.join(taken, "row_id", "left")
             .join(small_side(targets.select("source_key", "source_size", "target")), "source_key")

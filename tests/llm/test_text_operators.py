@@ -3,7 +3,7 @@
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -110,6 +110,20 @@ def test_mix_meets_targets_and_repeats(docs):
     assert source_mix.mixed_documents(docs).columns == docs.columns
 
 
+def test_shards_hold_the_words_taken(docs):
+    parts = source_mix.sharded_mix(docs, shards=3).collect()
+    assert {r.shard for r in parts} == {0, 1, 2}
+    taken, shards_of, filled = defaultdict(int), defaultdict(set), defaultdict(int)
+    for r in parts:
+        taken[r.row_id] += r.words
+        shards_of[r.source, r.slot].add(r.shard)
+        filled[r.source, r.slot] += r.words
+    assert all(len(s) == 1 for s in shards_of.values()) and max(filled.values()) == source_mix.BLOCK_WORDS
+    rows = source_mix.mix_sources(docs).collect()
+    copies = Counter(r.row_id for r in rows)
+    assert all(r.taken == taken[r.row_id] // copies[r.row_id] for r in rows)
+
+
 def test_token_counts_equal_the_library(docs, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
