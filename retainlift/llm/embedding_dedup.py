@@ -50,14 +50,14 @@ def _linked_rows(block: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
     return pd.concat(found)
 
 
-def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.93, tables: int = 20, bits: int = 10,
+def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.93, tables: int = 40, bits: int = 10,
                            seed: int = 11) -> DataFrame:
     """Link vectors of one label whose cosine is ``least_cosine`` or more, and group them.
 
     ``vectors`` needs ``vec_id`` (integer), ``embedding`` (array of numbers)
     and ``label``.  Two vectors are compared, exactly and in double precision,
     if they lie on the same side of all hyperplanes of some table; with the
-    defaults that misses fewer than 2 in 1,000 pairs right at a cosine of 0.93
+    defaults that misses about 2 in a million pairs right at a cosine of 0.93
     and far fewer above.  Returns one row per input row:
 
     * ``vec_id``

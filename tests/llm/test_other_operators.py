@@ -40,7 +40,7 @@ def test_near_duplicate_vectors_match_all_pairs(vectors):
     ids, cosines, labels = usable(vectors)
     links = (cosines >= 0.93) & (labels[:, None] == labels)
     np.fill_diagonal(links, False)
-    found = near_duplicate_vectors(vectors, 0.93, tables=40).collect()
+    found = near_duplicate_vectors(vectors, 0.93).collect()
     assert len(found) == vectors.count()
     n_links = {r.vec_id: r.n_links for r in found}
     assert [n_links[i] for i in ids] == links.sum(axis=1).tolist()
@@ -51,6 +51,15 @@ def test_near_duplicate_vectors_match_all_pairs(vectors):
     assert all(r.n_links == 0 and r.kept for r in found if r.vec_id is None or r.vec_id >= 900)
 
 
+def test_pairs_right_at_the_least_cosine_are_found(spark):
+    rng = np.random.default_rng(6)
+    a, b = np.linalg.qr(rng.normal(size=(8000, 16, 2)))[0].transpose(2, 0, 1)
+    pairs = np.stack([a, 0.9301 * a + np.sqrt(1 - 0.9301 ** 2) * b], axis=1).reshape(-1, 16)
+    held = spark.createDataFrame([(i, v, i // 2) for i, v in enumerate(pairs.tolist())],
+                                 "vec_id long, embedding array<double>, label long")
+    assert near_duplicate_vectors(held, 0.93).where("n_links <> 1").count() == 0
+
+
 def test_neighbours_match_brute_force(vectors):
     ids, cosines, _ = usable(vectors)
     held = vectors.where("vec_id < 900")
