@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..columns import CATEGORICAL_FEATURES, FEATURES, KEY, NUMERIC_FEATURES
+from ..session import checkpoint_root
 from .mart import MART_CTE, USABLE_SQL_CONDITION
 from .quality import usable_row
 
@@ -181,12 +182,24 @@ def standardize(frame: DataFrame, stats: FeatureStats) -> DataFrame:
 
 
 def feature_levels(frame: DataFrame, categorical=CATEGORICAL_FEATURES) -> DataFrame:
-    """Levels per categorical feature with position and baseline flag, in code-point order."""
+    """Levels per categorical feature with position and baseline flag, in code-point order.
+
+    Levels are range partitioned, so that a feature with many needs no single
+    task: each part numbers its own and starts from the counts of earlier parts.
+    """
     seen = frame.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).alias("level")) for c in categorical])).alias("s")) \
         .select("s.*").where("level is not null").distinct()
-    position = F.row_number().over(Window.partitionBy("feature").orderBy("level")) - 1
-    return seen.withColumn("position", position).withColumn("is_baseline", F.col("position") == 0)
+    checkpoint_root(frame.sparkSession)
+    # range bounds come from a sample: written once, so that every later read sees the same parts
+    parts = seen.repartitionByRange("feature", "level").withColumn("part", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy("feature").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row per part
+    starts = parts.groupBy("feature", "part").agg(F.count("*").alias("n")).select(
+        "feature", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy("feature", "part").orderBy("level")) - 1
+    return (parts.withColumn("within", within).join(starts, ["feature", "part"])
+            .select("feature", "level", (F.col("start") + F.col("within")).cast("int").alias("position"))
+            .withColumn("is_baseline", F.col("position") == 0))
 
 
 def one_hot(frame: DataFrame, stats: FeatureStats) -> DataFrame:

@@ -99,6 +99,19 @@ def test_unfinished_fit_is_an_error(spark, bulk):
         fit_logistic(frame, stats.numeric_columns(), stats.numeric, F.col("y"), None, 1.0, max_iter=1)
 
 
+def test_levels_of_one_feature_are_numbered_by_several_tasks(spark):
+    many = spark.range(5_000).select(F.format_string("tier %05d", "id").alias("plan_tier"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        rows = feature_levels(many, ["plan_tier"]).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert [r.position for r in sorted(rows, key=lambda r: r.level)] == list(range(5_000))
+    assert len({r.task for r in rows}) > 1
+
+
 def test_many_levels_and_no_rows(spark, bulk):
     frame, _ = bulk
     many = frame.limit(1).drop("plan_tier").crossJoin(
