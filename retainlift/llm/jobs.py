@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import (bpe_codec, embedding_dedup, hash_forest, minhash_dedup, source_mix, token_counts, token_records,
+from . import (bpe_codec, centroid_clusters, embedding_dedup, hash_forest, minhash_dedup, source_mix, token_counts, token_records,
                toxicity)
 from .shared import read_documents
 
@@ -39,6 +39,11 @@ def embedding_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return embedding_dedup.near_duplicate_vectors(_embeddings(spark, base_dir), least_cosine=0.93)
 
 
+def embedding_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """16 clusters of all embeddings with 64 components, after 3 rounds."""
+    return centroid_clusters.cluster_vectors(_embeddings(spark, base_dir), clusters=16, rounds=3)
+
+
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes from each document."""
     return source_mix.mix_sources(read_documents(spark, base_dir)).select(
