@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import (bpe_codec, centroid_clusters, embedding_dedup, hash_forest, minhash_dedup, source_mix, token_counts, token_records,
-               toxicity)
+from . import (bpe_codec, centroid_clusters, embedding_dedup, hash_forest, minhash_dedup, quality_votes, source_mix,
+               token_counts, token_records, toxicity)
 from .shared import read_documents
 
 # Ends each document in the token records.
@@ -79,6 +79,12 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     return toxicity.score_toxicity(read_documents(spark, base_dir), labels)
 
 
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts behind each document's quality, and whether it stays."""
+    return quality_votes.judge_quality(read_documents(spark, base_dir)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share 85 percent of their 3-word shingles."""
     return minhash_dedup.near_duplicates(read_documents(spark, base_dir), words_per_shingle=3, percent=85)
