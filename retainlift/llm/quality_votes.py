@@ -17,6 +17,8 @@ from .shared import stored
 
 BLANKS = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]"
+# Enough for the words of any text that fits in a row.
+PLACE_BITS = 30
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -26,44 +28,51 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def repeated_words(words: Column) -> Column:
     """How many of ``words`` lie in a run of three words that occurs twice or more."""
-    def starts(runs: Column) -> Column:
-        def same(a: Column, b: Column) -> Column:
-            return (a["hash"] == b["hash"]) & (a["words"] == b["words"])
-
-        twice = F.filter(runs, lambda run, i: same(run, F.get(runs, i - 1)) | same(run, F.get(runs, i + 1)))
-        return F.sort_array(F.transform(twice, lambda run: run["at"]))
-
-    # equal runs end up side by side; hashes come first as they compare faster
-    runs = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: _let(F.slice(words, i + 1, 3), lambda three: F.struct(
-        F.xxhash64(three).alias("hash"), three.alias("words"), i.alias("at"))))
-    covered = _let(_let(F.sort_array(runs), starts), lambda at: F.aggregate(
+    def run(i: Column) -> Column:
+        return F.xxhash64(words[i], words[i + 1], words[i + 2])
+
+    def alike(rows: Column, same: Callable[[Column, Column], Column]) -> Column:
+        return F.filter(rows, lambda row, i: same(row, F.get(rows, i + 1)) | same(row, F.get(rows, i - 1)))
+
+    def starts(keys: Column) -> Column:
+        maybe = alike(keys, lambda a, b: F.shiftright(a, PLACE_BITS) == F.shiftright(b, PLACE_BITS))
+        runs = F.transform(F.transform(maybe, lambda key: key.bitwiseAND(2 ** PLACE_BITS - 1).cast("int")),
+                           lambda i: F.struct(run(i).alias("hash"), F.slice(words, i + 1, 3).alias("words"), i.alias("at")))
+        same = _let(F.sort_array(runs), lambda rows: alike(
+            rows, lambda a, b: (a["hash"] == b["hash"]) & (a["words"] == b["words"])))
+        return F.sort_array(F.transform(same, lambda row: row["at"]))
+
+    # One long per run: the front of its hash, then its place.  Sorting puts equal runs side by
+    # side, with a few others whose hashes only start alike; just these are compared in full.
+    keys = F.transform(F.sequence(F.lit(0), F.size(words) - 3),
+                       lambda i: run(i).bitwiseAND(-2 ** PLACE_BITS).bitwiseOR(i.cast("long")))
+    covered = _let(_let(F.sort_array(keys), starts), lambda at: F.aggregate(
         F.transform(at, lambda x, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - x, F.lit(3)))),
         F.lit(0), lambda total, new: total + new))
-    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.xxhash64(F.slice(words, i + 1, 3)))
-    # most texts repeat nothing, which distinct hashes show at once
-    repeats = _let(hashes, lambda h: F.size(F.array_distinct(h)) < F.size(h))
-    return F.when(F.size(words) < 3, 0).when(repeats, covered).otherwise(0)
+    return F.when(F.size(words) < 3, 0).otherwise(covered)
 
 
 def text_measures(text: Column) -> Column:
-    """What the rules look at, as one struct of counts; a null text counts as empty."""
+    """What the rules look at, as one struct of structs; a null text counts as empty."""
     text = F.coalesce(text, F.lit(""))
-    words = F.filter(F.split(text, BLANKS + "+"), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
-    def left(pattern: str) -> Column:
-        return F.length(F.regexp_replace(text, pattern, ""))
+    def ended(line: Column) -> Column:
+        return F.substring(F.rtrim(line, F.lit(" \t\r\"')]»”’")), -1, 1).isin(*".!?:;…。！？")
 
-    counts = {
-        "words": _let(words, lambda w: F.struct(F.size(w).alias("all"), F.size(F.array_distinct(w)).alias("distinct"),
-                                                  F.size(F.filter(w, lambda x: x.rlike(r"\p{L}"))).alias("lettered"),
-                                                  repeated_words(w).alias("repeated"))),
-        "lines": _let(lines, lambda all_lines: F.struct(
-            F.size(all_lines).alias("all"), F.size(F.array_distinct(all_lines)).alias("distinct"),
-            F.size(F.filter(all_lines, lambda line: line.rlike(r"[.!?:;…。！？][\"'”’»)\]]*\s*$"))).alias("ended"))),
-        "word_chars": left(BLANKS + "+"), "n_symbols": left("[^#*$%&|<>]+"), "n_letters": left(r"[^\p{L}\p{M}]+"),
-    }
-    return F.struct(*[value.alias(name) for name, value in counts.items()])
+    return F.struct(
+        # one part more than there are blanks
+        _let(F.split(text, BLANKS), lambda parts: _let(F.filter(parts, lambda part: part != ""), lambda words: F.struct(
+            F.size(words).alias("n_words"), (F.length(text) - F.size(parts) + 1).alias("word_chars"),
+            F.size(F.filter(words, lambda word: F.length(word) == 1)).alias("n_single_chars"),
+            repeated_words(words).alias("n_repeat_words")))).alias("words"),
+        _let(lines, lambda held: F.struct(
+            F.size(held).alias("n_lines"), (F.size(held) - F.size(F.array_distinct(held))).alias("n_dup_lines"),
+            F.size(F.filter(held, ended)).alias("n_ended_lines"))).alias("lines"),
+        # digits and punctuation, few enough to look through again
+        _let(F.regexp_replace(text, r"[a-zA-Z\s\x80-\x{10ffff}]+", ""), lambda marks: F.struct(
+            F.length(marks).alias("n_marks"),
+            F.length(F.regexp_replace(marks, "[^#*$%&|<>]+", "")).alias("n_symbols"))).alias("marks"))
 
 
 # Each rule: its name, when it votes for good, and when for bad; otherwise it abstains.
@@ -71,12 +80,11 @@ RULES = {
     "length": ("n_words >= 100", "n_words < 50"),
     "word_length": ("word_chars between 3.5 * n_words and 7 * n_words", "word_chars < 3 * n_words or word_chars > 10 * n_words"),
     "symbols": ("100 * n_symbols <= n_words", "10 * n_symbols > n_words"),
-    "letters": ("10 * n_letters >= 9 * word_chars", "100 * n_letters < 75 * word_chars"),
-    "lettered_words": ("10 * n_lettered_words >= 9 * n_words", "10 * n_lettered_words < 8 * n_words"),
+    "marks": ("10 * n_marks <= word_chars", "4 * n_marks > word_chars"),
+    "single_chars": ("10 * n_single_chars <= n_words", "4 * n_single_chars > n_words"),
     "line_ends": ("10 * n_ended_lines >= 9 * n_lines", "10 * n_ended_lines < 7 * n_lines"),
     "repeated_lines": ("n_lines > 1 and 20 * n_dup_lines <= n_lines", "5 * n_dup_lines > n_lines"),
     "repeated_words": ("10 * n_repeat_words <= n_words", "5 * n_repeat_words > n_words"),
-    "vocabulary": ("2 * n_distinct_words >= n_words", "n_words < 5000 and 4 * n_distinct_words < n_words"),
 }
 
 # What is expected of a rule before any text is seen: good texts rarely fail
@@ -84,54 +92,42 @@ RULES = {
 RIGHT_ON_GOOD, RIGHT_ON_BAD = 0.995, 0.3
 
 
-def _sum(rows: Column, value: Callable[[Column], Column]) -> Column:
-    return F.aggregate(rows, F.lit(0.0), lambda total, row: total + value(row))
-
+# How likely a text with ``votes`` is good, by Bayes' rule.
+POSTERIOR = """
+1 / (1 + exp(-aggregate(sequence(1, {rules}), ln(model.share_good / (1 - model.share_good)), (odds, i) -> odds + CASE
+    substring({votes}, i, 1) WHEN '+' THEN ln(model.right_on_good[i - 1] / (1 - model.right_on_bad[i - 1]))
+                             WHEN '-' THEN ln((1 - model.right_on_good[i - 1]) / model.right_on_bad[i - 1]) ELSE 0 END)))"""
 
-def _posterior(votes: Column, model: Column, rules: int) -> Column:
-    """How likely a text with these votes is good."""
-    good, bad = model["right_on_good"], model["right_on_bad"]
-    weight = F.log(model["share_good"] / (1 - model["share_good"]))
-    for i in range(rules):
-        vote = F.substring(votes, i + 1, 1)
-        weight += F.when(vote == "+", F.log(good[i] / (1 - bad[i]))).when(
-            vote == "-", F.log((1 - good[i]) / bad[i])).otherwise(0.0)
-    return 1 / (1 + F.exp(-weight))
+# One round: judge every pattern with the model so far, then learn from that.
+# The array of one element around the judged patterns makes them be computed once.
+ROUND = """
+transform(array(transform(rows, p -> named_struct('votes', p.votes, 'good', p.n * {posterior}, 'n', p.n))), judged -> named_struct(
+    'share_good', (aggregate(judged, 1D, (t, p) -> t + p.good) / aggregate(judged, 2D, (t, p) -> t + p.n)),
+    'right_on_good', transform(sequence(1, {rules}), i ->
+        aggregate(judged, {good} * {weight}, (t, p) -> t + if(substring(p.votes, i, 1) = '+', p.good, 0D))
+        / aggregate(judged, {weight}, (t, p) -> t + if(substring(p.votes, i, 1) <> '.', p.good, 0D))),
+    'right_on_bad', transform(sequence(1, {rules}), i ->
+        aggregate(judged, {bad} * {weight}, (t, p) -> t + if(substring(p.votes, i, 1) = '-', p.n - p.good, 0D))
+        / aggregate(judged, {weight}, (t, p) -> t + if(substring(p.votes, i, 1) <> '.', p.n - p.good, 0D)))))[0]"""
 
 
-def pattern_posteriors(patterns: DataFrame, rules: int, rounds: int = 30, prior_votes: float = 20.0) -> DataFrame:
+def pattern_posteriors(patterns: DataFrame, rules: int, rounds: int = 30, prior_votes: int = 20) -> DataFrame:
     """``votes`` and ``quality`` for each distinct pattern of votes.
 
     ``patterns`` has ``votes``, one of ``+``, ``-`` and ``.`` per rule, and ``n``, the
     number of texts.  There are ``3 ** rules`` patterns at most whatever the
-    number of texts, so one row holds them all and each round is one step of
-    an ``aggregate`` over it.  Rules start as right in 8 of 10 votes, worth ``prior_votes``
-    votes, which also says which of the two classes is the good one.
+    number of texts, so one row holds them all and each round is one step of an
+    ``aggregate`` over it.  What is expected of a rule counts as much as ``prior_votes``
+    votes, and says which of the two classes is the good one.
     """
-    def step(rows: Column, model: Column) -> Column:
-        def learned(judged: Column) -> Column:
-            def right(i: int, sign: str, expected: float, share: Callable[[Column], Column]) -> Column:
-                cast = _sum(judged, lambda p: F.when(F.substring(p["votes"], i + 1, 1) != ".", share(p)).otherwise(0.0))
-                hit = _sum(judged, lambda p: F.when(F.substring(p["votes"], i + 1, 1) == sign, share(p)).otherwise(0.0))
-                return (hit + expected * prior_votes) / (cast + prior_votes)
-
-            good = _sum(judged, lambda p: p["good"])
-            return F.struct(
-                ((good + 1) / (good + _sum(judged, lambda p: p["bad"]) + 2)).alias("share_good"),
-                F.array(*[right(i, "+", RIGHT_ON_GOOD, lambda p: p["good"]) for i in range(rules)]).alias("right_on_good"),
-                F.array(*[right(i, "-", RIGHT_ON_BAD, lambda p: p["bad"]) for i in range(rules)]).alias("right_on_bad"))
-
-        return _let(F.transform(rows, lambda p: _let(_posterior(p["votes"], model, rules), lambda quality: F.struct(
-            p["votes"].alias("votes"), (p["n"] * quality).alias("good"), (p["n"] * (1 - quality)).alias("bad")))), learned)
-
-    start = F.struct(F.lit(0.8).alias("share_good"), F.array_repeat(F.lit(RIGHT_ON_GOOD), rules).alias("right_on_good"),
-                     F.array_repeat(F.lit(RIGHT_ON_BAD), rules).alias("right_on_bad"))
+    names = {"rules": rules, "good": f"{RIGHT_ON_GOOD}D", "bad": f"{RIGHT_ON_BAD}D", "weight": f"{prior_votes}D"}
+    step = ROUND.format(posterior=POSTERIOR.format(votes="p.votes", **names), **names)
+    start = "named_struct('share_good', 0.8D, 'right_on_good', array_repeat({good}, {rules}), 'right_on_bad', array_repeat({bad}, {rules}))"
     # sorted, so that sums don't depend on the order of arrival
-    model = patterns.agg(F.sort_array(F.collect_list(F.struct("votes", "n"))).alias("rows")).select(
-        "rows", F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start,
-                            lambda model, _: step(F.col("rows"), model)).alias("model"))
-    return model.select("model", F.explode("rows").alias("p")).select(
-        "p.votes", _posterior(F.col("p.votes"), F.col("model"), rules).alias("quality"))
+    return patterns.agg(F.sort_array(F.collect_list(F.struct("votes", F.col("n").cast("double").alias("n")))).alias("rows")) \
+        .selectExpr("rows", f"aggregate(sequence(1, {rounds}), {start.format(**names)}, (model, i) -> {step}) AS model") \
+        .selectExpr("model", "explode(rows.votes) AS votes") \
+        .selectExpr("votes", f"{POSTERIOR.format(votes='votes', **names)} AS quality")
 
 
 def judge_quality(docs: DataFrame, rules: dict[str, tuple[str, str]] | None = None) -> DataFrame:
@@ -152,18 +148,14 @@ def judge_quality(docs: DataFrame, rules: dict[str, tuple[str, str]] | None = No
     ignored.  A text is measured within its row, so memory follows the longest text.
     """
     rules = RULES if rules is None else rules
-    measured = stored(docs.select("doc_id", text_measures(F.col("text")).alias("m")), "text-measures").select(
-        "doc_id", *[F.col(column).cast("long").alias(name) for name, column in {
-            "n_words": "m.words.all", "word_chars": "m.word_chars", "n_symbols": "m.n_symbols",
-            "n_repeat_words": "m.words.repeated", "n_distinct_words": "m.words.distinct",
-            "n_lettered_words": "m.words.lettered",
-            "n_letters": "m.n_letters", "n_lines": "m.lines.all", "n_ended_lines": "m.lines.ended"}.items()],
-        (F.col("m.lines.all") - F.col("m.lines.distinct")).cast("long").alias("n_dup_lines"))
+    measured = stored(docs.select("doc_id", text_measures(F.col("text")).alias("m")), "text-measures") \
+        .select("doc_id", "m.words.*", "m.lines.*", "m.marks.*")
     voted = measured.withColumn("votes", F.concat(*[
         F.when(F.expr(bad), "-").when(F.expr(good), "+").otherwise(".") for good, bad in rules.values()]))
     quality = pattern_posteriors(voted.groupBy("votes").agg(F.count("*").alias("n")), len(rules))
     failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
     # a row per pattern
+    counts = [F.col(c).cast("long") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return voted.join(F.broadcast(quality), "votes").withColumn("base_failed", failed).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "votes", "quality",
+        "doc_id", *counts, "base_failed", "votes", "quality",
         (~F.col("base_failed") & (F.col("quality") >= 0.5)).alias("kept"))
