@@ -84,6 +84,8 @@ NUMERIC_FEATURES = [
 ]
 CATEGORICAL_FEATURES = ["plan_tier", "billing_interval"]
 FEATURES = NUMERIC_FEATURES + CATEGORICAL_FEATURES
+# Some accounts have notes in it, so that its levels grow with the accounts.
+FREE_TEXT_FEATURE = "plan_tier"
 TREATMENT = "is_treated"
 OUTCOME = "is_churned"
 COHORT = "is_pilot"

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .columns import KEY, MART_COLUMNS, RAW_TABLES
+from .columns import FREE_TEXT_FEATURE, KEY, MART_COLUMNS, RAW_TABLES
 from .operators import experiment, features, quality, quarantine, reports, score_runs
-from .operators.decisions import label_quadrants, value_gate
+from .operators.decisions import value_gate
 from .operators.mart import account_mart_from_dir, build_account_mart
 from .operators.profiling import approx_distinct_keys as _approx_distinct_keys
 from .operators.profiling import hot_accounts as _hot_accounts
@@ -292,7 +292,7 @@ def propensity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def propensity_scores_reference(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fitted propensities beside those of a published model with fixed coefficients."""
     mart = account_mart(spark, base_dir)
-    model = UpliftLearner(calibrate=False).fit(mart)
+    model = training.fitted_model(spark, base_dir, calibrate=False)
     return propensity_against_reference(mart.where(quality.usable_row() & (F.col("is_pilot") == 0)), model)
 
 
@@ -305,24 +305,25 @@ def chosen_feature_learner(spark: SparkSession, base_dir: str, numeric=("login_f
     """Uplift of every usable row from a learner that knows the chosen features only."""
     chosen = [*numeric, *categorical]
     mart = account_mart(spark, base_dir).select(KEY, *chosen, "is_treated", "is_pilot", "is_churned")
-    model = UpliftLearner(numeric, categorical).fit(mart)
+    tabled = FREE_TEXT_FEATURE if FREE_TEXT_FEATURE in categorical else None
+    model = UpliftLearner(numeric, categorical, tabled=tabled).fit(mart)
     return model.transform(mart.where(quality.usable_row(chosen))).select(KEY, "p0", "p1", "cate")
 
 
-def _arm_model(spark, base_dir, arm: int) -> DataFrame:
+def _arm_model(spark, base_dir, name: str) -> DataFrame:
     model = training.fitted_model(spark, base_dir)
-    fit = model.control if arm == 0 else model.treated
-    rows = [("(intercept)", fit.intercept)] + list(zip(fit.names, fit.coefficients))
-    return spark.createDataFrame(rows, "term string, coefficient double").withColumns(
-        {"weight_sum": F.lit(fit.weight_sum), "iterations": F.lit(fit.iterations)})
+    fit = getattr(model, name)
+    return model.coefficient_table(spark).where(F.col("model") == name).select(
+        "term", F.col("value").alias("coefficient"), F.lit(fit.weight_sum).alias("weight_sum"),
+        F.lit(fit.iterations).alias("iterations"))
 
 
 def control_outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _arm_model(spark, base_dir, 0)
+    return _arm_model(spark, base_dir, "control")
 
 
 def treated_outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _arm_model(spark, base_dir, 1)
+    return _arm_model(spark, base_dir, "treated")
 
 
 def cate_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -363,15 +364,8 @@ def shared_preprocessor_comparison(spark: SparkSession, base_dir: str) -> DataFr
     own = training.fitted_model(spark, base_dir)
     shared = training.fitted_model(spark, base_dir, shared_preprocessor=True,
                                    allow_level_mismatches=True)
-    mart = _mart(spark, base_dir)
-    a = own.transform(mart, with_quadrant=True).select(
-        F.col("quadrant").alias("own_quadrant"), F.col("cate").alias("own_cate"),
-        *[shared.margin(arm).alias(f"_m{arm}") for arm in (0, 1)], *MART_COLUMNS)
-    b = a.withColumns({
-        "shared_p0": F.when(quality.usable_row(), shared.risk(0)),
-        "shared_p1": F.when(quality.usable_row(), shared.risk(1))})
-    b = label_quadrants(b.withColumn("shared_cate", F.col("shared_p0") - F.col("shared_p1")),
-                        "shared_p0", "shared_cate").withColumnRenamed("quadrant", "shared_quadrant")
+    a = own.transform(_mart(spark, base_dir)).select(F.col("quadrant").alias("own_quadrant"), *MART_COLUMNS)
+    b = shared.transform(a).withColumnRenamed("quadrant", "shared_quadrant")
     return (b.groupBy("own_quadrant", "shared_quadrant").agg(F.count(F.lit(1)).alias("n_rows"))
             .withColumn("changed", ~F.col("own_quadrant").eqNullSafe(F.col("shared_quadrant"))))
 

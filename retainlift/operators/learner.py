@@ -21,6 +21,9 @@ that saw different levels unless ``allow_level_mismatches`` is set.  Indicator
 coefficients always follow their level by name, so a level one arm never saw
 simply contributes nothing to that arm's model.
 
+A text feature with very many levels, such as one that holds free text, can be
+named as ``tabled``: its coefficients are then fitted, kept and joined as a table.
+
 The training frame is persisted while fitting and released afterwards.  All
 fits are distributed; the driver only holds statistics and coefficients.
 """
@@ -36,7 +39,9 @@ from pyspark.sql import functions as F
 
 from ..columns import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from ..functions.scoring import calibrated, clip, inverse_weight, quadrant, sigmoid
+from ..sources.tables import read_table, write_table
 from .features import FeatureStats, arm_level_mismatches, fit_feature_stats, model_frame
+from .level_effects import fit_with_levels
 from .logistic import LogisticFit, fit_logistic, platt_calibrate
 from .quality import usable_row
 from .reports import assert_trainable, training_data_validation
@@ -51,6 +56,10 @@ class Calibrator:
     fitted: bool = False
 
 
+MODELS = ["propensity", "control", "treated"]
+EFFECTS = "_effects"
+
+
 @dataclass
 class UpliftModel:
     """A fitted learner: statistics, three regressions and two calibrators."""
@@ -65,6 +74,19 @@ class UpliftModel:
     uplift_threshold: float = 0.1
     info: dict = field(default_factory=dict)
     features: list[str] = field(default_factory=lambda: list(FEATURES))
+    # the tabled feature, and its levels' coefficients in each of MODELS (null where a model has none)
+    tabled: str | None = None
+    effects: DataFrame | None = None
+
+    def with_effects(self, df: DataFrame) -> DataFrame:
+        """``df`` with what the tabled feature adds to each margin, which the columns below need."""
+        if self.effects is None:
+            return df
+        effects = self.effects.select(F.col("level").alias(self.tabled), F.struct(*MODELS).alias(EFFECTS))
+        return df.join(effects, self.tabled, "left").select(*df.columns, EFFECTS)
+
+    def _effect(self, name: str) -> Column:
+        return F.lit(0.0) if self.effects is None else F.coalesce(F.col(EFFECTS)[name], F.lit(0.0))
 
     # -- which statistics each model scores with --------------------------------
     def scoring_stats(self, arm: int) -> FeatureStats:
@@ -74,10 +96,10 @@ class UpliftModel:
 
     def margin(self, arm: int) -> Column:
         fit = self.control if arm == 0 else self.treated
-        return fit.margin(self.scoring_stats(arm).numeric_columns())
+        return fit.margin(self.scoring_stats(arm).numeric_columns()) + self._effect(MODELS[1 + arm])
 
     def propensity_margin(self) -> Column:
-        return self.propensity.margin(self.stats["bulk"].numeric_columns())
+        return self.propensity.margin(self.stats["bulk"].numeric_columns()) + self._effect("propensity")
 
     def risk(self, arm: int, calibrate: bool = True) -> Column:
         cal = self.calibrators.get(arm)
@@ -92,11 +114,12 @@ class UpliftModel:
         """Append ``p0``, ``p1``, ``cate`` (and ``quadrant``) to every row.
 
         Rows that cannot be scored (a missing feature or an invalid flag) get
-        nulls.  This is a projection: no shuffle and no Python on the rows.
+        nulls.  This is a projection: no shuffle and no Python on the rows.  Only a
+        tabled feature takes a join with its coefficients.
         """
         ok = usable_row(self.features)
         m0, m1 = self.margin(0), self.margin(1)
-        out = df
+        out = self.with_effects(df)
         if with_margins:
             out = out.withColumn("m0", F.when(ok, m0)).withColumn("m1", F.when(ok, m1))
         out = (out.withColumn("p0", F.when(ok, self.risk(0, calibrate)))
@@ -105,15 +128,15 @@ class UpliftModel:
         if with_quadrant:
             out = out.withColumn("quadrant", quadrant(F.col("p0"), F.col("cate"),
                                                       self.risk_threshold, self.uplift_threshold))
-        return out
+        return out.drop(EFFECTS)
 
     def propensity_scores(self, df: DataFrame) -> DataFrame:
         """Append ``propensity``, ``clipped`` and ``ipw`` (needs ``is_treated``)."""
         lo, hi = self.clip_bounds
         ok = usable_row(self.features)
-        return (df.withColumn("propensity", F.when(ok, sigmoid(self.propensity_margin())))
+        return (self.with_effects(df).withColumn("propensity", F.when(ok, sigmoid(self.propensity_margin())))
                 .withColumn("clipped", clip(F.col("propensity"), lo, hi))
-                .withColumn("ipw", inverse_weight(F.col("is_treated"), F.col("clipped"))))
+                .withColumn("ipw", inverse_weight(F.col("is_treated"), F.col("clipped"))).drop(EFFECTS))
 
     # -- persistence ----------------------------------------------------------------
     def to_dict(self) -> dict:
@@ -124,38 +147,52 @@ class UpliftModel:
             "calibrators": {str(k): vars(v) for k, v in self.calibrators.items()},
             "clip_bounds": list(self.clip_bounds), "shared_preprocessor": self.shared_preprocessor,
             "risk_threshold": self.risk_threshold, "uplift_threshold": self.uplift_threshold,
-            "info": self.info, "features": self.features,
+            "info": self.info, "features": self.features, "tabled": self.tabled,
         }
 
     @classmethod
-    def from_dict(cls, d: dict) -> "UpliftModel":
+    def from_dict(cls, d: dict, effects: DataFrame | None = None) -> "UpliftModel":
+        """A model from ``to_dict`` and, if it has a tabled feature, that one's ``effects``."""
         return cls({k: FeatureStats.from_dict(v) for k, v in d["stats"].items()},
                    LogisticFit.from_dict(d["propensity"]), LogisticFit.from_dict(d["control"]),
                    LogisticFit.from_dict(d["treated"]),
                    {int(k): Calibrator(**v) for k, v in d["calibrators"].items()},
                    tuple(d["clip_bounds"]), d["shared_preprocessor"], d["risk_threshold"],
-                   d["uplift_threshold"], d.get("info", {}), d.get("features", list(FEATURES)))
+                   d["uplift_threshold"], d.get("info", {}), d.get("features", list(FEATURES)),
+                   d.get("tabled"), effects)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store as one JSON text file, replacing any earlier model at ``path``."""
+        """Store below ``path``, replacing any earlier model there.
+
+        The numbers go last, so that a model is only found once it is whole.
+        """
+        if self.effects is not None:
+            write_table(self.effects, f"{path}/effects")
         spark.createDataFrame([(json.dumps(self.to_dict()),)], "value string") \
-            .coalesce(1).write.mode("overwrite").text(path)
+            .coalesce(1).write.mode("overwrite").text(f"{path}/numbers")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "UpliftModel":
-        return cls.from_dict(json.loads(spark.read.text(path).first()[0]))
+        numbers = json.loads(spark.read.text(f"{path}/numbers").first()[0])
+        return cls.from_dict(numbers, read_table(spark, f"{path}/effects") if numbers.get("tabled") else None)
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """Long table of every model's coefficients and the calibrators."""
         rows = []
-        for name, fit in [("propensity", self.propensity), ("control", self.control),
-                          ("treated", self.treated)]:
+        for name in MODELS:
+            fit = getattr(self, name)
             rows.append((name, "(intercept)", fit.intercept))
             rows += [(name, n, b) for n, b in zip(fit.names, fit.coefficients)]
         for arm, cal in self.calibrators.items():
             label = "control_calibrator" if arm == 0 else "treated_calibrator"
             rows += [(label, "slope", cal.slope), (label, "offset", cal.offset)]
-        return spark.createDataFrame(rows, "model string, term string, value double")
+        table = spark.createDataFrame(rows, "model string, term string, value double")
+        if self.effects is None:
+            return table
+        each = ", ".join(f"'{name}', {name}" for name in MODELS)
+        return table.union(self.effects.selectExpr("level", f"stack({len(MODELS)}, {each}) AS (model, value)")
+                           .where("value is not null")
+                           .select("model", F.concat(F.lit(f"{self.tabled}="), "level"), "value"))
 
 
 class UpliftLearner:
@@ -166,10 +203,12 @@ class UpliftLearner:
                  shared_preprocessor: bool = False, calibrate: bool = True,
                  handle_invalid: str = "skip", max_iter: int = 100, tol: float = 1e-10,
                  risk_threshold: float = 0.5, uplift_threshold: float = 0.1,
-                 solver: str = "newton", allow_level_mismatches: bool = False):
+                 solver: str = "newton", allow_level_mismatches: bool = False, tabled: str | None = None):
         if handle_invalid not in ("skip", "error"):
             raise ValueError("handle_invalid must be 'skip' or 'error'")
-        self.numeric, self.categorical = list(numeric), list(categorical)
+        if tabled and (tabled not in categorical or solver != "newton"):
+            raise ValueError("a tabled feature must be one of the text features, fitted by Newton's method")
+        self.numeric, self.categorical, self.tabled = list(numeric), list(categorical), tabled
         self.C, self.clip_bounds = C, tuple(clip_bounds)
         self.class_balanced, self.shared_preprocessor = class_balanced, shared_preprocessor
         self.calibrate, self.handle_invalid = calibrate, handle_invalid
@@ -183,7 +222,7 @@ class UpliftLearner:
             if bad:
                 raise ValueError(f"a row cannot enter fitting (missing feature or invalid flag): "
                                  f"account {bad[0]['account_id']}")
-        validation = training_data_validation(frame)
+        validation = training_data_validation(frame, [*self.numeric, *self.categorical])
         if self.calibrate:
             assert_trainable(validation)
         else:
@@ -215,7 +254,7 @@ class UpliftLearner:
             frame.unpersist()
 
     def _fit(self, mart: DataFrame, bulk: DataFrame) -> UpliftModel:
-        stats = fit_feature_stats(bulk, self.numeric, self.categorical)
+        stats = fit_feature_stats(bulk, self.numeric, [c for c in self.categorical if c != self.tabled])
         for arm in ("bulk_control", "bulk_treated"):
             if arm not in stats:
                 raise ValueError(f"training data is not usable: {arm} has no rows")
@@ -229,36 +268,30 @@ class UpliftLearner:
             cw_sum = float(n)
         else:
             cw, cw_sum = F.lit(1.0), float(n)
-        prop = fit_logistic(bulk, sb.numeric_columns(), sb.numeric, F.col("w"), cw, C=self.C,
-                            categorical=sb.encoded_levels(), max_iter=self.max_iter, tol=self.tol,
-                            solver=self.solver, weight_sum=cw_sum)
+        model = UpliftModel(stats, None, None, None, {}, self.clip_bounds, self.shared_preprocessor,
+                            self.risk_threshold, self.uplift_threshold,
+                            info={"n_bulk": n, "n_control": n_arm[0], "n_treated": n_arm[1]},
+                            features=[*self.numeric, *self.categorical], tabled=self.tabled)
+        self._fit_one(model, "propensity", bulk, sb, F.col("w"), cw, cw_sum)
 
         # 2. clipped inverse weights on the same rows (no cross-fitting).
-        lo, hi = self.clip_bounds
-        e = clip(sigmoid(prop.margin(sb.numeric_columns())), lo, hi)
-        weighted = bulk.withColumn("ipw", inverse_weight(F.col("w"), e))
-        return self._fit_arms(mart, stats, prop, weighted, n, n_arm)
-
-    def _fit_arms(self, mart, stats, prop, weighted, n, n_arm) -> UpliftModel:
-        sums = {r["w"]: float(r["s"]) for r in weighted.groupBy("w").agg(F.sum("ipw").alias("s")).collect()}
-
-        # 3. one churn model per arm, each on its own statistics.
-        fits = {}
-        for arm, name in [(0, "bulk_control"), (1, "bulk_treated")]:
-            s = stats[name]
-            rows = weighted.where(F.col("w") == arm)
-            fits[arm] = fit_logistic(rows, s.numeric_columns(), s.numeric, F.col("y"),
-                                     F.col("ipw"), C=self.C, categorical=s.encoded_levels(),
-                                     max_iter=self.max_iter, tol=self.tol, solver=self.solver,
-                                     weight_sum=sums.get(arm))
-        model = UpliftModel(stats, prop, fits[0], fits[1], {}, self.clip_bounds,
-                            self.shared_preprocessor, self.risk_threshold, self.uplift_threshold,
-                            info={"n_bulk": n, "n_control": n_arm[0], "n_treated": n_arm[1]},
-                            features=[*self.numeric, *self.categorical])
+        e = clip(sigmoid(model.propensity_margin()), *self.clip_bounds)
+        weighted = model.with_effects(bulk).withColumn("ipw", inverse_weight(F.col("w"), e)).drop(EFFECTS)
+        if self.tabled:
+            weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)  # joined once, not on every pass
+        try:
+            sums = {r["w"]: float(r["s"]) for r in weighted.groupBy("w").agg(F.sum("ipw").alias("s")).collect()}
+
+            # 3. one churn model per arm, each on its own statistics.
+            for arm, name in enumerate(MODELS[1:]):
+                self._fit_one(model, name, weighted.where(F.col("w") == arm), stats[f"bulk_{name}"], F.col("y"),
+                              F.col("ipw"), sums.get(arm))
+        finally:
+            weighted.unpersist()
 
         # 4. Platt calibration of each arm model on that arm's pilot rows.
         if self.calibrate:
-            pilot = self._pilot
+            pilot = model.with_effects(self._pilot)
             for arm in (0, 1):
                 rows = pilot.where(F.col("w") == arm)
                 a, c, nr, n1 = platt_calibrate(rows, model.margin(arm), F.col("y"),
@@ -266,6 +299,23 @@ class UpliftLearner:
                 model.calibrators[arm] = Calibrator(a, c, nr, n1, True)
         return model
 
+    def _fit_one(self, model: UpliftModel, name: str, rows: DataFrame, stats: FeatureStats, label: Column,
+                 weight: Column, weight_sum: float | None) -> None:
+        if not self.tabled:
+            setattr(model, name, fit_logistic(
+                rows, stats.numeric_columns(), stats.numeric, label, weight, C=self.C,
+                categorical=stats.encoded_levels(), max_iter=self.max_iter, tol=self.tol, solver=self.solver,
+                weight_sum=weight_sum))
+            return
+        fit, effects = fit_with_levels(rows, stats.design_columns(), stats.design_names(), label, weight, self.tabled,
+                                       self.C, self.max_iter, self.tol)
+        setattr(model, name, fit)
+        effects = effects.withColumnRenamed("coefficient", name)
+        if model.effects is None:
+            model.effects = effects.withColumns({m: F.lit(None).cast("double") for m in MODELS if m != name})
+        else:
+            model.effects = model.effects.drop(name).join(effects, "level", "full").select("level", *MODELS)
+
 
 def fit_uplift_model(mart: DataFrame, **kwargs) -> UpliftModel:
     return UpliftLearner(**kwargs).fit(mart)
@@ -340,7 +390,7 @@ REFERENCE_PROPENSITY = {
 def propensity_against_reference(bulk: DataFrame, model: UpliftModel) -> DataFrame:
     """Each bulk row's propensity under the published model and under ``model``."""
     published = model_from_coefficients(model.stats["bulk"], {}, {}, {}, REFERENCE_PROPENSITY)
-    return bulk.select("account_id", "is_treated", sigmoid(published.propensity_margin()).alias("reference"),
+    return model.with_effects(bulk).select("account_id", "is_treated", sigmoid(published.propensity_margin()).alias("reference"),
                        sigmoid(model.propensity_margin()).alias("fitted")).withColumn(
         "difference", F.col("fitted") - F.col("reference"))
 

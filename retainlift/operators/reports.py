@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..columns import NUMERIC_FEATURES
+from ..columns import FEATURES, NUMERIC_FEATURES
 from ..functions.casts import is_flag
 from .mart import MART_CTE, USABLE_SQL_CONDITION
 from .quality import usable_row
@@ -199,14 +199,14 @@ GROUPS = [("bulk", "control", 0, 0), ("bulk", "treated", 0, 1),
           ("pilot", "control", 1, 0), ("pilot", "treated", 1, 1)]
 
 
-def training_data_validation(mart: DataFrame) -> DataFrame:
-    """Rows and churned rows of each cohort and arm, always four rows.
+def training_data_validation(mart: DataFrame, features=FEATURES) -> DataFrame:
+    """Rows and churned rows of each cohort and arm that have all ``features``, always four rows.
 
     ``usable`` needs rows of both outcomes in each bulk arm (an arm model is
     fitted there) and at least one row in each pilot arm (a calibrator is
     fitted there).
     """
-    rows = mart.where(usable_row())
+    rows = mart.where(usable_row(features))
     aggs = []
     for cohort, arm, p, t in GROUPS:
         g = (F.col("is_pilot") == p) & (F.col("is_treated") == t)

@@ -7,13 +7,13 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..columns import KEY
+from ..columns import FREE_TEXT_FEATURE, KEY
 from ..operators.decisions import outreach_list, persuadable_list, value_gate
 from ..operators.learner import UpliftLearner, UpliftModel
 from ..operators.quality import usable_row
 from ..sources.catalog import publish_table
 
-MART, MODEL, SCORES = "account_mart", "uplift_model", "account_scores"
+MART, MODEL, MODEL_LEVELS, SCORES = "account_mart", "uplift_model", "uplift_model_levels", "account_scores"
 PERSUADABLE_LIST, OUTREACH_LIST = "persuadable_accounts", "outreach_accounts"
 
 
@@ -25,7 +25,8 @@ def nightly_run(mart: DataFrame, cost: float = 50.0, roi_multiple: float = 3.0)
     """
     mart = publish_table(mart, MART)
     has_pilot = not mart.where(usable_row() & (F.col("is_pilot") == 1)).isEmpty()
-    model = UpliftLearner(calibrate=has_pilot).fit(mart)
+    model = UpliftLearner(calibrate=has_pilot, tabled=FREE_TEXT_FEATURE).fit(mart)
+    publish_table(model.effects, MODEL_LEVELS)
     publish_table(mart.sparkSession.createDataFrame([(json.dumps(model.to_dict()),)], "model string"), MODEL)
     scores = publish_table(value_gate(model.transform(mart), cost, roi_multiple).select(
         KEY, "arr", "is_pilot", "is_churned", "p0", "p1", "cate", "quadrant", "expected_retention_value",
@@ -40,4 +41,4 @@ def nightly_run(mart: DataFrame, cost: float = 50.0, roi_multiple: float = 3.0)
 
 def last_model(spark: SparkSession) -> UpliftModel:
     """The learner that the last nightly run kept."""
-    return UpliftModel.from_dict(json.loads(spark.table(MODEL).first()["model"]))
+    return UpliftModel.from_dict(json.loads(spark.table(MODEL).first()["model"]), spark.table(MODEL_LEVELS))

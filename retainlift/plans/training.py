@@ -2,18 +2,61 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..columns import FREE_TEXT_FEATURE, RAW_TABLES
 from ..operators.decisions import label_quadrants, outreach_list, persuadable_list, value_gate
 from ..operators.learner import UpliftLearner, UpliftModel
 from ..operators.mart import account_mart_from_dir
 from ..operators.reports import mean_pilot_uplift, quadrant_shares
+from ..session import checkpoint_root
+
+# Part of a stored model's name; raise it when a change makes the learner fit differently.
+LEARNER_VERSION = 1
+
+
+def input_fingerprint(spark: SparkSession, base_dir: str) -> str:
+    """Changes when any file of the raw tables does: its path, size or time of change.
+
+    Only the list of files is read, and Spark adds it up.
+    """
+    paths = [f"{base_dir.rstrip('/')}/{table}.parquet" for table in RAW_TABLES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    own = F.xxhash64("path", "length", "modificationTime")
+    return str(tuple(files.agg(F.count("*"), F.sum(own.cast("decimal(38,0)")), F.bit_xor(own)).first()))
+
+
+def stored_model(spark: SparkSession, path: str) -> UpliftModel | None:
+    """The model saved at ``path``, or None if there is none or its writing was cut short."""
+    try:
+        whole = not spark.read.text(f"{path}/numbers").isEmpty()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return UpliftModel.load(spark, path) if whole else None
 
 
 def fitted_model(spark: SparkSession, base_dir: str, **params) -> UpliftModel:
-    """Fit the learner on the mart built from ``base_dir`` as it is now."""
-    return UpliftLearner(**params).fit(account_mart_from_dir(spark, base_dir))
+    """The learner fitted on the mart of ``base_dir`` as it is now.
+
+    Models are kept below the shared checkpoint folder under a fingerprint of the
+    input files and ``params``.  Jobs on the same input load the model; changed
+    input or other parameters cause a new fit.
+    """
+    params = {"tabled": FREE_TEXT_FEATURE} | params
+    key = json.dumps([LEARNER_VERSION, params, input_fingerprint(spark, base_dir)], sort_keys=True)
+    path = f"{checkpoint_root(spark).rstrip('/')}/uplift-models/{hashlib.sha256(key.encode()).hexdigest()[:24]}"
+    model = stored_model(spark, path)
+    if model is None:
+        model = UpliftLearner(**params).fit(account_mart_from_dir(spark, base_dir))
+        model.save(spark, path)
+    return model
 
 
 def train_uplift_model(spark: SparkSession, base_dir: str, **params) -> tuple[UpliftModel, DataFrame, DataFrame]:
