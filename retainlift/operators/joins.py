@@ -5,8 +5,10 @@ re-sends usage all the time, a bulk import, a group of repeated rows).  A plain
 shuffle join sends all of that key's rows to one task.  Here hot keys are found
 first by a pre-aggregated count whose result is provably small, and then
 
-* a key that is heavy on the right side is split across ``buckets`` salts on
-  the right, and its left rows are replicated once per salt;
+* a key that is heavy on the right side is split on the right into as many
+  salts as its rows need, and its left rows are replicated once per salt.
+  Equal right rows are collapsed to one with a count first, and written out
+  again after the join, so that a storm of copies is no load either;
 * a key that is heavy on the left side is split on the left, and its right
   rows are replicated once per salt.
 
@@ -19,11 +21,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
-_MATCHED = "_right_matched"
+_COPIES = "_right_copies"
+# Rows of one key that a task should get, about.
+SALT_ROWS = 50_000
 
 
 def hot_key_counts(frames: dict[str, DataFrame], key: str, *, max_keys: int = 1000,
@@ -57,46 +61,54 @@ def hot_key_counts(frames: dict[str, DataFrame], key: str, *, max_keys: int = 10
     return result
 
 
-def salted_left_join(left: DataFrame, right: DataFrame, key: str, *,
-                     split_right=(), split_left=(), buckets: int = 32,
-                     seed: int = 17) -> DataFrame:
+def _salts(column: Column, rows: dict, salt_rows: int) -> Column:
+    """How many salts each key of ``rows`` needs; 1 for all others."""
+    counts = [F.lit(x) for k, n in sorted(rows.items()) for x in (k, max(2, math.ceil(n / salt_rows)))]
+    return F.coalesce(F.create_map(*counts)[column], F.lit(1)) if counts else F.lit(1)
+
+
+def salted_left_join(left: DataFrame, right: DataFrame, key: str, *, split_right: dict | None = None,
+                     split_left: dict | None = None, salt_rows: int = SALT_ROWS, seed: int = 17) -> DataFrame:
     """``left LEFT JOIN right USING (key)`` with hot keys spread over salts.
 
-    ``split_right`` are keys with many right rows, ``split_left`` keys with
-    many left rows.  A key in both is split on the right.  The salt of a split
+    ``split_right`` gives the number of right rows of keys with many, and
+    ``split_left`` that of left rows.  A key in both is split on the right.  The
+    numbers only set how finely a key is split, never the result.  The salt of a split
     row is a hash of the row's own values, so a task retried after a lost
     executor salts every row exactly as the first attempt did, whatever order
     its shuffled input arrives in; a random salt could send a row to one
     bucket in a map output already fetched and to another in its re-run.
-    Identical copies of one row share a salt; adaptive execution splits such
-    a group further when it sits on the left (the side it may split).
+    Copies of one left row share a salt; adaptive execution splits such
+    a group further, as it may on that side.
     """
-    r_hot = sorted(set(split_right))
-    l_hot = sorted(set(split_left) - set(r_hot))
-    if not r_hot and not l_hot:
+    heavy_right = dict(split_right or {})
+    heavy_left = {k: n for k, n in (split_left or {}).items() if k not in heavy_right}
+    if not heavy_right and not heavy_left:
         return left.join(right, key, "left")
-    all_salts = F.sequence(F.lit(0), F.lit(buckets - 1))
-
-    def one_salt(df: DataFrame):
-        return F.pmod(F.xxhash64(F.lit(seed), *[df[c] for c in df.columns]), F.lit(buckets)).cast("int")
-
     k = F.col(key)
-    # Null keys never match and are never hot: keep them on the plain path.
-    r_cond = F.coalesce(k.isin(r_hot), F.lit(False)) if r_hot else F.lit(False)
-    l_cond = F.coalesce(k.isin(l_hot), F.lit(False)) if l_hot else F.lit(False)
-
-    left_salts = (F.when(r_cond, all_salts)
-                  .when(l_cond, F.array(one_salt(left)))
-                  .otherwise(F.array(F.lit(0))))
-    right_salts = (F.when(r_cond, F.array(one_salt(right)))
-                   .when(l_cond, all_salts)
-                   .otherwise(F.array(F.lit(0))))
-    ls = left.withColumn(SALT, F.explode(left_salts))
-    rs = right.withColumn(SALT, F.explode(right_salts)).withColumn(_MATCHED, F.lit(True))
-    joined = ls.join(rs, [key, SALT], "left")
-    if r_hot:
-        # A replicated left row of a right-heavy key has matches in at least
-        # one bucket (the key is hot on the right); its empty buckets are
-        # artefacts of replication and are dropped.
-        joined = joined.where(~(r_cond & F.col(_MATCHED).isNull()))
-    return joined.drop(SALT, _MATCHED)
+
+    def own_salt(df: DataFrame, salts: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), *[df[c] for c in df.columns]), salts).cast("int")
+
+    def all_salts(salts: Column) -> Column:
+        return F.sequence(F.lit(0), salts - 1)
+
+    # Null keys never match and are never hot: they keep salt 0.
+    right_hot = F.coalesce(k.isin(list(heavy_right)), F.lit(False))
+    split = _salts(k, heavy_right, salt_rows)
+    ls = left.withColumn(SALT, F.explode(F.when(right_hot, all_salts(split)).otherwise(
+        F.array(own_salt(left, _salts(k, heavy_left, salt_rows))))))
+    rs = right.where(~right_hot).withColumns({
+        _COPIES: F.lit(1).cast("long"), SALT: F.explode(all_salts(_salts(k, heavy_left, salt_rows)))})
+    if not heavy_right:
+        return ls.join(rs, [key, SALT], "left").drop(SALT, _COPIES)
+    distinct = right.where(right_hot).groupBy(*right.columns).agg(F.count("*").alias(_COPIES))
+    rs = rs.unionByName(distinct.withColumn(SALT, own_salt(right, split)))
+    # at most as many rows as there are hot keys
+    present = distinct.select(key).distinct().withColumn("_present", F.lit(True))
+    joined = ls.join(F.broadcast(present), key, "left").join(rs, [key, SALT], "left")
+    # Copies of a left row whose salt has no right rows are artefacts; one stays if the key has none at all.
+    artefact = right_hot & F.col(_COPIES).isNull() & (F.col("_present").isNotNull() | (F.col(SALT) > 0))
+    return (joined.where(~artefact)
+            .withColumn(SALT, F.explode(F.sequence(F.lit(1).cast("long"), F.coalesce(_COPIES, F.lit(1)))))
+            .drop(SALT, _COPIES, "_present"))

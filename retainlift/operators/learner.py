@@ -21,8 +21,9 @@ that saw different levels unless ``allow_level_mismatches`` is set.  Indicator
 coefficients always follow their level by name, so a level one arm never saw
 simply contributes nothing to that arm's model.
 
-A text feature with very many levels, such as one that holds free text, can be
-named as ``tabled``: its coefficients are then fitted, kept and joined as a table.
+A text feature whose levels may grow with the data, such as one that holds free
+text, can be named as ``tabled``.  Beyond ``most_listed`` levels its coefficients are
+fitted, kept and joined as a table; fewer are quicker to fit as a list.
 
 The training frame is persisted while fitting and released afterwards.  All
 fits are distributed; the driver only holds statistics and coefficients.
@@ -203,12 +204,14 @@ class UpliftLearner:
                  shared_preprocessor: bool = False, calibrate: bool = True,
                  handle_invalid: str = "skip", max_iter: int = 100, tol: float = 1e-10,
                  risk_threshold: float = 0.5, uplift_threshold: float = 0.1,
-                 solver: str = "newton", allow_level_mismatches: bool = False, tabled: str | None = None):
+                 solver: str = "newton", allow_level_mismatches: bool = False, tabled: str | None = None,
+                 most_listed: int = 500):
         if handle_invalid not in ("skip", "error"):
             raise ValueError("handle_invalid must be 'skip' or 'error'")
         if tabled and (tabled not in categorical or solver != "newton"):
             raise ValueError("a tabled feature must be one of the text features, fitted by Newton's method")
-        self.numeric, self.categorical, self.tabled = list(numeric), list(categorical), tabled
+        self.numeric, self.categorical = list(numeric), list(categorical)
+        self.free_text, self.most_listed, self.tabled = tabled, most_listed, None
         self.C, self.clip_bounds = C, tuple(clip_bounds)
         self.class_balanced, self.shared_preprocessor = class_balanced, shared_preprocessor
         self.calibrate, self.handle_invalid = calibrate, handle_invalid
@@ -247,6 +250,8 @@ class UpliftLearner:
                  .persist(StorageLevel.MEMORY_AND_DISK))
         try:
             self._validate(mart, frame)
+            many = self.free_text and frame.select(self.free_text).distinct().count() > self.most_listed
+            self.tabled = self.free_text if many else None
             bulk = frame.where(F.col("is_pilot") == 0)
             self._pilot = frame.where(F.col("is_pilot") == 1)
             return self._fit(mart, bulk)

@@ -24,15 +24,29 @@ def _stored(df: DataFrame) -> DataFrame:
     return read_table(df.sparkSession, path)
 
 
-def _level_sums(rows: DataFrame, effects: DataFrame, k: int) -> DataFrame:
+def _pairs(names: list[str]) -> dict[tuple[int, int], tuple[int, int] | None]:
+    """Which sum holds the curvature of two columns; None where it is zero.
+
+    ``names`` has one entry per column, the intercept first.  Indicators, called
+    ``feature=level``, are 0 or 1, and two of one feature are never 1 together.
+    """
+    def of(i: int, j: int) -> tuple[int, int] | None:
+        if i == j and "=" in names[i]:
+            return 0, i
+        same = "=" in names[i] and "=" in names[j] and names[i].split("=")[0] == names[j].split("=")[0]
+        return None if same and i != j else (i, j)
+
+    return {(i, j): of(i, j) for i in range(len(names)) for j in range(i, len(names))}
+
+
+def _level_sums(rows: DataFrame, effects: DataFrame, k: int, held: list[tuple[int, int]]) -> DataFrame:
     """Per level: its coefficient ``u``, loss, gradient ``g*`` and curvature ``h*`` at the present coefficients."""
     # the other coefficients travel with each level, so that every pass runs the same compiled plan
     margin = " + ".join(["u", *(f"b[{i}] * x{i}" for i in range(k))])
     at = (rows.join(effects, "level").selectExpr("*", f"{margin} AS m").selectExpr("*", "1D / (1D + exp(-m)) AS s")
           .selectExpr("*", "w * s * (1D - s) AS h", "w * (s - t) AS g"))
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    sums = {"weight": "w", "loss": "w * (log1p(exp(-abs(m))) + greatest(m, 0D) - t * m)", "h": "h", "g": "g",
-            **{f"g{i}": f"g * x{i}" for i in range(k)}, **{f"h{i}_{j}": f"h * x{i} * x{j}" for i, j in pairs}}
+    sums = {"weight": "w", "loss": "w * (log1p(exp(-abs(m))) + greatest(m, 0D) - t * m)",
+            **{f"g{i}": f"g * x{i}" for i in range(k)}, **{f"h{i}_{j}": f"h * x{i} * x{j}" for i, j in held}}
     return _stored(at.groupBy("level").agg(F.first("u").alias("u"), F.first("baseline").alias("baseline"),
                                            *[F.expr(f"sum({value})").alias(name) for name, value in sums.items()]))
 
@@ -48,7 +62,8 @@ def fit_with_levels(df: DataFrame, design: list[Column], names: list[str], label
     Each pass reads the rows once, pre-aggregated by level; a level that holds many rows costs
     one row per task.  The driver's work depends on the number of ``design`` columns only.
     """
-    k, penalty = len(design) + 1, 1.0 / C
+    k, penalty, pairs = len(design) + 1, 1.0 / C, _pairs(["", *names])
+    held = sorted({pair for pair in pairs.values() if pair})
     rows = df.select(F.col(level).alias("level"), F.lit(1.0).alias("x0"),
                      *[x.cast("double").alias(f"x{i}") for i, x in enumerate(design, 1)],
                      label.cast("double").alias("t"), weight.cast("double").alias("w")).where("level is not null")
@@ -62,13 +77,13 @@ def fit_with_levels(df: DataFrame, design: list[Column], names: list[str], label
 
     b = np.zeros(k)
     sums = _level_sums(rows, _stored(levels.select("level", F.lit(0.0).alias("u"), (F.col("level") == first).alias("baseline"),
-                                                   coefficients(b))), k)
+                                                   coefficients(b))), k, held)
     # what a level's coefficient adds to the penalized gradient, and the inverse of its curvature
-    own = {"gu": f"g + {penalty}D * u", "inverse": f"if(baseline, 0D, 1D / (h + {penalty}D))"}
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    own = {"gu": f"g0 + {penalty}D * u", "inverse": f"if(baseline, 0D, 1D / (h0_0 + {penalty}D))"}
     left = {"weight": "weight", "loss": f"loss + {penalty / 2}D * u * u", "decrement": "gu * gu * inverse",
             **{f"g{i}": f"g{i} - h0_{i} * gu * inverse" for i in range(k)},
-            **{f"h{i}_{j}": f"h{i}_{j} - h0_{i} * h0_{j} * inverse" for i, j in pairs}}
+            **{f"h{i}_{j}": f"{'h{}_{}'.format(*pair) if pair else '0D'} - h0_{i} * h0_{j} * inverse"
+               for (i, j), pair in pairs.items()}}
     ridge = np.r_[0.0, np.full(k - 1, penalty)]
 
     def reduced(sums: DataFrame, b: np.ndarray):
@@ -97,7 +112,7 @@ def fit_with_levels(df: DataFrame, design: list[Column], names: list[str], label
             b = b - step
             break
         while True:
-            new = _level_sums(rows, effects, k)
+            new = _level_sums(rows, effects, k, held)
             new_loss, new_step, decrement, _ = reduced(new, b - share * step)
             if new_loss <= loss + 1e-12 * max(1.0, abs(loss)) or share < 1e-6:
                 break

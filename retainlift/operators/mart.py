@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..columns import KEY, MART_COLUMNS
-from .joins import hot_key_counts, salted_left_join
+from .joins import SALT_ROWS, hot_key_counts, salted_left_join
 from .staging import stage_all
 
 # Order in which children are attached to subscriptions.
@@ -30,7 +30,7 @@ CHILD_ORDER = ["touches", "tickets", "usage"]
 
 def build_account_mart(staged: dict[str, DataFrame], *, skew: str = "auto",
                        hot_min_rows: int = 10_000, max_hot_keys: int = 1000,
-                       salt_buckets: int = 32, hot_keys: dict[str, dict] | None = None) -> DataFrame:
+                       salt_rows: int = SALT_ROWS, hot_keys: dict[str, dict] | None = None) -> DataFrame:
     """Left-join the staged children onto staged subscriptions.
 
     ``skew="auto"`` first finds keys holding at least ``hot_min_rows`` rows
@@ -42,14 +42,14 @@ def build_account_mart(staged: dict[str, DataFrame], *, skew: str = "auto",
     if skew == "auto" and hot_keys is None:
         hot_keys = hot_key_counts(staged, KEY, max_keys=max_hot_keys, min_rows=hot_min_rows)
     hot_keys = hot_keys or {}
-    heavy_left = set(hot_keys.get("subscriptions", {}))
+    heavy_left = dict(hot_keys.get("subscriptions", {}))
     mart = subs
     for model in CHILD_ORDER:
         child = staged[model]
-        heavy_right = set(hot_keys.get(model, {}))
-        mart = salted_left_join(mart, child, KEY, split_right=heavy_right,
-                                split_left=heavy_left, buckets=salt_buckets)
-        heavy_left |= heavy_right
+        heavy_right = hot_keys.get(model, {})
+        mart = salted_left_join(mart, child, KEY, split_right=heavy_right, split_left=heavy_left, salt_rows=salt_rows)
+        # every left row of a key meets each of its right rows
+        heavy_left |= {k: n * heavy_left.get(k, 1) for k, n in heavy_right.items()}
     return mart.select(*MART_COLUMNS)
 
 

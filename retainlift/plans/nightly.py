@@ -26,7 +26,8 @@ def nightly_run(mart: DataFrame, cost: float = 50.0, roi_multiple: float = 3.0)
     mart = publish_table(mart, MART)
     has_pilot = not mart.where(usable_row() & (F.col("is_pilot") == 1)).isEmpty()
     model = UpliftLearner(calibrate=has_pilot, tabled=FREE_TEXT_FEATURE).fit(mart)
-    publish_table(model.effects, MODEL_LEVELS)
+    if model.tabled:
+        publish_table(model.effects, MODEL_LEVELS)
     publish_table(mart.sparkSession.createDataFrame([(json.dumps(model.to_dict()),)], "model string"), MODEL)
     scores = publish_table(value_gate(model.transform(mart), cost, roi_multiple).select(
         KEY, "arr", "is_pilot", "is_churned", "p0", "p1", "cate", "quadrant", "expected_retention_value",
@@ -41,4 +42,5 @@ def nightly_run(mart: DataFrame, cost: float = 50.0, roi_multiple: float = 3.0)
 
 def last_model(spark: SparkSession) -> UpliftModel:
     """The learner that the last nightly run kept."""
-    return UpliftModel.from_dict(json.loads(spark.table(MODEL).first()["model"]), spark.table(MODEL_LEVELS))
+    numbers = json.loads(spark.table(MODEL).first()["model"])
+    return UpliftModel.from_dict(numbers, spark.table(MODEL_LEVELS) if numbers["tabled"] else None)

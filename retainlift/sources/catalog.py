@@ -27,7 +27,12 @@ def publish_table(df: DataFrame, name: str) -> DataFrame:
         kind = spark.catalog.getTable(name).tableType
         if kind != "EXTERNAL":
             raise ValueError(f"{name} is already the name of something else ({kind})")
-        spark.sql(f"drop table `{name}`")
+        if spark.table(name).schema == spark.read.parquet(path).schema:
+            # one step in the catalog: the name always leads to a whole version
+            spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        spark.sql(f"DROP TABLE `{name}`")  # other columns need a new entry
     spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
 

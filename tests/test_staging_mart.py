@@ -46,7 +46,7 @@ def test_mart_has_a_row_for_each_match(spark, odd_dir):
 def test_salted_mart_equals_plain_mart(spark, odd_dir):
     staged = stage_all(read_raw_tables(spark, odd_dir))
     plain = build_account_mart(staged, skew="off")
-    salted = build_account_mart(staged, hot_min_rows=2, max_hot_keys=50, salt_buckets=4)
+    salted = build_account_mart(staged, hot_min_rows=2, max_hot_keys=50, salt_rows=1)
     assert_same_rows(salted, plain.collect())
 
 
@@ -87,7 +87,7 @@ def test_salted_join_handles_hot_keys_on_both_sides(spark):
     right = spark.createDataFrame([("h", i) for i in range(3)] + [("m", j) for j in range(30)] + [(None, 5)],
                                   "k string, rv int")
     expected = left.join(right, "k", "left").collect()
-    got = salted_left_join(left, right, "k", split_right={"m"}, split_left={"h"}, buckets=5)
+    got = salted_left_join(left, right, "k", split_right={"m": 5}, split_left={"h": 5}, salt_rows=1)
     assert_same_rows(got, expected)
 
 
@@ -96,7 +96,17 @@ def test_salted_join_salts_from_row_values(spark, capsys):
     # task puts every row in the same bucket as before.
     left = spark.createDataFrame([("h", i) for i in range(40)] + [("h", 1), ("x", 0)], "k string, lv int")
     right = spark.createDataFrame([("h", 7), ("x", 8)], "k string, rv int")
-    got = salted_left_join(left.repartition(3), right, "k", split_left={"h"}, buckets=4)
+    got = salted_left_join(left.repartition(3), right, "k", split_left={"h": 4}, salt_rows=1)
     got.explain(extended=True)
     assert "rand(" not in capsys.readouterr().out
     assert_same_rows(got, left.join(right, "k", "left").collect())
+
+
+def test_salted_join_keeps_rows_without_matches_and_copies(spark):
+    """Keys listed as hot without right rows keep their left rows; copies come back as often as they were."""
+    left = spark.createDataFrame([("gone", 1), ("storm", 2), ("storm", 2), (None, 3), ("cold", 4)], "k string, a int")
+    right = spark.createDataFrame([("storm", 7)] * 40 + [("storm", None)] * 3 + [("cold", 9), (None, 1)], "k string, b int")
+    got = salted_left_join(left, right, "k", split_right={"gone": 9, "storm": 43}, salt_rows=5)
+    plain = left.join(right, "k", "left")
+    assert got.columns == plain.columns and got.count() == plain.count()
+    assert got.exceptAll(plain).isEmpty() and plain.exceptAll(got).isEmpty()

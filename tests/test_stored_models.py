@@ -21,8 +21,7 @@ def base(spark, tiny_dir, tmp_path_factory):
 def test_same_input_loads_and_changed_input_refits(spark, base, monkeypatch):
     fits, fit = [], UpliftLearner.fit
     monkeypatch.setattr(UpliftLearner, "fit", lambda self, mart: fits.append(1) or fit(self, mart))
-    first = training.fitted_model(spark, base)
-    again = training.fitted_model(spark, base)
+    first, again = (training.fitted_model(spark, base, most_listed=0) for _ in range(2))
     assert len(fits) == 1 and again.to_dict() == first.to_dict()
     assert again.effects.exceptAll(first.effects).isEmpty()
     spark.read.parquet(f"{base}/subscriptions.parquet").limit(50).write.mode("append").parquet(f"{base}/subscriptions.parquet")
@@ -39,7 +38,8 @@ def test_a_model_cut_short_is_not_found(spark, tmp_path):
 
 def test_tabled_and_listed_coefficients_score_alike(spark, base):
     mart = training.account_mart_from_dir(spark, base).cache()
-    listed, tabled = (UpliftLearner(tabled=t).fit(mart) for t in (None, "plan_tier"))
+    listed, tabled = (UpliftLearner(tabled="plan_tier", most_listed=n).fit(mart) for n in (500, 0))
+    assert listed.tabled is None and tabled.tabled == "plan_tier"
     columns = ["account_id", "p0", "p1", "cate"]
     sums = [m.transform(mart).select(*columns).agg(F.sum("p0"), F.sum("p1"), F.sum(F.abs("cate"))).first() for m in (listed, tabled)]
     assert tuple(sums[0]) == pytest.approx(tuple(sums[1]), abs=1e-5)
@@ -53,7 +53,7 @@ def test_a_table_that_lacks_the_other_features(spark, base, tmp_path):
     mart = training.account_mart_from_dir(spark, base)
     mart.select("account_id", *chosen, *flags).write.parquet(str(tmp_path / "alone"))
     alone = spark.read.parquet(str(tmp_path / "alone"))
-    model = UpliftLearner(chosen[:2], chosen[2:], tabled="plan_tier").fit(alone)
+    model = UpliftLearner(chosen[:2], chosen[2:]).fit(alone)
     scored = model.transform(alone)
     assert scored.where("cate is not null").count() == mart.where(usable_row(chosen)).count() > 0
     with pytest.raises(ValueError, match="tabled"):
