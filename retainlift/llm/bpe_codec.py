@@ -25,7 +25,7 @@ from .shared import read_file, stored
 from .token_records import separator_of, word_ids
 
 # Words, repeats counted, after which a chunk is closed.
-CHUNK_WORDS = 500_000
+CHUNK_WORDS = 2_000_000
 # In the table of pieces: what ends a piece, and what stands for an id without one.
 END_OF_PIECE, NO_PIECE = "\x1e", "\x1f"
 
@@ -37,15 +37,21 @@ def _tokenizer(model: bytes) -> tokenizers.Tokenizer:
     return tokenizer
 
 
+def _squeeze(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _expand(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Unsigned 32-bit numbers, compressed; their equal high bytes stand together."""
-    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+    return _squeeze(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.ascontiguousarray(np.frombuffer(_expand(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 class _Chunk:
@@ -71,7 +77,7 @@ class _Chunk:
         bucket = np.fromiter((zlib.crc32(w) % buckets for w in words), np.uint32, len(words))
         by_bucket = np.argsort(bucket, kind="stable")
         found, first = np.unique(bucket[by_bucket], return_index=True)
-        lists = [b" ".join(part) for part in np.split(words[by_bucket], first[1:])] if len(words) else []
+        lists = [_squeeze(b" ".join(part)) for part in np.split(words[by_bucket], first[1:])] if len(words) else []
         head = {"chunk": chunk, "bucket": -1, "doc_ids": ",".join(self.doc_ids), "sizes": _pack(np.array([len(t) for t in self.texts])),
                 "data": _pack(rank[numbers]), "places": _pack(by_bucket)}
         return pd.DataFrame([head] + [{"chunk": chunk, "bucket": int(b), "data": w} for b, w in zip(found, lists)])
@@ -105,7 +111,7 @@ def _encoded_words(lists: DataFrame, model: bytes) -> DataFrame:
             for row in batch.itertuples():
                 if row.bucket != bucket:
                     bucket, known = row.bucket, {}
-                words = row.data.split(b" ")
+                words = _expand(row.data).split(b" ")
                 new = [w for w in words if w not in known]
                 known.update(zip(new, word_ids(tokenizer, [w.decode("utf-8", "replace") for w in new], separator, "<u4")))
                 ids = [known[w] for w in words]
@@ -152,8 +158,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     encode = _tokenizer(model).encode
     if encode("a b", add_special_tokens=False).ids != [i for w in "ab" for i in encode(w, add_special_tokens=False).ids]:
         raise ValueError("the tokenizer keeps white space: its words can't be encoded one by one")
-    # several buckets a task, so that tasks come out even
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = stored(_chunks(docs, buckets), "chunks")
     words = _encoded_words(chunks.where("bucket >= 0"), model)
     return (chunks.where("bucket < 0").unionByName(words, allowMissingColumns=True)

@@ -11,12 +11,19 @@ from pyspark.sql.window import Window
 from ..session import scratch_path
 
 
+# Most bytes that a Python worker gets at once.  Spark's own limit is 64 MB, which
+# takes several times as much memory once it has become text on both sides.
+BATCH_BYTES = 8 * 2 ** 20
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet into the shared checkpoint folder and read it back.
 
-    This cuts the lineage: a lost executor costs a re-read, not a re-run.
+    This cuts the lineage: a lost executor costs a re-read, not a re-run.  From
+    here on the session sends whole texts to Python workers in small batches.
     """
     spark = df.sparkSession
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     path = scratch_path(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
