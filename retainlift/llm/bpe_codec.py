@@ -25,7 +25,7 @@ from .shared import read_file, stored
 from .token_records import separator_of, word_ids
 
 # Words, repeats counted, after which a chunk is closed.
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 1_000_000
 # In the table of pieces: what ends a piece, and what stands for an id without one.
 END_OF_PIECE, NO_PIECE = "\x1e", "\x1f"
 
@@ -86,13 +86,13 @@ class _Chunk:
 CHUNKS = "chunk long, bucket int, doc_ids string, sizes binary, data binary, places binary"
 
 
-def _chunks(docs: DataFrame, buckets: int) -> DataFrame:
+def _chunks(docs: DataFrame, buckets: int, most_words: int) -> DataFrame:
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, n, chunk = TaskContext.get().partitionId(), 0, _Chunk()
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 chunk.add(doc_id or "", text or "")
-                if chunk.words >= CHUNK_WORDS:
+                if chunk.words >= most_words:
                     yield chunk.rows((part << 32) + n, buckets)
                     n, chunk = n + 1, _Chunk()
         if chunk.doc_ids:
@@ -159,7 +159,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     if encode("a b", add_special_tokens=False).ids != [i for w in "ab" for i in encode(w, add_special_tokens=False).ids]:
         raise ValueError("the tokenizer keeps white space: its words can't be encoded one by one")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = stored(_chunks(docs, buckets), "chunks")
+    chunks = stored(_chunks(docs, buckets, CHUNK_WORDS), "chunks")
     words = _encoded_words(chunks.where("bucket >= 0"), model)
     return (chunks.where("bucket < 0").unionByName(words, allowMissingColumns=True)
             .groupBy("chunk").applyInPandas(_joined, "doc_id long, ids array<int>"))
