@@ -23,7 +23,7 @@ from .operators.staging import stage_tickets as _stage_tickets, stage_touches as
 from .operators.staging import stage_usage as _stage_usage
 from .operators.learner import UpliftLearner, holdout_validation as _holdout_validation, propensity_against_reference
 from .plans import nightly, training
-from .plans.warehouse import warehouse_build as _warehouse_build
+from .plans.warehouse import clean_warehouse_build as _clean_warehouse_build, warehouse_build as _warehouse_build
 from .session import scratch_path
 from .sources.catalog import publish_table, relation_sizes
 from .sources.tables import read_raw, read_raw_tables, read_table, write_table
@@ -83,6 +83,11 @@ def warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return _warehouse_build(spark, base_dir, scratch_path(spark, "warehouse_mart"))
 
 
+def clean_account_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per account from cleaned tables that pass every check."""
+    return _clean_warehouse_build(spark, base_dir)
+
+
 def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the mart as headered text and return the export read back as text."""
     path = scratch_path(spark, "mart_csv")

@@ -6,11 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.cleaning import clean_mart, clean_tables
 from ..operators.mart import build_account_mart
 from ..operators.quality import QUALITY_CHECKS_CTE, key_counts, mart_checks, staging_checks
 from ..operators.staging import stage_all
+from ..session import scratch_path
+from ..sources.catalog import publish_table
 from ..sources.tables import read_raw_tables, read_table, write_table
 
+CLEAN_MART, QUARANTINE = "clean_account_mart", "quarantined_rows"
+
 
 def warehouse_build(spark: SparkSession, raw_dir: str, mart_path: str) -> DataFrame:
     """Run the build and return the check report.
@@ -33,6 +38,30 @@ def warehouse_build(spark: SparkSession, raw_dir: str, mart_path: str) -> DataFr
     return report.unionByName(mart_checks(read_table(spark, mart_path)))
 
 
+def _require(checks: DataFrame) -> None:
+    failed = [f"{r.model}.{r.column} {r.check}" for r in checks.where("not passed").collect()]
+    if failed:
+        raise ValueError(f"checks failed: {', '.join(failed)}")
+
+
+def clean_warehouse_build(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Clean the raw tables, check them, and publish a mart with one row per account.
+
+    The table ``quarantined_rows`` says which raw rows were left out and why.  All staging checks run
+    before the mart is built and its own checks run on the stored table; a failed one is an error.
+    """
+    cleaned, quarantined = clean_tables(read_raw_tables(spark, raw_dir))
+    publish_table(quarantined, QUARANTINE)
+    for model, rows in cleaned.items():
+        path = scratch_path(spark, f"clean-{model}")
+        write_table(rows, path)
+        cleaned[model] = read_table(spark, path)
+    _require(staging_checks(cleaned))
+    mart = publish_table(clean_mart(cleaned), CLEAN_MART)
+    _require(mart_checks(mart))
+    return mart
+
+
 # Reference SQL (DuckDB dialect): staging checks, plus the mart checks only
 # when every staging check passes.
 WAREHOUSE_BUILD_SQL = "with " + QUALITY_CHECKS_CTE + """
