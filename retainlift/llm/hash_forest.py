@@ -63,7 +63,9 @@ def _search(block: pd.DataFrame, neighbours: int, trees: int, enough: int, seed:
             scores = units[at] @ query
             if len(at) > 4 * neighbours:  # all that can be among the nearest, ties included
                 least = np.partition(scores, -4 * neighbours)[-4 * neighbours]
-                at, scores = at[scores >= least], scores[scores >= least]
+                at = at[scores >= least - 1e-9]
+            # row by row, so that equal vectors get equal scores; a matrix product may differ in the last bit
+            scores = np.einsum("ij,j->i", units[at], query)
             best = pd.DataFrame({"query_id": query_id, "vec_id": ids[at], "score": scores})
             found.append(best.sort_values(["score", "vec_id"], ascending=[False, True])
                          .drop_duplicates("vec_id").head(neighbours))

@@ -72,6 +72,16 @@ def test_neighbours_match_brute_force(vectors):
     assert nearest_neighbours(held.limit(0), held.limit(0)).count() == 0
 
 
+def test_equal_vectors_rank_by_id(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.tile(rng.normal(size=(30, 67)), (9, 1)))]
+    held = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {(r.query_id, r["rank"]): r.vec_id for r in nearest_neighbours(held, held, neighbours=5).collect()}
+    for query in range(270):
+        copies = [i for i in range(query % 30, 270, 30) if i != query]
+        assert [found[query, rank] for rank in range(1, 6)] == copies[:5]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 160)] + [(200, 200), (None, 3), (7, 2)]
     found = connected_components(spark.createDataFrame(links, "u long, v long")).collect()
