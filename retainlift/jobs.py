@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .columns import FREE_TEXT_FEATURE, KEY, MART_COLUMNS, RAW_TABLES
+from .columns import FREE_TEXT_FEATURE, KEY, MART_COLUMNS, SYNCED_AT
 from .operators import experiment, features, quality, quarantine, reports, score_runs
 from .operators.decisions import value_gate
+from .operators.load_checks import check_new_loads
 from .operators.mart import account_mart_from_dir, build_account_mart
+from .operators.outreach_features import features_at_outreach as _features_at_outreach
 from .operators.profiling import approx_distinct_keys as _approx_distinct_keys
 from .operators.profiling import hot_accounts as _hot_accounts
 from .operators.profiling import raw_table_profile as _raw_table_profile
@@ -25,7 +27,7 @@ from .operators.learner import UpliftLearner, holdout_validation as _holdout_val
 from .plans import nightly, training
 from .plans.warehouse import clean_warehouse_build as _clean_warehouse_build, warehouse_build as _warehouse_build
 from .session import scratch_path
-from .sources.catalog import publish_table, relation_sizes
+from .sources.catalog import changed_rows, publish_table, relation_sizes, table_versions
 from .sources.tables import read_raw, read_raw_tables, read_table, write_table
 from .sources.text_files import read_raw_text, read_text_table, write_text_table
 
@@ -88,6 +90,15 @@ def clean_account_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     return _clean_warehouse_build(spark, base_dir)
 
 
+def mart_version_changes(spark: SparkSession, base_dir: str, before: str = "2026-07-01 00:00:00") -> DataFrame:
+    """Publish the mart as it was ``before`` and as it is now; list the rows that changed."""
+    name, raw = "versioned_account_mart", _raw(spark, base_dir)
+    past = {t: df.where(F.col(SYNCED_AT) < F.lit(before).cast("timestamp")) for t, df in raw.items()}
+    for tables in (past, raw):
+        publish_table(build_account_mart(stage_all(tables)), name)
+    return changed_rows(*[read_table(spark, path) for path in table_versions(spark, name)[-2:]])
+
+
 def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the mart as headered text and return the export read back as text."""
     path = scratch_path(spark, "mart_csv")
@@ -115,6 +126,14 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.quality_report(staged, build_account_mart(staged))
 
 
+def quality_by_load(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """All checks at the end of each day's load.
+
+    With the folder of an earlier run as ``store``, only loads that it doesn't know are read and checked.
+    """
+    return check_new_loads(spark, _raw(spark, base_dir), store or scratch_path(spark, "load_checks"))
+
+
 def not_null_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.not_null_failures(_staged(spark, base_dir))
 
@@ -208,6 +227,13 @@ def one_hot_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.one_hot(features.model_frame(mart, None), stats["bulk"])
 
 
+def one_hot_features_sparse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The set indicators of each usable row, numbered over the levels of the bulk rows."""
+    mart = account_mart(spark, base_dir)
+    levels = features.feature_levels(features.model_frame(mart, 0))
+    return features.sparse_one_hot(features.model_frame(mart, None), levels)
+
+
 def design_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     frame, stats = _bulk_stats(spark, base_dir)
     return features.design_matrix(frame, stats["bulk"])
@@ -245,6 +271,11 @@ def approx_feature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.approx_feature_quantiles(_mart(spark, base_dir))
 
 
+def features_at_outreach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training rows with the features as they were known when outreach was logged."""
+    return _features_at_outreach(_raw(spark, base_dir))
+
+
 def select_pilot(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     return experiment.select_pilot(read_raw(spark, base_dir, "subscriptions"), seed=seed)
 
@@ -272,6 +303,11 @@ def pilot_uplift_curve(spark: SparkSession, base_dir: str) -> DataFrame:
                                          _runs(spark, base_dir)[0])
 
 
+def contact_policy_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    return score_runs.contact_policy_value(stage_subscriptions(spark, base_dir), stage_touches(spark, base_dir),
+                                           _runs(spark, base_dir)[0])
+
+
 # --- the fitted learner ------------------------------------------------------------
 
 def train_uplift_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -340,6 +376,11 @@ def uncalibrated_cate(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.transform(_mart(spark, base_dir), calibrate=False).select(KEY, "p0", "p1", "cate", "quadrant")
 
 
+def score_new_accounts(spark: SparkSession, base_dir: str, since: str = "2026-07-01 00:00:00") -> DataFrame:
+    """Scores of accounts that arrived ``since``, by the learner kept from before."""
+    return training.score_new_accounts(_raw(spark, base_dir), since)
+
+
 def score_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the mart joined with scores and quadrants for reporting tools."""
     path = scratch_path(spark, "scored_accounts")

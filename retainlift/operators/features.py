@@ -22,6 +22,7 @@ from pyspark.sql.window import Window
 
 from ..columns import CATEGORICAL_FEATURES, FEATURES, KEY, NUMERIC_FEATURES
 from ..session import checkpoint_root
+from .joins import hot_key_counts, salted_left_join
 from .mart import MART_CTE, USABLE_SQL_CONDITION
 from .quality import usable_row
 
@@ -214,6 +215,27 @@ def one_hot(frame: DataFrame, stats: FeatureStats) -> DataFrame:
             .select(KEY, "e.feature", "e.level", "e.indicator"))
 
 
+def sparse_one_hot(frame: DataFrame, levels: DataFrame, categorical=CATEGORICAL_FEATURES) -> DataFrame:
+    """``account_id``, ``size`` and ``positions``: the indicators of each row that are 1, by number.
+
+    ``levels`` comes from ``feature_levels``.  Its levels but the baselines are
+    numbered from 0, feature by feature, and joined to the rows: neither the
+    plan nor the output grows with the levels.  Baselines and unknown levels add no number.
+    """
+    counts = {r["feature"]: r["n"] for r in levels.where("not is_baseline").groupBy("feature").agg(F.count("*").alias("n")).collect()}
+    start, numbers = 0, []
+    for c in categorical:
+        number = f"_number_{c}"
+        own = levels.where((F.col("feature") == c) & ~F.col("is_baseline")).select(
+            F.col("level").alias(c), (F.col("position") - 1 + start).cast("int").alias(number))
+        # a usual level holds a large share of the rows
+        common = hot_key_counts({c: frame}, c)[c]
+        frame = salted_left_join(frame, own, c, split_left=common)
+        start += counts.get(c, 0)
+        numbers.append(number)
+    return frame.select(KEY, F.lit(start).cast("int").alias("size"), F.array_sort(F.array_compact(F.array(*numbers))).alias("positions"))
+
+
 def design_matrix(frame: DataFrame, stats: FeatureStats, as_vector: bool = False) -> DataFrame:
     """``account_id`` and ``features``: the model input for each row."""
     arr = F.array(*stats.design_columns())
@@ -305,6 +327,16 @@ select u.account_id, l.feature, l.level,
 from usable u join levels l on l.position > 0
 """
 
+SPARSE_ONE_HOT_SQL = "with " + BULK_STATS_CTE + """, numbered as (
+    select feature, level, cast(row_number() over (order by feature desc, level) - 1 as integer) as number
+    from levels where position > 0
+)
+select u.account_id, cast((select count(*) from numbered) as integer) as size,
+       list_sort(list_filter([p.number, b.number], lambda x: x is not null)) as positions
+from usable u left join numbered p on p.feature = 'plan_tier' and p.level = u.plan_tier
+left join numbered b on b.feature = 'billing_interval' and b.level = u.billing_interval
+"""
+
 DESIGN_MATRIX_SQL = "with " + BULK_STATS_CTE + """
 select z.account_id,
        [z_arr, z_seats, z_login_frequency, z_feature_adoption, z_session_depth, z_ticket_volume, z_severe_tickets]

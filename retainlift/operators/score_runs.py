@@ -82,7 +82,58 @@ def pilot_uplift_curve(subscriptions: DataFrame, touches: DataFrame, scores: Dat
     return curve.withColumn("uplift", uplift).withColumn("saved", F.col("uplift") * F.col("n_treated"))
 
 
+def contact_policy_value(subscriptions: DataFrame, touches: DataFrame, scores: DataFrame, cost: float = 50.0,
+                         roi_multiple: float = 3.0) -> DataFrame:
+    """Revenue that each way of choosing accounts for outreach would save, by the pilot's outcomes.
+
+    Takes staged ``subscriptions`` and ``touches``.  Among the pilot rows that a
+    policy chooses, ``saved`` is the mean revenue lost without outreach less
+    that with it, times the rows; ``net`` takes off ``cost`` for each.  Both are
+    null if a policy's rows lack either arm.  One aggregation covers all policies.
+    """
+    rows = (subscriptions.where("is_churned in (0, 1) and arr is not null").select(KEY, "is_churned", F.col("arr").cast("double").alias("arr"))
+            .join(touches.where("is_pilot = 1 and is_treated in (0, 1)").select(KEY, "is_treated"), KEY)
+            .join(scores.where("cate is not null and not isnan(cate) and quadrant is not null").select(KEY, "cate", "quadrant"), KEY))
+    persuadable = F.col("quadrant") == PERSUADABLE
+    worth_it = F.col("arr") * F.col("cate") >= cost * roi_multiple
+    policies = {"everyone": F.lit(True), "persuadable": persuadable, "value_gate": worth_it, "both": persuadable & worth_it}
+    loss = F.when(F.col("is_churned") == 1, F.col("arr")).otherwise(0.0)
+
+    def sums(chosen):
+        arms = [chosen & (F.col("is_treated") == arm) for arm in (0, 1)]
+        return [f(arm) for f in (F.count_if, lambda arm: F.avg(F.when(arm, loss))) for arm in arms]
+
+    names = ["n_control", "n_treated", "lost_control", "lost_treated"]
+    totals = rows.agg(*[s.alias(f"{p}_{n}") for p, chosen in policies.items() for n, s in zip(names, sums(chosen))])
+    chosen = F.col("n_control") + F.col("n_treated")
+    return (totals.select(F.inline(F.array(*[
+        F.struct(F.lit(p).alias("policy"), *[F.col(f"{p}_{n}").alias(n) for n in names]) for p in policies])))
+        .select("policy", "n_control", "n_treated", ((F.col("lost_control") - F.col("lost_treated")) * chosen).alias("saved"),
+                (cost * chosen).alias("cost"))
+        .withColumn("net", F.col("saved") - F.col("cost")))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables and two runs' scores.
+CONTACT_POLICY_VALUE_SQL = """
+with kept as (
+    select cast(cast(b.arr as decimal(10,2)) as double) as arr, b.churned as y, t.received_cs_touch as w, s.cate, s.quadrant
+    from subscriptions b join cs_touches t using (account_id) join scores_previous s using (account_id)
+    where t.is_pilot = 1 and t.received_cs_touch in (0, 1) and b.churned in (0, 1) and b.arr is not null
+      and s.cate is not null and not isnan(s.cate) and s.quadrant is not null
+), policies as (select unnest(['everyone', 'persuadable', 'value_gate', 'both']) as policy),
+chosen as (
+    select policy, w, case when y = 1 then arr else 0 end as loss from policies, kept
+    where (policy not in ('persuadable', 'both') or quadrant = 'Persuadable')
+      and (policy not in ('value_gate', 'both') or arr * cate >= 150.0)
+), sums as (
+    select policy, count(*) filter (w = 0) as n_control, count(*) filter (w = 1) as n_treated,
+           (avg(loss) filter (w = 0) - avg(loss) filter (w = 1)) * count(*) as saved
+    from chosen group by policy
+)
+select policy, coalesce(n_control, 0), coalesce(n_treated, 0), saved, 50.0 * coalesce(n_control + n_treated, 0) as cost,
+       saved - 50.0 * (n_control + n_treated) as net
+from policies left join sums using (policy)
+"""
 TARGET_LIST_CHANGES_SQL = """
 with before as (select distinct account_id from scores_previous where quadrant = 'Persuadable'),
      now as (select distinct account_id from scores_latest where quadrant = 'Persuadable'),

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..columns import FREE_TEXT_FEATURE, RAW_TABLES
+from ..columns import COHORT, FREE_TEXT_FEATURE, KEY, OUTCOME, RAW_TABLES, SYNCED_AT, TREATMENT
 from ..operators.decisions import label_quadrants, outreach_list, persuadable_list, value_gate
 from ..operators.learner import UpliftLearner, UpliftModel
-from ..operators.mart import account_mart_from_dir
+from ..operators.mart import account_mart, account_mart_from_dir
 from ..operators.reports import mean_pilot_uplift, quadrant_shares
 from ..session import checkpoint_root
+from ..sources.catalog import publish_table
 
 # Part of a stored model's name; raise it when a change makes the learner fit differently.
 LEARNER_VERSION = 1
@@ -49,16 +52,53 @@ def fitted_model(spark: SparkSession, base_dir: str, **params) -> UpliftModel:
     input files and ``params``.  Jobs on the same input load the model; changed
     input or other parameters cause a new fit.
     """
+    return _kept_model(spark, input_fingerprint(spark, base_dir), lambda: account_mart_from_dir(spark, base_dir), params)
+
+
+def _kept_model(spark: SparkSession, fingerprint: str, mart: Callable[[], DataFrame], params: dict) -> UpliftModel:
     params = {"tabled": FREE_TEXT_FEATURE} | params
-    key = json.dumps([LEARNER_VERSION, params, input_fingerprint(spark, base_dir)], sort_keys=True)
+    key = json.dumps([LEARNER_VERSION, params, fingerprint], sort_keys=True)
     path = f"{checkpoint_root(spark).rstrip('/')}/uplift-models/{hashlib.sha256(key.encode()).hexdigest()[:24]}"
     model = stored_model(spark, path)
     if model is None:
-        model = UpliftLearner(**params).fit(account_mart_from_dir(spark, base_dir))
+        model = UpliftLearner(**params).fit(mart())
         model.save(spark, path)
     return model
 
 
+def rows_fingerprint(tables: dict[str, DataFrame]) -> str:
+    """Changes when any row of ``tables`` does; files and the order of rows don't matter."""
+    each = [df.select(F.lit(name).alias("name"), F.xxhash64(F.lit(name), *[F.struct(F.col(c).isNull(), c) for c in df.columns]).alias("own"))
+            for name, df in tables.items()]
+    rows = reduce(DataFrame.union, each)
+    return str(tuple(rows.agg(F.count("*"), F.sum(F.col("own").cast("decimal(38,0)")), F.bit_xor("own")).first()))
+
+
+def score_new_accounts(raw_tables: dict[str, DataFrame], since: str) -> DataFrame:
+    """Score accounts whose first subscription was synced at ``since`` or later, by a learner kept from before.
+
+    The learner is fitted on rows synced before ``since`` and kept under their
+    fingerprint: a later run on the same past loads it, whatever has arrived since, and
+    a changed past causes a new fit.  Returns ``account_id, p0, p1, cate, quadrant``
+    for each mart row of a new account.  Its flags and outcome don't matter; if a feature
+    is missing, the scores are null.
+    """
+    moment = F.lit(since).cast("timestamp")
+    past = {name: df.where(F.col(SYNCED_AT) < moment) for name, df in raw_tables.items()}
+    subscriptions = raw_tables["subscriptions"]
+
+    def past_mart() -> DataFrame:
+        return publish_table(account_mart(past), "account_mart_of_learner")
+
+    model = _kept_model(subscriptions.sparkSession, rows_fingerprint(past), past_mart, {})
+    new = subscriptions.where(F.col(KEY).isNotNull()).join(past["subscriptions"].select(KEY).distinct(), KEY, "left_anti")
+    children = {name: df.join(new.select(KEY).distinct(), KEY, "left_semi") for name, df in raw_tables.items() if name != "subscriptions"}
+    mart = account_mart(children | {"subscriptions": new.select(subscriptions.columns)})
+    # scoring skips rows whose flags are invalid, but needs none of them
+    flags = dict.fromkeys([TREATMENT, COHORT, OUTCOME], F.lit(0))
+    return model.transform(mart.withColumns(flags)).select(KEY, "p0", "p1", "cate", "quadrant")
+
+
 def train_uplift_model(spark: SparkSession, base_dir: str, **params) -> tuple[UpliftModel, DataFrame, DataFrame]:
     """Fit on bulk, calibrate on pilot; report mean pilot uplift and quadrant shares.
 

@@ -6,11 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from retainlift.operators.features import design_matrix, feature_levels, fit_feature_stats, model_frame, one_hot, standardize
+from retainlift import jobs
+from retainlift.operators.features import (SPARSE_ONE_HOT_SQL, design_matrix, feature_levels, fit_feature_stats, model_frame,
+                                           one_hot, sparse_one_hot, standardize)
 from retainlift.operators.logistic import fit_logistic, platt_calibrate
 from retainlift.operators.mart import build_account_mart
 from retainlift.operators.staging import stage_all
 from retainlift.sources.tables import read_raw_tables
+from tests.support import assert_same_rows, duck
 
 
 def test_population_scaling_and_constant_column(spark):
@@ -34,6 +37,23 @@ def test_unseen_level_encodes_like_baseline(spark):
     assert rows[("Enterprise", "Starter")] == 0.0 and rows[("Starter", "Starter")] == 1.0
 
 
+def test_sparse_indicators_match_reference_sql(spark, odd_dir):
+    got = jobs.one_hot_features_sparse(spark, odd_dir).collect()
+    assert_same_rows(got, duck(odd_dir, jobs.account_mart(spark, odd_dir)).execute(SPARSE_ONE_HOT_SQL).fetchall())
+
+
+def test_sparse_indicators_name_set_ones_whatever_the_number_of_levels(spark):
+    rows = spark.range(3_000).selectExpr("cast(id as string) as account_id", "concat('t', id % 1000) as plan_tier",
+                                         "if(id % 2 = 0, 'annual', 'monthly') as billing_interval")
+    levels = feature_levels(rows)
+    unseen = rows.limit(1).selectExpr("'x' as account_id", "'T1' as plan_tier", "'monthly' as billing_interval")
+    found = {r.account_id: (r.size, r.positions) for r in sparse_one_hot(rows.union(unseen), levels).collect()}
+    assert len(found) == 3_001 and found["0"] == (1000, []) and found["x"] == (1000, [999])
+    assert found["1001"] == (1000, [0, 999])  # t1 follows t0
+    none = sparse_one_hot(rows.limit(1), levels.limit(0)).first()
+    assert (none.size, none.positions) == (0, [])
+
+
 def _numpy_logistic(X, y, w, lam):
     """Newton's method on sum w*logloss + lam/2 |beta|^2 (intercept unpenalized)."""
     X1 = np.hstack([np.ones((len(X), 1)), X])

@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from retainlift.columns import RAW_TABLES
+from retainlift.columns import FEATURES, RAW_TABLES
 from retainlift.operators.learner import UpliftLearner
+from retainlift.operators.mart import account_mart
 from retainlift.operators.quality import usable_row
 from retainlift.plans import training
+from retainlift.sources.tables import read_raw_tables
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +32,27 @@ def test_same_input_loads_and_changed_input_refits(spark, base, monkeypatch):
     assert len(fits) == 3
 
 
+def test_new_accounts_are_scored_by_the_learner_of_the_past(spark, tiny_dir, monkeypatch):
+    fits, fit = [], UpliftLearner.fit
+    monkeypatch.setattr(UpliftLearner, "fit", lambda self, mart: fits.append(1) or fit(self, mart))
+    since, raw = "2026-07-01 00:00:00", read_raw_tables(spark, tiny_dir)
+    early = F.col("synced_at") < F.lit(since).cast("timestamp")
+    scores = training.score_new_accounts(raw, since)
+    known = {r[0] for r in raw["subscriptions"].where(early).select("account_id").distinct().collect()}
+    rows = scores.collect()
+    mart = account_mart(raw).where(~F.col("account_id").isin([k for k in known if k]))
+    assert len(rows) == mart.count() > 0 and not known & {r.account_id for r in rows} and len(fits) == 1
+    complete = " and ".join(f"{c} is not null" for c in FEATURES)
+    assert sum(r.cate is not None for r in rows) == mart.where(complete).count() > 0
+    # later rows cause no new fit and change no other account; a changed past does cause one
+    later = raw["subscriptions"].where(~early).limit(1).withColumn("account_id", F.lit("another"))
+    more = training.score_new_accounts(raw | {"subscriptions": raw["subscriptions"].union(later)}, since)
+    assert len(fits) == 1 and sorted(map(str, more.where("account_id <> 'another'").collect())) == sorted(map(str, rows))
+    touches = raw["cs_touches"]
+    training.score_new_accounts(raw | {"cs_touches": touches.union(touches.where(early).limit(1))}, since)
+    assert len(fits) == 2
+
+
 def test_a_model_cut_short_is_not_found(spark, tmp_path):
     assert training.stored_model(spark, str(tmp_path / "none")) is None
     (tmp_path / "half" / "numbers").mkdir(parents=True)
