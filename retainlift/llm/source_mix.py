@@ -75,31 +75,40 @@ def _permuted(i: Column, blocks: Column, epoch: Column, seed: int) -> Column:
     """The ``i``-th block of an epoch, in an order that visits each of ``blocks`` once."""
     prime = F.coalesce(*[F.when(blocks % p != 0, F.lit(p)) for p in PRIMES])
     shift = F.pmod(F.xxhash64("source_key", epoch, F.lit(seed)), blocks)
-    return ((i * (prime % blocks)) % blocks + shift) % blocks
+    # the product outgrows a long once a source has some 9 billion blocks
+    place = (i.cast("decimal(19,0)") * (prime % blocks).cast("decimal(19,0)")) % blocks.cast("decimal(19,0)")
+    return (place.cast("long") + shift) % blocks
 
 
 def drawn_blocks(targets: DataFrame, shards: int, seed: int) -> DataFrame:
-    """``(source_key, slot, block, shard)``: a row for each slot of the mix.
+    """``(source_key, slot, block, most_words, shard)``: a row for each slot of the mix.
 
     A source fills as many slots as its target needs, each in a shard drawn at
     random: so the sources' counts in the shards are multinomial, given that
-    the whole mix meets the targets.
+    the whole mix meets the targets.  The last slot takes ``most_words`` of its
+    block, those still needed.  An epoch visits the full blocks in its own order,
+    then the short one at the end of the stream.
     """
     blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
-    slots = F.round(F.col("target") / F.col("source_size") * blocks).cast("long")
+    wanted = F.round("target").cast("long")
+    rest = wanted % F.col("source_size")
+    slots = F.floor(wanted / F.col("source_size")) * blocks + F.ceil(rest / BLOCK_WORDS)
     # a slice of slots a row, so that one large source is drawn by many tasks
     slice_slots = 10_000
     sliced = targets.where("source_size > 0").select(
-        "source_key", blocks.alias("blocks"), slots.alias("slots")).where("slots > 0").select(
-        "source_key", "blocks", "slots",
+        "source_key", blocks.alias("blocks"), F.floor(F.col("source_size") / BLOCK_WORDS).alias("full"), rest.alias("rest"),
+        slots.alias("slots")).where("slots > 0").select(
+        "source_key", "blocks", "full", "rest", "slots",
         F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / slice_slots))).alias("slice"))
     first = F.col("slice") * slice_slots
     slot = sliced.repartition("source_key", "slice").select(
-        "source_key", "blocks", F.explode(F.sequence(
+        "source_key", "blocks", "full", "rest", "slots", F.explode(F.sequence(
             first, F.least(first + slice_slots, F.col("slots")) - 1)).alias("slot"))
-    epoch = F.floor(F.col("slot") / F.col("blocks"))
-    return slot.select("source_key", "slot", _permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), epoch, seed)
-                       .alias("block"),
+    epoch, i = F.floor(F.col("slot") / F.col("blocks")), F.col("slot") % F.col("blocks")
+    block = F.when(i < F.col("full"), _permuted(i, F.greatest("full", F.lit(1)), epoch, seed)).otherwise(F.col("full"))
+    is_last = (F.col("slot") == F.col("slots") - 1) & (F.col("rest") > 0)
+    return slot.select("source_key", "slot", block.alias("block"),
+                       F.when(is_last, F.col("rest") - i * BLOCK_WORDS).otherwise(BLOCK_WORDS).alias("most_words"),
                        F.pmod(F.xxhash64("source_key", "slot", F.lit(seed)), F.lit(shards)).alias("shard"))
 
 
@@ -128,7 +137,7 @@ def _dealt_parts(rows: DataFrame, targets: DataFrame, shards: int | None, seed:
     first = F.greatest("start", F.col("block") * BLOCK_WORDS)
     return parts.join(drawn, ["source_key", "block"]).select(
         "shard", "source_key", "slot", "row_id", "copies", (first - F.col("start")).alias("first_word"),
-        (F.least("end", (F.col("block") + 1) * BLOCK_WORDS) - first).alias("words"))
+        (F.least("end", F.col("block") * BLOCK_WORDS + F.col("most_words")) - first).alias("words")).where("words > 0")
 
 
 def sharded_mix(docs: DataFrame, shards: int | None = None, weights: tuple[float, ...] = (5, 2, 1),

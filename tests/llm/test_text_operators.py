@@ -110,6 +110,28 @@ def test_mix_meets_targets_and_repeats(docs):
     assert source_mix.mixed_documents(docs).columns == docs.columns
 
 
+def test_small_sources_meet_their_targets_to_the_word(spark):
+    # made-up texts: sources below, at and just above whole blocks
+    sizes = {"a": 1, "b": 250, "c": 256, "d": 257, "e": 700, "f": 2000, "g": 90, None: 513}
+    rows = [(i * 10 + k, s, " ".join(f"w{i}.{k}.{j}" for j in range(n // 3 + (n % 3 if k == 0 else 0))))
+            for i, (s, n) in enumerate(sizes.items()) for k in range(3)]
+    found = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    taken = Counter()
+    for r in found:
+        taken[r.source] += r.taken
+        assert 0 <= r.taken <= 3 * r.size
+    assert {r.source: r.source_size for r in found} == sizes
+    assert all(abs(taken[r.source] - r.target) <= 0.5 for r in found)
+
+
+def test_each_epoch_of_a_very_large_source_visits_other_blocks(spark):
+    blocks = 40_000_000_000
+    order = spark.range(blocks - 5_000, blocks).withColumn("source_key", F.lit("=a")).select(source_mix._permuted(
+        F.col("id"), F.lit(blocks), F.lit(0), 17).alias("block"))
+    found = [r.block for r in order.collect()]
+    assert len(set(found)) == 5_000 and 0 <= min(found) and max(found) < blocks
+
+
 def test_shards_hold_the_words_taken(docs):
     parts = source_mix.sharded_mix(docs, shards=3).collect()
     assert {r.shard for r in parts} == {0, 1, 2}
