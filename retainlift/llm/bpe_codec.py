@@ -3,8 +3,8 @@
 Texts are split into words; a chunk of documents becomes the list of its
 distinct words and, in their place, a row of word numbers.  Only the lists are
 regrouped by word, so that each distinct word of the corpus is encoded once.
-The words' ids then go back to their chunks and are joined to the word numbers
-by position.
+The words' ids then go back to their chunks and are joined to the word numbers,
+which stay where they were written, by position.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .shared import read_file, stored
+from .shared import read_file, stored_by
 from .token_records import separator_of, word_ids
 
 # Words, repeats counted, after which a chunk is closed.
@@ -123,10 +123,9 @@ def _encoded_words(lists: DataFrame, model: bytes) -> DataFrame:
             .mapInPandas(rows, "chunk long, bucket int, sizes binary, data binary"))
 
 
-def _joined(chunk: pd.DataFrame) -> pd.DataFrame:
+def _joined(heads: pd.DataFrame, lists: pd.DataFrame) -> pd.DataFrame:
     """The documents of one chunk, with their words' ids in the words' places."""
-    chunk = chunk.sort_values("bucket")
-    head, lists = chunk.iloc[0], chunk.iloc[1:]
+    head, lists = heads.iloc[0], lists.sort_values("bucket")
     none = np.empty(0, np.int64)
     places = _unpack(head["places"])
     by_bucket = np.concatenate([none, *map(_unpack, lists["sizes"])]).astype(np.int64)
@@ -159,10 +158,10 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     if encode("a b", add_special_tokens=False).ids != [i for w in "ab" for i in encode(w, add_special_tokens=False).ids]:
         raise ValueError("the tokenizer keeps white space: its words can't be encoded one by one")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = stored(_chunks(docs, buckets, CHUNK_WORDS), "chunks")
+    chunks = stored_by(_chunks(docs, buckets, CHUNK_WORDS), "chunks", "chunk")
     words = _encoded_words(chunks.where("bucket >= 0"), model)
-    return (chunks.where("bucket < 0").unionByName(words, allowMissingColumns=True)
-            .groupBy("chunk").applyInPandas(_joined, "doc_id long, ids array<int>"))
+    return (chunks.where("bucket < 0").groupBy("chunk").cogroup(words.groupBy("chunk"))
+            .applyInPandas(_joined, "doc_id long, ids array<int>"))
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -29,6 +29,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, name: str, key: str) -> DataFrame:
+    """As ``stored``, in hash buckets of ``key``: a later grouping by it moves none of these rows.
+
+    Spark knows the buckets of catalog tables only.  The table's entry goes at once;
+    what is returned reads the files.
+    """
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    path = scratch_path(spark, name)
+    table = "stored_" + path.rsplit("-", 1)[1]
+    (df.write.format("parquet").option("compression", "zstd").option("path", path)
+     .bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key).saveAsTable(table))
+    rows = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return rows
+
+
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/documents.parquet")
 
