@@ -21,8 +21,10 @@ from .components import connected_components, smallest_member, spanning_links
 from .shared import small_side, stored, with_group_value
 
 SKETCH_SIZE = 32
-# Documents of a cluster that one task compares with as many others.
-BLOCK_ROWS = 1024
+# One task compares at most so many sets with as many others, of at most so many shingles.
+BLOCK_ROWS, BLOCK_SHINGLES = 4096, 2 ** 21
+# Sets that it compares with as many others at once.
+TILE_ROWS = 1024
 
 
 def shingle_hashes(text: str | None, words_per_shingle: int) -> np.ndarray:
@@ -169,12 +171,26 @@ def similar_rows(left: list[np.ndarray], right: list[np.ndarray], percent: int)
     return np.nonzero(100 * both.astype(np.int64) >= percent * union.astype(np.int64))
 
 
+def _with_a_chance(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``members`` that may be similar to another one, with their ``size``.
+
+    Shingles that no other member has are missing from every intersection but count
+    in every union, so a set with too many of them is similar to none.
+    """
+    own = sets.join(small_side(members), "set_id")
+    alone = (own.select("set_id", F.explode("shingles").alias("value")).groupBy("value")
+             .agg(F.count("*").alias("holders"), F.min("set_id").alias("set_id")).where("holders = 1")
+             .groupBy("set_id").agg(F.count("*").alias("alone")))
+    return (own.select(*members.columns, F.size("shingles").alias("size")).join(alone, "set_id", "left")
+            .where(100 * (F.col("size") - F.coalesce("alone", F.lit(0))) >= percent * F.col("size")).drop("alone"))
+
+
 def _links_of_the_rest(pairs: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that pairs with a hub leave out, between different components.
 
     Sets that meet in lists, directly or through others, form a cluster.
     All that a cluster's largest component does not hold yet are compared with
-    the whole cluster, on full sets and in blocks; each task returns a
+    the cluster's sets of similar size, on full sets and in blocks; each task returns a
     spanning set of the links that it finds, never all pairs.
     """
     clusters = connected_components(pairs.toDF("u", "v")).toDF("set_id", "cluster")
@@ -184,29 +200,42 @@ def _links_of_the_rest(pairs: DataFrame, links: DataFrame, sets: DataFrame, perc
         F.sum("n").alias("n_all"), F.max(F.struct("n", "part")).alias("largest"))
     # a cluster of two has been compared already
     still_open = stored(sizes.where("n_all > 2 and n_all > largest.n").select(
-        "cluster", F.ceil(F.col("n_all") / BLOCK_ROWS).cast("int").alias("all_blocks"),
-        F.ceil((F.col("n_all") - F.col("largest.n")) / BLOCK_ROWS).cast("int").alias("rest_blocks"),
-        F.col("largest.part").alias("largest")), "open-clusters")
+        "cluster", F.col("largest.part").alias("largest")), "open-clusters")
+    open_ones = stored(members.join(small_side(still_open), "cluster").select(
+        "set_id", "cluster", (F.col("part") != F.col("largest")).alias("is_rest")), "open-sets")
+    # similar sets are at most one level of size apart; the levels are a little wider, for rounding
+    width = math.log(100 / min(percent, 99)) * 1.001
+    level = F.floor(F.log("size") / width).cast("int")
+    levelled = stored(_with_a_chance(open_ones, sets, percent).withColumn("own", level).select(
+        "*", F.explode(F.sequence(F.col("own") - 1, F.col("own") + 1)).alias("level")), "levels").select(
+        "set_id", "cluster", "level", "size", (F.col("is_rest") & (F.col("own") == F.col("level"))).alias("is_rest"))
+    rows = F.greatest(F.lit(1), F.least(F.lit(BLOCK_ROWS), F.floor(BLOCK_SHINGLES / F.max("size"))))
+    blocks = stored(levelled.groupBy("cluster", "level").agg(
+        F.ceil(F.count("*") / rows).cast("int").alias("all_blocks"),
+        F.ceil(F.count_if("is_rest") / rows).cast("int").alias("rest_blocks")).where("rest_blocks > 0"), "blocks")
     own = [F.pmod(F.xxhash64("set_id"), F.col(n)).cast("int") for n in ("rest_blocks", "all_blocks")]
     others = [F.sequence(F.lit(0), F.col(n) - 1) for n in ("rest_blocks", "all_blocks")]
-    open_ones = members.join(small_side(still_open), "cluster").select(
-        "set_id", "cluster",
+    placed = levelled.join(small_side(blocks), ["cluster", "level"]).select(
+        "set_id", "cluster", "level",
         F.transform(others[0], lambda i: F.struct(i.alias("i"), own[1].alias("j"))).alias("as_any"),
-        F.when(F.col("part") != F.col("largest"), F.transform(
+        F.when(F.col("is_rest"), F.transform(
             others[1], lambda j: F.struct(own[0].alias("i"), j.alias("j")))).alias("as_rest"))
-    dealt = open_ones.select("set_id", "cluster", F.lit(False).alias("is_rest"), F.inline("as_any")).union(
-        open_ones.select("set_id", "cluster", F.lit(True), F.inline("as_rest")))
+    dealt = placed.select("set_id", "cluster", "level", F.lit(False).alias("is_rest"), F.inline("as_any")).union(
+        placed.select("set_id", "cluster", "level", F.lit(True), F.inline("as_rest")))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         rest, every = block[block["is_rest"]], block[~block["is_rest"]]
         found = pd.DataFrame({"u": [], "v": []}, dtype="int64")
-        if len(rest) and len(every):
-            i, j = similar_rows(list(rest["shingles"]), list(every["shingles"]), percent)
-            found = spanning_links(rest["set_id"].to_numpy()[i], every["set_id"].to_numpy()[j])
+        for a in range(0, len(rest), TILE_ROWS):
+            for b in range(0, len(every), TILE_ROWS):
+                left, right = rest.iloc[a:a + TILE_ROWS], every.iloc[b:b + TILE_ROWS]
+                i, j = similar_rows(list(left["shingles"]), list(right["shingles"]), percent)
+                found = spanning_links(np.r_[found["u"], left["set_id"].to_numpy()[i]],
+                                       np.r_[found["v"], right["set_id"].to_numpy()[j]])
         return found
 
     return (dealt.join(sets, "set_id")
-            .groupBy("cluster", "i", "j").applyInPandas(compare, "u long, v long"))
+            .groupBy("cluster", "level", "i", "j").applyInPandas(compare, "u long, v long"))
 
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:

@@ -71,6 +71,25 @@ def test_one_row_of_each_group_stays(docs):
     assert minhash_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_sets_that_resemble_nothing_are_not_compared(spark):
+    rng = np.random.default_rng(4)
+    base = np.arange(400)
+    # made-up copies of one set, most of them with a fifth of their values changed
+    sets = [np.unique(np.r_[rng.permutation(base)[:400 - new], rng.integers(10 ** 6, 10 ** 12, new)])
+            for new in [80] * 60 + [10] * 5]
+    rows = spark.createDataFrame([(i, s.tolist()) for i, s in enumerate(sets)], "set_id long, shingles array<long>")
+    members = rows.selectExpr("set_id", "1L as cluster", "true as is_rest")
+    left = minhash_dedup._with_a_chance(members, rows, 85).collect()
+    assert {(r.set_id, r.size) for r in left} == {(i, len(sets[i])) for i in range(60, 65)}
+
+
+def test_small_blocks_find_the_same_groups(docs, monkeypatch):
+    usual = minhash_dedup.near_duplicates(docs, 3, 60).collect()
+    monkeypatch.setattr(minhash_dedup, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(minhash_dedup, "TILE_ROWS", 2)
+    assert sorted(minhash_dedup.near_duplicates(docs, 3, 60).collect(), key=str) == sorted(usual, key=str)
+
+
 def test_blocks_of_a_cluster_find_exact_links():
     rng = np.random.default_rng(3)
     sets = [np.unique(rng.integers(0, 60, 50)) for _ in range(40)]
