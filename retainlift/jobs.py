@@ -338,7 +338,7 @@ def propensity_scores_reference(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def holdout_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _holdout_validation(account_mart(spark, base_dir))
+    return _holdout_validation(account_mart(spark, base_dir), tabled=FREE_TEXT_FEATURE)
 
 
 def chosen_feature_learner(spark: SparkSession, base_dir: str, numeric=("login_frequency", "ticket_volume"),

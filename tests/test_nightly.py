@@ -3,6 +3,7 @@
 import pytest
 
 from retainlift import jobs
+from retainlift.columns import FREE_TEXT_FEATURE
 from retainlift.operators.learner import UpliftLearner
 from retainlift.plans import nightly
 from retainlift.sources.catalog import publish_table
@@ -56,3 +57,10 @@ def test_holdout_and_reference(spark, tiny_dir):
         assert 0 < r.brier < 0.5 and r.base_brier == pytest.approx(r.churn_rate * (1 - r.churn_rate))
     rows = jobs.propensity_scores_reference(spark, tiny_dir)
     assert rows.where("reference <= 0 or reference >= 1 or abs(fitted - reference - difference) > 1e-12").isEmpty()
+
+
+def test_holdout_keeps_free_text_in_a_table(spark, tiny_dir, monkeypatch):
+    asked = {}
+    monkeypatch.setattr(jobs, "_holdout_validation", lambda mart, **params: asked.update(params))
+    jobs.holdout_validation(spark, tiny_dir)
+    assert asked["tabled"] == FREE_TEXT_FEATURE
