@@ -61,6 +61,10 @@ MODELS = ["propensity", "control", "treated"]
 EFFECTS = "_effects"
 
 
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(F.col(text).cast("binary"), 256))
+
+
 @dataclass
 class UpliftModel:
     """A fitted learner: statistics, three regressions and two calibrators."""
@@ -83,8 +87,9 @@ class UpliftModel:
         """``df`` with what the tabled feature adds to each margin, which the columns below need."""
         if self.effects is None:
             return df
-        effects = self.effects.select(F.col("level").alias(self.tabled), F.struct(*MODELS).alias(EFFECTS))
-        return df.join(effects, self.tabled, "left").select(*df.columns, EFFECTS)
+        # levels may be long texts, so their digests are joined
+        effects = self.effects.select(_digest("level").alias("_level"), F.struct(*MODELS).alias(EFFECTS))
+        return df.join(effects, _digest(self.tabled) == F.col("_level"), "left").select(*df.columns, EFFECTS)
 
     def _effect(self, name: str) -> Column:
         return F.lit(0.0) if self.effects is None else F.coalesce(F.col(EFFECTS)[name], F.lit(0.0))
@@ -296,12 +301,15 @@ class UpliftLearner:
 
         # 4. Platt calibration of each arm model on that arm's pilot rows.
         if self.calibrate:
-            pilot = model.with_effects(self._pilot)
-            for arm in (0, 1):
-                rows = pilot.where(F.col("w") == arm)
-                a, c, nr, n1 = platt_calibrate(rows, model.margin(arm), F.col("y"),
-                                               self.max_iter, self.tol, self.solver)
-                model.calibrators[arm] = Calibrator(a, c, nr, n1, True)
+            own = F.when(F.col("w") == 0, model.margin(0)).otherwise(model.margin(1))
+            pilot = model.with_effects(self._pilot).select("w", "y", own.alias("m")).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                for arm in (0, 1):
+                    a, c, nr, n1 = platt_calibrate(pilot.where(F.col("w") == arm), F.col("m"), F.col("y"),
+                                                   self.max_iter, self.tol, self.solver)
+                    model.calibrators[arm] = Calibrator(a, c, nr, n1, True)
+            finally:
+                pilot.unpersist()
         return model
 
     def _fit_one(self, model: UpliftModel, name: str, rows: DataFrame, stats: FeatureStats, label: Column,

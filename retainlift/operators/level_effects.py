@@ -4,7 +4,8 @@ A row has one level of the feature, so in Newton's system the levels' own
 part is diagonal: given the other coefficients, each level's step follows from
 that level's sums alone.  Those steps are eliminated where the sums are, in
 Spark, and the driver solves only what is left, a system of the numeric columns
-and small text features.  The levels' coefficients stay in a table.
+and small text features.  The levels' coefficients stay in a table.  While fitting,
+a hash that no two levels share stands for each level, so that long texts aren't sent on every pass.
 """
 
 from __future__ import annotations
@@ -39,15 +40,24 @@ def _pairs(names: list[str]) -> dict[tuple[int, int], tuple[int, int] | None]:
     return {(i, j): of(i, j) for i in range(len(names)) for j in range(i, len(names))}
 
 
-def _level_sums(rows: DataFrame, effects: DataFrame, k: int, held: list[tuple[int, int]]) -> DataFrame:
-    """Per level: its coefficient ``u``, loss, gradient ``g*`` and curvature ``h*`` at the present coefficients."""
-    # the other coefficients travel with each level, so that every pass runs the same compiled plan
+def _own_seed(levels: DataFrame) -> int:
+    """A seed with which no two of ``levels`` have the same hash."""
+    seed = 0
+    while not levels.groupBy(F.xxhash64(F.lit(seed), "level")).agg(F.count("*").alias("n")).where("n > 1").isEmpty():
+        seed += 1
+    return seed
+
+
+def _level_sums(rows: DataFrame, effects: DataFrame, b: np.ndarray, held: list[tuple[int, int]]) -> DataFrame:
+    """Per level: its coefficient ``u``, loss, gradient ``g*`` and curvature ``h*`` with the other coefficients ``b``."""
+    # those travel as a row, so that every pass runs the same compiled plan
+    k, others = len(b), rows.sparkSession.createDataFrame([(b.tolist(),)], "b array<double>")
     margin = " + ".join(["u", *(f"b[{i}] * x{i}" for i in range(k))])
-    at = (rows.join(effects, "level").selectExpr("*", f"{margin} AS m").selectExpr("*", "1D / (1D + exp(-m)) AS s")
+    at = (rows.join(effects, "key").crossJoin(F.broadcast(others)).selectExpr("*", f"{margin} AS m").selectExpr("*", "1D / (1D + exp(-m)) AS s")
           .selectExpr("*", "w * s * (1D - s) AS h", "w * (s - t) AS g"))
     sums = {"weight": "w", "loss": "w * (log1p(exp(-abs(m))) + greatest(m, 0D) - t * m)",
             **{f"g{i}": f"g * x{i}" for i in range(k)}, **{f"h{i}_{j}": f"h * x{i} * x{j}" for i, j in held}}
-    return _stored(at.groupBy("level").agg(F.first("u").alias("u"), F.first("baseline").alias("baseline"),
+    return _stored(at.groupBy("key").agg(F.first("u").alias("u"), F.first("baseline").alias("baseline"),
                                            *[F.expr(f"sum({value})").alias(name) for name, value in sums.items()]))
 
 
@@ -64,20 +74,18 @@ def fit_with_levels(df: DataFrame, design: list[Column], names: list[str], label
     """
     k, penalty, pairs = len(design) + 1, 1.0 / C, _pairs(["", *names])
     held = sorted({pair for pair in pairs.values() if pair})
-    rows = df.select(F.col(level).alias("level"), F.lit(1.0).alias("x0"),
-                     *[x.cast("double").alias(f"x{i}") for i, x in enumerate(design, 1)],
-                     label.cast("double").alias("t"), weight.cast("double").alias("w")).where("level is not null")
-    levels = rows.select("level").distinct()
+    levels = _stored(df.select(F.col(level).alias("level")).where("level is not null").distinct())
     first = levels.agg(F.min("level")).first()[0]
     if first is None:
         raise ValueError("cannot fit a model on no rows")
-
-    def coefficients(b: np.ndarray) -> Column:
-        return F.array(*[F.lit(float(x)) for x in b]).alias("b")
-
+    seed = _own_seed(levels)
+    levels = levels.withColumn("key", F.xxhash64(F.lit(seed), "level"))
+    rows = df.where(F.col(level).isNotNull()).select(F.xxhash64(F.lit(seed), level).alias("key"), F.lit(1.0).alias("x0"),
+                     *[x.cast("double").alias(f"x{i}") for i, x in enumerate(design, 1)],
+                     label.cast("double").alias("t"), weight.cast("double").alias("w"))
     b = np.zeros(k)
-    sums = _level_sums(rows, _stored(levels.select("level", F.lit(0.0).alias("u"), (F.col("level") == first).alias("baseline"),
-                                                   coefficients(b))), k, held)
+    sums = _level_sums(rows, _stored(levels.select("key", F.lit(0.0).alias("u"), (F.col("level") == first).alias("baseline"))),
+                       b, held)
     # what a level's coefficient adds to the penalized gradient, and the inverse of its curvature
     own = {"gu": f"g0 + {penalty}D * u", "inverse": f"if(baseline, 0D, 1D / (h0_0 + {penalty}D))"}
     left = {"weight": "weight", "loss": f"loss + {penalty / 2}D * u * u", "decrement": "gu * gu * inverse",
@@ -96,10 +104,10 @@ def fit_with_levels(df: DataFrame, design: list[Column], names: list[str], label
         step = np.linalg.lstsq(H + np.diag(ridge), g, rcond=None)[0]
         return row["loss"] + 0.5 * float(ridge @ (b * b)), step, row["decrement"] + float(g @ step), row["weight"]
 
-    def moved(sums: DataFrame, b: np.ndarray, step: np.ndarray, share: float) -> DataFrame:
+    def moved(sums: DataFrame, step: np.ndarray, share: float) -> DataFrame:
         known = " + ".join(f"h0_{i} * {float(x)!r}D" for i, x in enumerate(step))
         return sums.selectExpr("*", *[f"{value} AS {name}" for name, value in own.items()]).select(
-            "level", F.expr(f"u - {share}D * inverse * (gu - ({known}))").alias("u"), "baseline", coefficients(b - share * step))
+            "key", F.expr(f"u - {share}D * inverse * (gu - ({known}))").alias("u"), "baseline")
 
     loss, step, decrement, total = reduced(sums, b)
     if total <= 0:
@@ -107,21 +115,21 @@ def fit_with_levels(df: DataFrame, design: list[Column], names: list[str], label
     for passes in range(1, max_iter + 1):
         # a step shorter than this is followed by one below tol, as Newton's method converges quadratically
         last = decrement * C < tol
-        share, effects = 1.0, moved(sums, b, step, 1.0)
+        share, effects = 1.0, moved(sums, step, 1.0)
         if last:
             b = b - step
             break
         while True:
-            new = _level_sums(rows, effects, k, held)
+            new = _level_sums(rows, effects, b - share * step, held)
             new_loss, new_step, decrement, _ = reduced(new, b - share * step)
             if new_loss <= loss + 1e-12 * max(1.0, abs(loss)) or share < 1e-6:
                 break
             share /= 2
-            effects = moved(sums, b, step, share)
+            effects = moved(sums, step, share)
         b, sums, loss, step = b - share * step, new, new_loss, new_step
     else:
         raise ValueError(f"the logistic fit has not converged after {max_iter} passes")
     if not np.isfinite(b).all():
         raise ValueError("logistic fit diverged (separable or degenerate data)")
     fit = LogisticFit(list(names), b[1:].tolist(), float(b[0]), passes, float(total), penalty / total)
-    return fit, _stored(effects.where("not baseline").select("level", F.col("u").alias("coefficient")))
+    return fit, _stored(levels.join(effects.where("not baseline"), "key").select("level", F.col("u").alias("coefficient")))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from retainlift.operators import level_effects
 from retainlift.operators.level_effects import fit_with_levels
 from retainlift.operators.logistic import fit_logistic
 
@@ -42,3 +43,17 @@ def test_a_hundred_thousand_levels(spark):
     gradient = F.sum(F.col("w") * (1 / (1 + F.exp(-margin)) - F.col("y"))) + F.first("coefficient")
     worst = df.join(effects, df["tier"] == effects["level"]).groupBy("tier").agg(F.abs(gradient).alias("g")).agg(F.max("g")).first()[0]
     assert worst < 1e-6
+
+
+def test_passes_send_no_texts(spark, monkeypatch):
+    sent, usual = [], level_effects._level_sums
+
+    def watched(rows, effects, *rest):
+        sent.append({kind for _, kind in rows.dtypes + effects.dtypes})
+        return usual(rows, effects, *rest)
+
+    monkeypatch.setattr(level_effects, "_level_sums", watched)
+    df = made_up_rows(spark, 300, 5)
+    _, effects = fit_with_levels(df, [F.col("a")], ["a"], F.col("y"), F.col("w"), "tier")
+    assert sent and set().union(*sent) == {"bigint", "double", "boolean"}
+    assert sorted(r.level for r in effects.collect()) == [f"level {i:06d}" for i in range(1, 5)]
