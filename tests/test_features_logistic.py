@@ -142,3 +142,16 @@ def test_many_levels_and_no_rows(spark, bulk):
     empty = fit_feature_stats(frame.limit(0))
     assert standardize(frame.limit(0), empty["bulk"]).count() == 0
     assert design_matrix(frame.limit(0), empty["bulk"]).count() == 0
+
+
+def test_plans_of_indicators_do_not_grow_with_the_levels(spark):
+    rows = spark.range(2_000).selectExpr("cast(id as string) as account_id", "format_string('t%04d', id) as plan_tier", "id as x")
+    sizes = []
+    for n in (10, 2_000):
+        stats = fit_feature_stats(rows.limit(n).withColumn("w", F.lit(0)), ["x"], ["plan_tier"], by_arm=False)["bulk"]
+        dense, long = design_matrix(rows.limit(3), stats), one_hot(rows.limit(3), stats)
+        assert {r.account_id: r.features[1:] for r in dense.collect()} == {
+            str(i): [float(j == i) for j in range(1, n)] for i in range(3)}
+        assert long.count() == 3 * (n - 1) and long.agg(F.sum("indicator")).first()[0] == 2
+        sizes.append([len(df._jdf.queryExecution().analyzed().toString()) for df in (dense, long)])
+    assert all(large < small + 200 for small, large in zip(*sizes))
