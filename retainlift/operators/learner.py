@@ -355,12 +355,18 @@ def calibrate_arms(pilot: DataFrame, margin_col: str, treat_col: str = "is_treat
     """One Platt calibrator per arm on pilot rows: ``(is_treated, n_rows, n_churned, slope, offset)``."""
     spark = pilot.sparkSession
     rows = []
-    for arm in (0, 1):
-        part = pilot.where(F.col(treat_col) == arm)
-        if part.limit(1).count() == 0:
-            continue
-        a, c, n, n1 = platt_calibrate(part, F.col(margin_col), F.col(outcome_col))
-        rows.append((arm, n, n1, a, c))
+    # every pass of the fits reads these
+    kept = pilot.select(F.col(treat_col).alias("w"), F.col(margin_col).alias("m"), F.col(outcome_col).alias("y")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for arm in (0, 1):
+            part = kept.where(F.col("w") == arm)
+            if part.limit(1).count() == 0:
+                continue
+            a, c, n, n1 = platt_calibrate(part, F.col("m"), F.col("y"))
+            rows.append((arm, n, n1, a, c))
+    finally:
+        kept.unpersist()
     return spark.createDataFrame(rows, "is_treated int, n_rows bigint, n_churned bigint, "
                                        "slope double, offset double")
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from retainlift.operators.learner import UpliftLearner, UpliftModel, clipped_weights
+from retainlift.operators.learner import UpliftLearner, UpliftModel, calibrate_arms, clipped_weights
 from retainlift.operators.mart import build_account_mart
 from retainlift.operators.quality import usable_row
 from retainlift.operators.staging import stage_all
@@ -78,3 +78,17 @@ def test_fit_refuses_unusable_training_data(spark, mart):
 def test_uncalibrated_scores_use_raw_models(mart, model):
     a = model.transform(mart, calibrate=False).where("p0 is not null").select("p0").first()[0]
     assert 0 < a < 1
+
+
+def test_calibration_computes_margins_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def margin(i):
+        computed.add(1)
+        return i % 7 - 3.0
+
+    rows = spark.range(200).select(margin("id").alias("m"), (F.col("id") % 2).alias("is_treated"),
+                                   (F.col("id") % 5 < 2).cast("int").alias("is_churned"))
+    assert [(r.is_treated, r.n_rows) for r in calibrate_arms(rows, "m").collect()] == [(0, 100), (1, 100)]
+    assert computed.value == 200
