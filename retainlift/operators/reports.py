@@ -6,8 +6,6 @@ a fixed, small number of rows: per quadrant, per cohort and arm, per segment.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -166,17 +164,17 @@ def covariate_balance(mart: DataFrame, weight_col: str | None = None) -> DataFra
             mean = F.col(f"s1_{c}") / F.col("sw")
             g = g.withColumn(f"m_{c}", mean).withColumn(
                 f"v_{c}", F.greatest(F.col(f"s2_{c}") / F.col("sw") - mean * mean, F.lit(0.0)))
-    ctl = g.where(F.col("is_treated") == 0).drop("is_treated")
-    trt = g.where(F.col("is_treated") == 1).drop("is_treated")
-    both = ctl.alias("c").join(trt.alias("t"), "cohort", "inner")
-    parts = []
+    # both arms come from one aggregation, so that the rows are read once
+    values = F.struct(*[f"{p}_{c}" for c in NUMERIC_FEATURES for p in "mv"])
+    both = g.groupBy("cohort").agg(*[F.max(F.when(F.col("is_treated") == arm, values)).alias(name)
+                                     for arm, name in enumerate("ct")]).where("c is not null and t is not null")
+    features = []
     for c in NUMERIC_FEATURES:
         mc, mt = F.col(f"c.m_{c}"), F.col(f"t.m_{c}")
         root = F.sqrt((F.col(f"t.v_{c}") + F.col(f"c.v_{c}")) / 2)
-        parts.append(both.select("cohort", F.lit(c).alias("feature"), mc.alias("mean_control"),
-                                 mt.alias("mean_treated"),
+        features.append(F.struct(F.lit(c).alias("feature"), mc.alias("mean_control"), mt.alias("mean_treated"),
                                  F.when(root > 0, (mt - mc) / root).alias("smd")))
-    return reduce(DataFrame.unionByName, parts)
+    return both.select("cohort", F.inline(F.array(*features)))
 
 
 def cohort_arm_outcomes(mart: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from retainlift.columns import NUMERIC_FEATURES
 from retainlift.operators import experiment, features, reports
 from retainlift.operators.mart import build_account_mart
 from retainlift.operators.profiling import (HOT_ACCOUNTS_SQL, RAW_TABLE_PROFILE_SQL, approx_distinct_keys,
@@ -87,3 +88,12 @@ def test_quantiles_are_within_rank_tolerance(spark, odd_dir):
         hi = sum(x <= r.value for x in v)
         target = n * r.q
         assert lo - 0.01 * n <= target + 1 and hi + 0.01 * n >= target - 1
+
+
+def test_covariate_balance_reads_its_rows_once(spark):
+    numbers = [F.col("id").alias(c) for c in NUMERIC_FEATURES]
+    rows = spark.range(40).select(*numbers, F.lit("a").alias("plan_tier"), F.lit("b").alias("billing_interval"),
+                                  F.lit(0).alias("is_pilot"), (F.col("id") % 2).alias("is_treated"), F.lit(1).alias("is_churned"))
+    balance = reports.covariate_balance(rows)
+    assert balance._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+    assert {(r.feature, r.mean_treated - r.mean_control) for r in balance.collect()} == {(c, 1.0) for c in NUMERIC_FEATURES}
