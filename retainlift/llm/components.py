@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -10,20 +12,27 @@ from pyspark.sql import functions as F
 from .shared import canonical_edges, stored, with_group_value
 
 
-def _with_smallest(edges: DataFrame) -> DataFrame:
+# Up to so many links, each node's smallest neighbour is sent to all tasks.
+FEW_LINKS = 2 ** 20
+# Links that a task reduces at once; more links take more tasks.
+LINKS_AT_ONCE = 2 ** 18
+
+
+def _with_smallest(edges: DataFrame, few: bool) -> DataFrame:
     """``edges(u, v)`` with ``low``, the smallest ``v`` of each ``u``."""
+    if few:
+        return edges.join(F.broadcast(edges.groupBy("u").agg(F.min("v").alias("low"))), "u")
     return with_group_value(edges, "u", F.col("v"), "low", F.min, spread="v")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, few: bool) -> DataFrame:
     both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = F.least("u", "low")
-    return canonical_edges(_with_smallest(both).where("v > u")
-                           .select(F.col("v").alias("u"), low.alias("v")))
+    # one link for each one before, so the repeats can wait for the small star
+    return (_with_smallest(both, few).where("v > u").select(F.col("v").alias("u"), F.least("u", "low").alias("v")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    linked = _with_smallest(edges)
+def _small_star(edges: DataFrame, few: bool) -> DataFrame:
+    linked = _with_smallest(edges, few)
     return canonical_edges(linked.select(F.explode(F.array(
         F.struct(F.col("v").alias("u"), F.col("low").alias("v")),
         F.struct(F.col("u"), F.col("low").alias("v")))).alias("e")).select("e.*"))
@@ -53,6 +62,23 @@ def spanning_links(u: np.ndarray, v: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"u": nodes[own], "v": nodes[low[own]]})
 
 
+def _reduced(links: DataFrame, tasks: int) -> DataFrame:
+    """The same components with fewer links: each task makes stars of those it reads."""
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch)
+            n += len(batch)
+            if n > LINKS_AT_ONCE:
+                yield spanning_links(*pd.concat(held).to_numpy().T)
+                held, n = [], 0
+        if n:
+            yield spanning_links(*pd.concat(held).to_numpy().T)
+
+    return links.coalesce(tasks).mapInPandas(rows, "u long, v long")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node reaches.
 
@@ -60,13 +86,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     with repeats; links to null or to itself count for nothing.  Returns
     ``(node, component_id)`` for every node with a link to another one.
 
-    Each pass hangs every node on the smallest node among its neighbours
-    (first on the larger side, then on the smaller), which ends in one star
-    per component.  Passes are written to the shared checkpoint folder.
+    Tasks first make stars of the links that they read, ``LINKS_AT_ONCE`` each.  What
+    several tasks have found is joined in passes: each hangs every node on the
+    smallest node among its neighbours (first on the larger side, then on the
+    smaller), which ends in one star per component.  Passes are written to the
+    shared checkpoint folder.
     """
-    edges = stored(canonical_edges(links), "links")
-    while not _only_stars(edges):
-        edges = stored(_small_star(_large_star(edges)), "links")
+    edges = stored(links.select(F.col("u").cast("long"), F.col("v").cast("long")).where("u <> v"), "links")
+    while True:
+        n = edges.count()
+        tasks = n // LINKS_AT_ONCE + 1
+        edges = stored(_reduced(edges, tasks), "links")
+        if tasks == 1 or _only_stars(edges):
+            break
+        few = n <= FEW_LINKS
+        edges = stored(_small_star(_large_star(edges, few), few), "links")
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component_id")).union(
         edges.select("v", "v").distinct())
 
@@ -78,9 +112,10 @@ def smallest_member(members: DataFrame, member: str, links: DataFrame) -> DataFr
     sets.  Members with a common set, and sets with a common member, belong
     together.
     """
-    members = members.select(member, "set_id").distinct()
-    of_one = with_group_value(members, member, F.col("set_id"), "low", F.min, spread="set_id")
-    parts = connected_components(links.union(of_one.select("set_id", "low"))).toDF("set_id", "part")
+    members = members.select(member, "set_id")
+    several = members.groupBy(member).agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
+    of_one = members.join(several, member).select("set_id", "low")
+    parts = connected_components(links.union(of_one)).toDF("set_id", "part")
     grouped = members.join(parts, "set_id", "left").select(member, F.coalesce("part", "set_id").alias("part"))
     return with_group_value(grouped, "part", F.col(member), "component_id", F.min, spread=member) \
         .select(member, "component_id").distinct()

@@ -8,6 +8,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+from retainlift.llm import components
 from retainlift.llm.components import connected_components
 from retainlift.llm.embedding_dedup import near_duplicate_vectors
 from retainlift.llm.hash_forest import nearest_neighbours
@@ -88,6 +89,24 @@ def test_components_of_chains_stars_and_loops(spark):
     assert sorted((r.node, r.component_id) for r in found) == [(i, 0) for i in range(31)] + [(i, 100) for i in range(100, 160)]
 
 
+def test_components_need_few_passes(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(components, "stored", lambda df, name, stored=components.stored: passes.append(name) or stored(df, name))
+    chain = np.random.default_rng(3).permutation(2000)
+    links = spark.createDataFrame([(int(a), int(b)) for a, b in zip(chain, chain[1:])], "u long, v long").repartition(7)
+    assert {r.component_id for r in connected_components(links).collect()} == {0}
+    assert len(passes) == 2
+
+
+@pytest.mark.parametrize("few", [0, 10 ** 6])
+def test_components_that_no_task_sees_whole(spark, monkeypatch, few):
+    monkeypatch.setattr(components, "LINKS_AT_ONCE", 40)
+    monkeypatch.setattr(components, "FEW_LINKS", few)
+    links = [(i, i + 3) for i in range(0, 150)] + [(500, i) for i in range(501, 560)]
+    found = connected_components(spark.createDataFrame(links, "u long, v long").repartition(7)).collect()
+    assert sorted((r.node, r.component_id) for r in found) == [(i, i % 3) for i in range(153)] + [(i, 500) for i in range(500, 560)]
+
+
 def test_captures_meet_the_list_of_their_day(spark):
     day = lambda d: datetime(2025, 1, d)
     entries = spark.createDataFrame(
