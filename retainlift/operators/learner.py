@@ -32,7 +32,7 @@ fits are distributed; the driver only holds statistics and coefficients.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -246,6 +246,16 @@ class UpliftLearner:
         The usable rows are projected to the model columns and persisted once;
         validation, the three fits and calibration all read that copy.
         """
+        return self._fit(mart)
+
+    def recalibrate(self, mart: DataFrame, model: UpliftModel) -> UpliftModel:
+        """As ``fit``, with the regressions of ``model``, whose learner differs in ``shared_preprocessor`` or thresholds only.
+
+        These matter after the three fits on the same ``mart``, so only the calibration is done anew.
+        """
+        return self._fit(mart, model)
+
+    def _fit(self, mart: DataFrame, regressions: UpliftModel | None = None) -> UpliftModel:
         missing = [c for c in [*self.numeric, *self.categorical] if c not in mart.columns]
         if missing:
             raise ValueError(f"the table lacks these features: {', '.join(missing)}")
@@ -255,15 +265,17 @@ class UpliftLearner:
                  .persist(StorageLevel.MEMORY_AND_DISK))
         try:
             self._validate(mart, frame)
+            self._pilot = frame.where(F.col("is_pilot") == 1)
+            if regressions is not None:
+                return self._calibrated(replace(regressions, calibrators={}, shared_preprocessor=self.shared_preprocessor,
+                                                risk_threshold=self.risk_threshold, uplift_threshold=self.uplift_threshold))
             many = self.free_text and frame.select(self.free_text).distinct().count() > self.most_listed
             self.tabled = self.free_text if many else None
-            bulk = frame.where(F.col("is_pilot") == 0)
-            self._pilot = frame.where(F.col("is_pilot") == 1)
-            return self._fit(mart, bulk)
+            return self._calibrated(self._regressions(frame.where(F.col("is_pilot") == 0)))
         finally:
             frame.unpersist()
 
-    def _fit(self, mart: DataFrame, bulk: DataFrame) -> UpliftModel:
+    def _regressions(self, bulk: DataFrame) -> UpliftModel:
         stats = fit_feature_stats(bulk, self.numeric, [c for c in self.categorical if c != self.tabled])
         for arm in ("bulk_control", "bulk_treated"):
             if arm not in stats:
@@ -298,7 +310,9 @@ class UpliftLearner:
                               F.col("ipw"), sums.get(arm))
         finally:
             weighted.unpersist()
+        return model
 
+    def _calibrated(self, model: UpliftModel) -> UpliftModel:
         # 4. Platt calibration of each arm model on that arm's pilot rows.
         if self.calibrate:
             own = F.when(F.col("w") == 0, model.margin(0)).otherwise(model.margin(1))

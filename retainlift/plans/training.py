@@ -61,7 +61,12 @@ def _kept_model(spark: SparkSession, fingerprint: str, mart: Callable[[], DataFr
     path = f"{checkpoint_root(spark).rstrip('/')}/uplift-models/{hashlib.sha256(key.encode()).hexdigest()[:24]}"
     model = stored_model(spark, path)
     if model is None:
-        model = UpliftLearner(**params).fit(mart())
+        learner = UpliftLearner(**params)
+        if learner.shared_preprocessor:
+            usual = {k: v for k, v in params.items() if k not in ("shared_preprocessor", "allow_level_mismatches")}
+            model = learner.recalibrate(mart(), _kept_model(spark, fingerprint, mart, usual))
+        else:
+            model = learner.fit(mart())
         model.save(spark, path)
     return model
 

@@ -32,6 +32,19 @@ def test_same_input_loads_and_changed_input_refits(spark, base, monkeypatch):
     assert len(fits) == 3
 
 
+def test_shared_statistics_need_no_new_regressions(spark, base, monkeypatch):
+    own = training.fitted_model(spark, base)
+    fits, fit = [], UpliftLearner._fit_one
+    monkeypatch.setattr(UpliftLearner, "_fit_one", lambda self, *args: fits.append(1) or fit(self, *args))
+    shared = training.fitted_model(spark, base, shared_preprocessor=True, allow_level_mismatches=True)
+    assert not fits and shared.shared_preprocessor and not own.shared_preprocessor
+    alone = UpliftLearner(shared_preprocessor=True, allow_level_mismatches=True).fit(training.account_mart_from_dir(spark, base))
+    assert len(fits) == 3 and shared.control.coefficients == pytest.approx(alone.control.coefficients, abs=1e-9)
+    for arm in (0, 1):
+        a, b = shared.calibrators[arm], alone.calibrators[arm]
+        assert (a.slope, a.offset, a.n_rows) == pytest.approx((b.slope, b.offset, b.n_rows), abs=1e-7)
+
+
 def test_new_accounts_are_scored_by_the_learner_of_the_past(spark, tiny_dir, monkeypatch):
     fits, fit = [], UpliftLearner.fit
     monkeypatch.setattr(UpliftLearner, "fit", lambda self, mart: fits.append(1) or fit(self, mart))
