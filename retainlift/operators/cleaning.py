@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -23,13 +24,17 @@ def _latest(valid: DataFrame, columns: list[str]) -> DataFrame:
             .select(KEY, "last.*"))
 
 
-def clean_tables(raw_tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+def clean_tables(raw_tables: dict[str, DataFrame], keep: Callable[[DataFrame, str], DataFrame] = lambda df, name: df,
+                 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Staged tables with at most one row per account, and the quarantined rows.
 
     A row counts if it passes all checks on its own values.  Of an account's rows the last synced one
     stays, unless different rows share that time; child rows need a subscription that
     stayed.  The quarantine has ``model, account_id, synced_at, reasons``: the failed
     checks, ``tied`` or ``orphaned``.  Rows that a later one replaces are not listed.
+
+    The last rows of each table serve several results: ``keep(rows, model)`` may store them
+    and return them as stored, so that they are found once.
     """
     cleaned, quarantined = {}, []
     for table in sorted(raw_tables, key=lambda t: MODEL_OF_TABLE[t] != "subscriptions"):  # the parents first
@@ -39,11 +44,12 @@ def clean_tables(raw_tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame]
         rows = STAGERS[table](raw_tables[table], keep=(SYNCED_AT,)).withColumn("reasons", F.array_sort(failed))
         valid = rows.where(F.size("reasons") == 0)
         out = [rows.where(F.size("reasons") > 0)]
+        latest = _latest(valid, columns)
         if model != "subscriptions":
             parents = cleaned["subscriptions"].select(KEY)
             out.append(valid.join(parents, KEY, "left_anti").withColumn("reasons", F.array(F.lit("orphaned"))))
-            valid = valid.join(parents, KEY, "left_semi")
-        latest = _latest(valid, columns)
+            latest = latest.join(parents, KEY, "left_semi")
+        latest = keep(latest, model)
         out.append(valid.join(latest.where("tied").select(KEY, SYNCED_AT), [KEY, SYNCED_AT], "left_semi")
                    .withColumn("reasons", F.array(F.lit("tied"))))
         cleaned[model] = latest.where("not tied").select("row.*")

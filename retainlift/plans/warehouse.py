@@ -50,12 +50,13 @@ def clean_warehouse_build(spark: SparkSession, raw_dir: str) -> DataFrame:
     The table ``quarantined_rows`` says which raw rows were left out and why.  All staging checks run
     before the mart is built and its own checks run on the stored table; a failed one is an error.
     """
-    cleaned, quarantined = clean_tables(read_raw_tables(spark, raw_dir))
-    publish_table(quarantined, QUARANTINE)
-    for model, rows in cleaned.items():
+    def keep(rows: DataFrame, model: str) -> DataFrame:
         path = scratch_path(spark, f"clean-{model}")
         write_table(rows, path)
-        cleaned[model] = read_table(spark, path)
+        return read_table(spark, path)
+
+    cleaned, quarantined = clean_tables(read_raw_tables(spark, raw_dir), keep)
+    publish_table(quarantined, QUARANTINE)
     _require(staging_checks(cleaned))
     mart = publish_table(clean_mart(cleaned), CLEAN_MART)
     _require(mart_checks(mart))

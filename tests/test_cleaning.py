@@ -45,3 +45,12 @@ def test_rows_sent_again_change_nothing_and_ties_go(spark, odd_dir):
     tied, quarantined = clean_tables(raw | {"subscriptions": table.union(other)})
     assert tied["subscriptions"].where(f"{KEY} = '{one}'").isEmpty()
     assert not quarantined.where(f"{KEY} = '{one}' and array_contains(reasons, 'tied')").isEmpty()
+
+
+def test_last_rows_are_found_once(spark, odd_dir):
+    kept, raw = [], read_raw_tables(spark, odd_dir)
+    tables, quarantined = clean_tables(raw, lambda rows, model: kept.append(model) or rows.limit(0))
+    assert sorted(kept) == sorted(MODEL_OF_TABLE.values())
+    # everything else is read from what was kept, here nothing
+    assert all(rows.isEmpty() for rows in tables.values())
+    assert quarantined.where("array_contains(reasons, 'tied')").isEmpty()
