@@ -1,6 +1,8 @@
 """The cleaned mart against plain loops over the staged rows."""
 
-from retainlift.columns import ACCEPTED_VALUES, KEY, MART_COLUMNS, MODEL_OF_TABLE, SYNCED_AT
+from datetime import datetime
+
+from retainlift.columns import ACCEPTED_VALUES, KEY, MART_COLUMNS, MODEL_OF_TABLE, RAW_SCHEMAS, SYNCED_AT
 from retainlift.operators.cleaning import clean_mart, clean_tables
 from retainlift.operators.staging import STAGERS
 from retainlift.plans import warehouse
@@ -47,10 +49,15 @@ def test_rows_sent_again_change_nothing_and_ties_go(spark, odd_dir):
     assert not quarantined.where(f"{KEY} = '{one}' and array_contains(reasons, 'tied')").isEmpty()
 
 
-def test_last_rows_are_found_once(spark, odd_dir):
-    kept, raw = [], read_raw_tables(spark, odd_dir)
-    tables, quarantined = clean_tables(raw, lambda rows, model: kept.append(model) or rows.limit(0))
-    assert sorted(kept) == sorted(MODEL_OF_TABLE.values())
-    # everything else is read from what was kept, here nothing
-    assert all(rows.isEmpty() for rows in tables.values())
-    assert quarantined.where("array_contains(reasons, 'tied')").isEmpty()
+def test_last_rows_are_found_once(spark):
+    at = datetime(2026, 1, 1)
+    rows = {"subscriptions": [("a", 9.0, "Starter", 2.0, "monthly", 0, at), ("b", 9.0, "Starter", 2.0, "monthly", 0, at)],
+            "usage_stats": [("a", 1, 1, 1.0, at)], "cs_touches": [("a", 1, 0, at), ("b", 1, 0, at), ("b", 0, 0, at)],
+            "support_tickets": [("c", 1, 0, at)]}
+    raw = {t: spark.createDataFrame(rows[t], ", ".join(map(" ".join, columns))) for t, columns in RAW_SCHEMAS.items()}
+    kept = {}
+    tables, quarantined = clean_tables(raw, lambda df, model: kept.setdefault(model, df.localCheckpoint()))
+    assert {model: df.count() for model, df in kept.items()} == {"subscriptions": 2, "usage": 1, "touches": 2, "tickets": 0}
+    assert [r[KEY] for r in clean_mart(tables).collect()] == ["a"]
+    assert sorted((r.model, r[KEY], *r.reasons) for r in quarantined.collect()) == [
+        ("tickets", "c", "orphaned"), ("touches", "b", "tied"), ("touches", "b", "tied")]
