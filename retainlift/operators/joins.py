@@ -20,14 +20,18 @@ nulls.  Keys that are not hot take the ordinary path with salt 0.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 SALT = "_salt"
 _COPIES = "_right_copies"
 # Rows of one key that a task should get, about.
 SALT_ROWS = 50_000
+# Numbers that keys are hashed to; many more than there can be hot keys.
+SHORT_HASHES = 2 ** 16
 
 
 def hot_key_counts(frames: dict[str, DataFrame], key: str, *, max_keys: int = 1000,
@@ -36,31 +40,33 @@ def hot_key_counts(frames: dict[str, DataFrame], key: str, *, max_keys: int = 10
 
     A key is hot when it holds at least ``max(min_rows, total / max_keys)``
     rows of its frame, so no frame can report more than ``max_keys`` keys and
-    the collected result is bounded whatever the data size.  Counting is a
-    partial (map-side) aggregation, so a hot key costs one row per task before
-    the shuffle.
+    the collected result is bounded whatever the data size.  Rows are counted by
+    a short hash of their key first: only keys whose hash is as frequent as a hot
+    key are counted themselves, so that neither count shuffles all keys.
     """
-    tagged = None
-    for name, df in frames.items():
-        part = df.select(F.lit(name).alias("_frame"), F.col(key).alias("_key"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    totals = {r["_frame"]: r["n"] for r in tagged.groupBy("_frame").agg(F.count(F.lit(1)).alias("n")).collect()}
+    tagged = reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("_frame"), F.col(key).alias("_key"), _short_hash(key).alias("_hash"))
+        for name, df in frames.items()])
+    counts = tagged.groupBy("_frame", "_hash").agg(F.count("*").alias("n"))
+    total = F.sum("n").over(Window.partitionBy("_frame"))  # over a row per hash
+    hashes = counts.withColumn("least", F.greatest(F.lit(min_rows), F.ceil(total / max_keys))) \
+        .where("_hash is not null and n >= least").collect()
     result: dict[str, dict] = {name: {} for name in frames}
-    cond = None
-    for name, total in totals.items():
-        threshold = max(min_rows, math.ceil(total / max_keys))
-        c = (F.col("_frame") == name) & (F.col("n") >= threshold)
-        cond = c if cond is None else cond | c
-    if cond is None:
-        return result
-    rows = (tagged.where(F.col("_key").isNotNull())
-            .groupBy("_frame", "_key").agg(F.count(F.lit(1)).alias("n"))
-            .where(cond).collect())
-    for r in rows:
-        result[r["_frame"]][r["_key"]] = r["n"]
+    if hashes:
+        least = {r["_frame"]: r["least"] for r in hashes}
+        frequent = reduce(Column.__or__, [(F.col("_frame") == name) & F.col("_hash").isin(
+            [r["_hash"] for r in hashes if r["_frame"] == name]) for name in least])
+        for r in (tagged.where(frequent).groupBy("_frame", "_key").agg(F.count("*").alias("n"))
+                  .where(reduce(Column.__or__, [(F.col("_frame") == name) & (F.col("n") >= n) for name, n in least.items()]))
+                  .collect()):
+            result[r["_frame"]][r["_key"]] = r["n"]
     return result
 
 
+def _short_hash(key: str) -> Column:
+    return F.when(F.col(key).isNotNull(), F.pmod(F.xxhash64(key), F.lit(SHORT_HASHES)).cast("int"))
+
+
 def _salts(column: Column, rows: dict, salt_rows: int) -> Column:
     """How many salts each key of ``rows`` needs; 1 for all others."""
     counts = [F.lit(x) for k, n in sorted(rows.items()) for x in (k, max(2, math.ceil(n / salt_rows)))]

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from retainlift.columns import MART_COLUMNS
-from retainlift.operators.joins import salted_left_join
+from retainlift.operators import joins
+from retainlift.operators.joins import hot_key_counts, salted_left_join
 from retainlift.operators.mart import build_account_mart
 from retainlift.operators.staging import (STAGE_SUBSCRIPTIONS_SQL, STAGE_TICKETS_SQL, STAGE_TOUCHES_SQL,
                                           STAGE_USAGE_SQL, stage_all, stage_subscriptions)
@@ -110,3 +111,18 @@ def test_salted_join_keeps_rows_without_matches_and_copies(spark):
     plain = left.join(right, "k", "left")
     assert got.columns == plain.columns and got.count() == plain.count()
     assert got.exceptAll(plain).isEmpty() and plain.exceptAll(got).isEmpty()
+
+
+def test_hot_keys_are_found_without_counting_every_key(spark, monkeypatch):
+    many = spark.range(20_000).selectExpr("if(id < 900, 'hot', if(id < 1500, null, concat('k', id))) k")
+    few = spark.createDataFrame([("b",)] * 3 + [("a",)] * 2 + [(None,)] * 4, "k string")
+    counted, group = [], type(many).groupBy
+    monkeypatch.setattr(type(many), "groupBy", lambda self, *by: counted.append((self, by)) or group(self, *by))
+    found = hot_key_counts({"many": many, "few": few}, "k", max_keys=100, min_rows=3)
+    assert found == {"many": {"hot": 900}, "few": {"b": 3}}
+    by_key = [df for df, by in counted if "_key" in by]
+    assert len(by_key) == 1 and by_key[0].select("_key").distinct().count() < 100
+    # keys that share a hash are told apart
+    monkeypatch.setattr(joins, "SHORT_HASHES", 1)
+    assert hot_key_counts({"many": many, "few": few}, "k", max_keys=100, min_rows=3) == found
+    assert hot_key_counts({"few": few}, "k", min_rows=5) == {"few": {}}
