clean_account_mart: read each raw table twice instead of up to four times

Symptom: Cleaning read 49.9 million rows for 6.2 million raw rows. The quarantine read each child table three times and shuffled it twice, and the last rows of each account took two shuffles.
Evidence: On 0.10 GB of raw tables the job shuffled 734 MB and took 1,320 CPU seconds a GB; the slowest stage was the one that writes the quarantine.
Fix: Each account's last row is found with one shuffle, and one join with these rows gives every reason for leaving a row out. The checks of the cleaned tables and of the mart count only rows that fail, so stored blocks without nulls can be skipped; quality_report and warehouse_build share these checks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1885 -> 1361 s, shuffle 7.64 -> 6.09 GB, spill 0.00 -> 0.00 GB, read 5.63 -> 4.39 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7348 -> 5811 s, shuffle 46.15 -> 36.58 GB, spill 0.00 -> 0.00 GB, read 34.73 -> 27.46 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 789 -> 889 MB; with hot keys, at 1 GB of input CPU 1625 -> 1158 s, shuffle 7.06 -> 5.56 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 4.00 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..columns import KEY, MART_COLUMNS, MODEL_OF_TABLE, STAGED_COLUMNS, SYNCED_AT
@@ -16,12 +16,23 @@ from .staging import STAGERS
 def _latest(valid: DataFrame, columns: list[str]) -> DataFrame:
     """Per account its last ``synced_at``, the ``row`` of that time, and whether several differ (``tied``).
 
-    Both steps combine before they shuffle, so that an account with very many rows is no load.
+    Rows combine before they are shuffled, so that an account with very many rows is no load.
     """
-    row = F.struct(*columns)
-    return (valid.groupBy(KEY, SYNCED_AT).agg(F.min(row).alias("row"), F.max(row).alias("other"))
-            .groupBy(KEY).agg(F.max(F.struct(SYNCED_AT, "row", (F.col("row") != F.col("other")).alias("tied"))).alias("last"))
-            .select(KEY, "last.*"))
+    row = F.struct(*[c for c in columns if c != KEY])
+    # the least row of the last time: times count backwards, a missing one comes last
+    backwards = F.coalesce(-F.unix_micros(SYNCED_AT), F.lit(2 ** 63 - 1))
+    return (valid.groupBy(KEY).agg(F.max(F.struct(SYNCED_AT, row.alias("row"))).alias("last"),
+                                   F.min(F.struct(backwards, row.alias("row"))).alias("least"))
+            .select(KEY, "last.*", (F.col("last.row") != F.col("least.row")).alias("tied")))
+
+
+def _left_out(rows: DataFrame, latest: DataFrame) -> DataFrame:
+    """The ``rows`` with ``reasons``: their failed checks, or else what ``latest`` says of their account."""
+    last = latest.select(KEY, F.col(SYNCED_AT).alias("_last"), "tied")
+    reasons = (F.when(F.col("failed").isNotNull(), F.col("failed"))
+               .when(F.col("tied").isNull(), F.array(F.lit("orphaned")))
+               .when(F.col("tied") & (F.col(SYNCED_AT) == F.col("_last")), F.array(F.lit("tied"))))
+    return rows.join(last, KEY, "left").select(KEY, SYNCED_AT, reasons.alias("reasons")).where("reasons is not null")
 
 
 def clean_tables(raw_tables: dict[str, DataFrame], keep: Callable[[DataFrame, str], DataFrame] = lambda df, name: df,
@@ -33,27 +44,24 @@ def clean_tables(raw_tables: dict[str, DataFrame], keep: Callable[[DataFrame, st
     stayed.  The quarantine has ``model, account_id, synced_at, reasons``: the failed
     checks, ``tied`` or ``orphaned``.  Rows that a later one replaces are not listed.
 
-    The last rows of each table serve several results: ``keep(rows, model)`` may store them
-    and return them as stored, so that they are found once.
+    Each raw table is read twice: for its last rows and for the quarantine.  The last rows
+    serve several results: ``keep(rows, model)`` may store them and return them as stored,
+    so that they are found once.
     """
     cleaned, quarantined = {}, []
     for table in sorted(raw_tables, key=lambda t: MODEL_OF_TABLE[t] != "subscriptions"):  # the parents first
         model = MODEL_OF_TABLE[table]
-        columns = STAGED_COLUMNS[model]
-        failed = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in row_check_names(model)]))
-        rows = STAGERS[table](raw_tables[table], keep=(SYNCED_AT,)).withColumn("reasons", F.array_sort(failed))
-        valid = rows.where(F.size("reasons") == 0)
-        out = [rows.where(F.size("reasons") > 0)]
-        latest = _latest(valid, columns)
+        checks = sorted(row_check_names(model), key=lambda check: check[0])
+        fails = reduce(Column.__or__, [cond for _, cond in checks])
+        rows = STAGERS[table](raw_tables[table], keep=(SYNCED_AT,))
+        latest = _latest(rows.where(~fails), STAGED_COLUMNS[model])
         if model != "subscriptions":
-            parents = cleaned["subscriptions"].select(KEY)
-            out.append(valid.join(parents, KEY, "left_anti").withColumn("reasons", F.array(F.lit("orphaned"))))
-            latest = latest.join(parents, KEY, "left_semi")
+            latest = latest.join(cleaned["subscriptions"].select(KEY), KEY, "left_semi")
         latest = keep(latest, model)
-        out.append(valid.join(latest.where("tied").select(KEY, SYNCED_AT), [KEY, SYNCED_AT], "left_semi")
-                   .withColumn("reasons", F.array(F.lit("tied"))))
-        cleaned[model] = latest.where("not tied").select("row.*")
-        quarantined += [part.select(F.lit(model).alias("model"), KEY, SYNCED_AT, "reasons") for part in out]
+        cleaned[model] = latest.where("not tied").select(KEY, "row.*")
+        failed = F.when(fails, F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])))
+        quarantined.append(_left_out(rows.select(KEY, SYNCED_AT, failed.alias("failed")), latest)
+                           .select(F.lit(model).alias("model"), KEY, SYNCED_AT, "reasons"))
     return cleaned, reduce(DataFrame.unionByName, quarantined)
 
 

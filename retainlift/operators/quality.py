@@ -38,6 +38,14 @@ def _offending(column: str, values) -> F.Column:
     return c.isNotNull() & ~c.isin(*values)
 
 
+def _fails(checks: list[tuple[str, F.Column]]) -> F.Column:
+    """Whether a row fails any of the ``(name, failing condition)`` pairs.
+
+    Counting only such rows lets stored tables skip blocks without them.
+    """
+    return reduce(lambda a, b: a | b, [cond for _, cond in checks])
+
+
 def key_counts(staged: dict[str, DataFrame]) -> DataFrame:
     """Rows per exact non-null ``account_id`` in each staged table.
 
@@ -128,7 +136,7 @@ def staging_checks(staged: dict[str, DataFrame], counts: DataFrame | None = None
         accepted = [(c, _accepted(model, c)) for c in cols if _accepted(model, c) is not None]
         aggs += [F.count_distinct(F.when(_offending(c, v), F.col(c))).alias(f"av__{c}")
                  for c, v in accepted]
-        agg = df.agg(*aggs)
+        agg = df.where(_fails(row_check_names(model))).agg(*aggs)
         entries = [f"'{c}', 'not_null', `nn__{c}`" for c in cols]
         entries += [f"'{c}', 'accepted_values', `av__{c}`" for c, _ in accepted]
         rows.append(agg.selectExpr(
@@ -151,7 +159,8 @@ def mart_checks(mart: DataFrame) -> DataFrame:
            .where(F.col("n") >= 2).agg(F.count(F.lit(1)).alias("failures"))
            .select(F.lit("mart").alias("model"), F.lit(KEY).alias("column"),
                    F.lit("unique").alias("check"), "failures"))
-    agg = mart.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in MART_NOT_NULL])
+    agg = mart.where(_fails([(c, F.col(c).isNull()) for c in MART_NOT_NULL])).agg(
+        *[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in MART_NOT_NULL])
     stack = ", ".join(f"'{c}', `{c}`" for c in MART_NOT_NULL)
     nn = agg.selectExpr("'mart' as model",
                         f"stack({len(MART_NOT_NULL)}, {stack}) as (column, failures)",

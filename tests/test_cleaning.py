@@ -61,3 +61,36 @@ def test_last_rows_are_found_once(spark):
     assert [r[KEY] for r in clean_mart(tables).collect()] == ["a"]
     assert sorted((r.model, r[KEY], *r.reasons) for r in quarantined.collect()) == [
         ("tickets", "c", "orphaned"), ("touches", "b", "tied"), ("touches", "b", "tied")]
+
+
+def raw_rows(spark, rows):
+    return {t: spark.createDataFrame(rows.get(t, []), ", ".join(map(" ".join, columns))) for t, columns in RAW_SCHEMAS.items()}
+
+
+def test_odd_rows_keep_their_reasons(spark):
+    early, late = datetime(2026, 1, 1), datetime(2026, 1, 2)
+    raw = raw_rows(spark, {
+        "subscriptions": [("a", 1.0, "Starter", 2.0, "monthly", 0, None), ("a", 2.0, "Starter", 2.0, "monthly", 0, early),
+                          ("b", 3.0, "Starter", 2.0, "monthly", 0, None), ("b", 3.0, "Starter", 2.0, "monthly", 0, None),
+                          ("c", 4.0, "Starter", 2.0, "monthly", 0, None), ("c", 5.0, "Starter", 2.0, "monthly", 0, None),
+                          ("d", 6.0, "starter", None, "monthly", 7, late), (None, 6.0, "Starter", 2.0, "monthly", 0, late)],
+        "usage_stats": [("a", 1, 1, 1.0, early), ("a", 2, 1, 1.0, early), ("a", 3, 1, 1.0, late), ("a", None, 1, 1.0, None),
+                        ("b", 1, 1, 1.0, early), ("b", 2, 1, 1.0, early), ("b", 2, 1, 1.0, early),
+                        ("c", 1, 1, 1.0, early), ("c", 1, 1, 1.0, late), ("", 1, 1, 1.0, None)]})
+    cleaned, quarantined = clean_tables(raw)
+    assert {(r[KEY], float(r.arr)) for r in cleaned["subscriptions"].collect()} == {("a", 2.0), ("b", 3.0)}
+    assert [tuple(r)[:2] for r in cleaned["usage"].collect()] == [("a", 3)]
+    assert cleaned["touches"].isEmpty() and cleaned["tickets"].isEmpty()
+    assert sorted((r.model, str(r[KEY]), str(r[SYNCED_AT])[:10], *r.reasons) for r in quarantined.collect()) == [
+        ("subscriptions", "None", "2026-01-02", "account_id:not_null"),
+        ("subscriptions", "d", "2026-01-02", "is_churned:accepted_values", "plan_tier:accepted_values", "seats:not_null"),
+        ("usage", "", "None", "orphaned"), ("usage", "a", "None", "login_frequency:not_null"),
+        *[("usage", "b", "2026-01-01", "tied")] * 3,
+        ("usage", "c", "2026-01-01", "orphaned"), ("usage", "c", "2026-01-02", "orphaned")]
+
+
+def test_quarantine_reads_each_raw_table_once(spark, tmp_path):
+    for table, rows in raw_rows(spark, {}).items():
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    _, quarantined = clean_tables(read_raw_tables(spark, str(tmp_path)), lambda df, model: df.localCheckpoint())
+    assert quarantined._jdf.queryExecution().analyzed().toString().count("Relation [") == len(RAW_SCHEMAS)
