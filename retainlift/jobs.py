@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from .columns import FREE_TEXT_FEATURE, KEY, MART_COLUMNS, SYNCED_AT
 from .operators import experiment, features, quality, quarantine, reports, score_runs
 from .operators.decisions import value_gate
+from .operators.joins import hot_key_counts
 from .operators.load_checks import check_new_loads
 from .operators.mart import account_mart_from_dir, build_account_mart
 from .operators.outreach_features import features_at_outreach as _features_at_outreach
@@ -94,8 +95,9 @@ def mart_version_changes(spark: SparkSession, base_dir: str, before: str = "2026
     """Publish the mart as it was ``before`` and as it is now; list the rows that changed."""
     name, raw = "versioned_account_mart", _raw(spark, base_dir)
     past = {t: df.where(F.col(SYNCED_AT) < F.lit(before).cast("timestamp")) for t, df in raw.items()}
+    hot_keys = hot_key_counts(stage_all(raw), KEY)  # no key has more rows in the past
     for tables in (past, raw):
-        publish_table(build_account_mart(stage_all(tables)), name)
+        publish_table(build_account_mart(stage_all(tables), hot_keys=hot_keys), name)
     return changed_rows(*[read_table(spark, path) for path in table_versions(spark, name)[-2:]])
 
 

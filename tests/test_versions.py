@@ -1,11 +1,13 @@
 """Versions of published tables, and the rows that changed between two."""
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
 from retainlift import jobs
-from retainlift.columns import MART_COLUMNS
+from retainlift.columns import MART_COLUMNS, RAW_SCHEMAS
+from retainlift.operators import mart
 from retainlift.sources.catalog import changed_rows, publish_table, restore_version, table_versions
 
 
@@ -28,3 +30,16 @@ def test_a_failed_write_leaves_the_last_version(spark):
     assert spark.table("numbers_of_test").count() == 3 and len(table_versions(spark, "numbers_of_test")) == 1
     with pytest.raises(ValueError, match="no version"):
         restore_version(spark, "numbers_of_test", "/elsewhere")
+
+
+def test_both_versions_share_the_search_for_hot_accounts(spark, tmp_path, monkeypatch):
+    early, late = datetime(2026, 1, 1), datetime(2026, 8, 1)
+    rows = {"subscriptions": [(k, 9.0, "Starter", 2.0, "monthly", 0, early) for k in ("storm", "calm", None)],
+            "usage_stats": [("storm", 1, 1, 1.0, late)] * 10_500 + [("calm", 1, 1, 1.0, early)],
+            "cs_touches": [], "support_tickets": []}
+    for table, columns in RAW_SCHEMAS.items():
+        spark.createDataFrame(rows[table], ", ".join(map(" ".join, columns))).write.parquet(f"{tmp_path}/{table}.parquet")
+    monkeypatch.setattr(mart, "hot_key_counts", lambda *args, **kwargs: pytest.fail("searched again for one version"))
+    changes = jobs.mart_version_changes(spark, str(tmp_path)).collect()
+    assert sorted((r.account_id, r.login_frequency or 0, r.n_before, r.n_after) for r in changes) == [
+        ("storm", 0, 1, 0), ("storm", 1, 0, 10_500)]
