warehouse_catalog: count relations with one group per account

Symptom: The job spilled while it counted the rows and accounts of the five published relations.
Evidence: Spark's event log on 60 times the small raw tables (0.40 GB, 12 shuffle partitions, 3 executors of 3,000 MB) shows 351 MB spilled, all in the stage that held a group per relation and account. On 0.01 GB nothing spills; the job takes 1,281 CPU seconds a GB there.
Fix: Rows are grouped by account with a count for each relation, so a task holds each account once instead of up to five times.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 905 -> 721 s, shuffle 2.58 -> 2.57 GB, spill 0.46 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 875 -> 403 MB; at 6 GB of input CPU 3922 -> 2922 s, shuffle 15.55 -> 15.47 GB, spill 3.10 -> 0.00 GB, read 8.37 -> 8.37 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 1007 -> 805 MB; with hot keys, at 1 GB of input CPU 968 -> 691 s, shuffle 2.72 -> 2.71 GB, spill 0.46 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 884 -> 470 MB.

@@ -74,8 +74,16 @@ def changed_rows(before: DataFrame, after: DataFrame, columns: list[str] = MART_
 
 
 def relation_sizes(spark: SparkSession, kinds: dict[str, str]) -> DataFrame:
-    """``relation, kind, n_rows, n_accounts`` of relations ``{name: kind}``, each read by its name."""
-    keys = [spark.table(name).select(F.lit(name).alias("relation"), F.lit(kind).alias("kind"), KEY)
-            for name, kind in kinds.items()]
-    return (reduce(DataFrame.unionByName, keys).groupBy("relation", "kind", KEY).agg(F.count("*").alias("n"))
-            .groupBy("relation", "kind").agg(F.sum("n").alias("n_rows"), F.count(KEY).alias("n_accounts")))
+    """``relation, kind, n_rows, n_accounts`` of relations ``{name: kind}``, each read by its name.
+
+    Accounts are grouped once for all relations, with a count for each, so that a task holds
+    an account's key once.  Relations without rows are left out.
+    """
+    rows = {name: f"rows_{i}" for i, name in enumerate(kinds)}
+    keys = reduce(DataFrame.unionByName, [spark.table(name).select(KEY, F.lit(name).alias("relation")) for name in kinds])
+    accounts = keys.groupBy(KEY).agg(*[F.count_if(F.col("relation") == name).alias(n) for name, n in rows.items()])
+    sizes = accounts.agg(*[
+        F.struct(F.lit(name).alias("relation"), F.lit(kinds[name]).alias("kind"), F.sum(n).alias("n_rows"),
+                 F.count_if(F.col(KEY).isNotNull() & (F.col(n) > 0)).alias("n_accounts")).alias(n)
+        for name, n in rows.items()])
+    return sizes.select(F.inline(F.array(*rows.values()))).where("n_rows > 0")

@@ -8,7 +8,7 @@ import pytest
 from retainlift import jobs
 from retainlift.columns import MART_COLUMNS, RAW_SCHEMAS
 from retainlift.operators import mart
-from retainlift.sources.catalog import changed_rows, publish_table, restore_version, table_versions
+from retainlift.sources.catalog import changed_rows, publish_table, relation_sizes, restore_version, table_versions
 
 
 def test_changes_lead_from_one_version_to_the_next_and_back(spark, odd_dir):
@@ -43,3 +43,12 @@ def test_both_versions_share_the_search_for_hot_accounts(spark, tmp_path, monkey
     changes = jobs.mart_version_changes(spark, str(tmp_path)).collect()
     assert sorted((r.account_id, r.login_frequency or 0, r.n_before, r.n_after) for r in changes) == [
         ("storm", 0, 1, 0), ("storm", 1, 0, 10_500)]
+
+
+def test_relations_are_counted_with_one_group_per_account(spark):
+    for name, keys in {"some_rows": ["a", "a", "A", "", None, None], "other_rows": ["a", "b"], "null_rows": [None], "no_rows": []}.items():
+        spark.createDataFrame([(k,) for k in keys], "account_id string").createOrReplaceTempView(name)
+    sizes = relation_sizes(spark, {"some_rows": "view", "other_rows": "table", "null_rows": "view", "no_rows": "view"})
+    assert sorted(map(tuple, sizes.collect())) == [
+        ("null_rows", "view", 1, 0), ("other_rows", "table", 2, 2), ("some_rows", "view", 6, 3)]
+    assert "Aggregate [account_id#" in sizes._jdf.queryExecution().optimizedPlan().toString()
